@@ -55,8 +55,7 @@ _LAYOUTS = [
 ]
 
 
-def _canonical(text: Column) -> Column:
-    t = _normalised(text)
+def _canonical(t: Column) -> Column:
     out = None
     for pattern, order in _LAYOUTS:
         branch = F.regexp_replace(t, pattern, order)
@@ -65,9 +64,7 @@ def _canonical(text: Column) -> Column:
     return out
 
 
-def parse_export_time(text: Column) -> Column:
-    """Parse export time text into TIMESTAMP_NTZ; unreadable text gives NULL."""
-    parts = F.split(_canonical(text), r"\|")
+def _from_parts(parts: Column) -> Column:
     month_lookup = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
                                   for x in (F.lit(m), F.lit(i + 1))])
 
@@ -92,6 +89,22 @@ def parse_export_time(text: Column) -> Column:
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
 
 
+def _once(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
+
+    Filters get no common-subexpression elimination, so a value used many
+    times would otherwise be recomputed, regular expressions included, once
+    per use.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def parse_export_time(text: Column) -> Column:
+    """Parse export time text into TIMESTAMP_NTZ; unreadable text gives NULL."""
+    return _once(_normalised(text),
+                 lambda t: _once(F.split(_canonical(t), r"\|"), _from_parts))
+
+
 def to_silver_text(ts: Column) -> Column:
     """Render a timestamp the way silver stores it: ``yyyy-MM-dd HH:mm:ss``."""
     return F.date_format(ts, SILVER_TIME_FORMAT)
@@ -105,4 +118,9 @@ def silver_log_date(text: Column) -> Column:
 
 def silver_timestamp(text: Column) -> Column:
     """A silver time text read back as a naive timestamp; NULL when it does not read."""
-    return F.when(silver_log_date(text).isNotNull(), parse_export_time(text))
+    def field(start: int, length: int) -> Column:
+        return F.substring(text, start, length).try_cast("int")
+
+    return F.when(silver_log_date(text).isNotNull(), F.try_make_timestamp_ntz(
+        field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
+        field(18, 2).cast("decimal(16,6)")))

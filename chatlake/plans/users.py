@@ -112,10 +112,11 @@ def weekly_retention_cohorts(silver: DataFrame) -> DataFrame:
 def sender_activity(silver: DataFrame) -> DataFrame:
     """Per user over all silver rows (undated too): volume, days, first/last, failures."""
     fi = F.col("FINAL_INTENT")
-    rows = with_log_date(silver).where(is_filled(F.col("SENDER_ID")))
-    ts = silver_timestamp(F.col("CREATED_TIME"))
+    rows = (with_log_date(silver).where(is_filled(F.col("SENDER_ID")))
+            .withColumn("_ts", silver_timestamp(F.col("CREATED_TIME"))))
     per_day = (rows.groupBy("SENDER_ID", "log_date")
-               .agg(F.count(F.lit(1)).alias("n"), F.min(ts).alias("lo"), F.max(ts).alias("hi"),
+               .agg(F.count(F.lit(1)).alias("n"), F.min("_ts").alias("lo"),
+                    F.max("_ts").alias("hi"),
                     F.count(F.when(fi == F.lit(FALLBACK), 1)).alias("f"),
                     F.count(F.when(fi == F.lit(NOT_UNDERSTOOD), 1)).alias("u")))
     return (per_day.groupBy("SENDER_ID")
