@@ -9,6 +9,10 @@ from chatlake.sources.workspace import materialize
 
 
 def dense_number(df: DataFrame, column: str, start: int = 0) -> DataFrame:
+    return dense_number_counted(df, column, start)[0]
+
+
+def dense_number_counted(df: DataFrame, column: str, start: int = 0) -> tuple[DataFrame, int]:
     """Add ``column`` numbering the rows ``start + 1 .. start + n`` with no gaps.
 
     The rows are first materialised to reliable storage so both passes see the
@@ -16,7 +20,7 @@ def dense_number(df: DataFrame, column: str, start: int = 0) -> DataFrame:
     partition comes back to the driver, a bound set by the partition count,
     not by the data); each row's number is its partition's offset plus its
     position inside the partition.  No task ever sees more than its own
-    partition.
+    partition.  Also returns the number of rows.
     """
     stable = materialize(df)
     with_pos = (stable.withColumn("_part", F.spark_partition_id())
@@ -30,6 +34,7 @@ def dense_number(df: DataFrame, column: str, start: int = 0) -> DataFrame:
         running += n
     spark = df.sparkSession
     offset_df = spark.createDataFrame(offsets, "_part int, _shift long")
-    return (with_pos.join(F.broadcast(offset_df), "_part")
-            .withColumn(column, F.col("_mono") + F.col("_shift") + F.lit(1))
-            .drop("_part", "_mono", "_shift"))
+    numbered = (with_pos.join(F.broadcast(offset_df), "_part")
+                .withColumn(column, F.col("_mono") + F.col("_shift") + F.lit(1))
+                .drop("_part", "_mono", "_shift"))
+    return numbered, running - start

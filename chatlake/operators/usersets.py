@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chatlake.operators.numbering import dense_number
+from chatlake.operators.numbering import dense_number_counted
 from chatlake.sources.catalog import Lakehouse, append_by_name, create_empty
 
 SENDER_KEYS_SCHEMA = T.StructType([
@@ -50,9 +50,8 @@ def extend_sender_keys(spark: SparkSession, lh: Lakehouse, users: DataFrame,
         round_no = (stats["r"] or 0) + 1
     new = (users.select("SENDER_ID").where(F.col("SENDER_ID").isNotNull()).distinct()
            .join(existing.select("SENDER_ID"), "SENDER_ID", "left_anti"))
-    numbered = dense_number(new, "sender_key", start)
+    numbered, count = dense_number_counted(new, "sender_key", start)
     added = numbered.withColumn("first_round", F.lit(round_no).cast("int"))
-    count = added.count()
     if count:
         append_by_name(lh, lh.sender_keys, added)
     return count

@@ -135,12 +135,13 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
 
 
 def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date],
-                      step: int | None = None) -> None:
+                      step: int | None = None, extend_keys: bool = True) -> None:
     """Recompute the listed days in every gold table from silver; other days stay.
 
     Only the listed days' silver partitions are read.  A day without rows
     loses its gold rows.  Refreshing again gives the same tables.  Each
-    refreshed day is recorded in the refresh log.
+    refreshed day is recorded in the refresh log.  ``extend_keys=False``
+    skips extending the sender dictionary when the caller already did.
     """
     days = sorted(set(days))
     if not days:
@@ -148,13 +149,19 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
     ensure_gold_tables(spark, lh)
     silver = lh.read(spark, lh.silver).where(F.col("log_date").isin(days))
     users = day_users(silver)
-    extend_sender_keys(spark, lh, users)
-    blocks = materialize(user_blocks(users, sender_keys(spark, lh)))
-    replace_partitions(lh, lh.user_sets, blocks, "log_date", days)
-    daily = materialize(_daily_from_sets(daily_totals(silver), blocks))
-    replace_partitions(lh, lh.daily, daily, "log_date", days)
-    intents = materialize(daily_intent_stats(silver))
-    replace_partitions(lh, lh.intents, intents, "log_date", days)
+    if extend_keys:
+        extend_sender_keys(spark, lh, users)
+    presence = {r[0]: bool(r[1]) for r in dated(silver).groupBy("log_date")
+                .agg(F.max(is_filled(F.col("SENDER_ID")).cast("int"))).collect()}
+    with_rows = [d for d in days if d in presence]
+    with_users = [d for d in days if presence.get(d)]
+    replace_partitions(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
+                       "log_date", days, present=with_users)
+    stored_sets = lh.read(spark, lh.user_sets).where(F.col("log_date").isin(days))
+    replace_partitions(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
+                       "log_date", days, present=with_rows)
+    replace_partitions(lh, lh.intents, daily_intent_stats(silver), "log_date", days,
+                       present=with_rows)
     stamp = dt.datetime.now().replace(tzinfo=None)
     log = spark.createDataFrame([(stamp, step, d) for d in days], REFRESH_LOG_SCHEMA)
     append_by_name(lh, lh.refresh_log, log)
@@ -169,10 +176,13 @@ def refresh_day(spark: SparkSession, lh: Lakehouse, as_of: dt.date) -> DataFrame
 
 def backfill(spark: SparkSession, lh: Lakehouse, first_day: dt.date, last_day: dt.date) -> None:
     """Refresh day by day, as the daily schedule would have, for every day in range."""
+    ensure_gold_tables(spark, lh)
+    span = lh.read(spark, lh.silver).where(F.col("log_date").between(first_day, last_day))
+    extend_sender_keys(spark, lh, day_users(span))
     day, step = first_day, 0
     while day <= last_day:
         step += 1
-        refresh_gold_days(spark, lh, [day], step=step)
+        refresh_gold_days(spark, lh, [day], step=step, extend_keys=False)
         day += dt.timedelta(days=1)
 
 

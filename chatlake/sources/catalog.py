@@ -119,20 +119,26 @@ def append_by_name(lh: Lakehouse, table: str, df: DataFrame) -> None:
 
 
 def replace_partitions(lh: Lakehouse, table: str, df: DataFrame, key: str,
-                       values: Iterable[dt.date | None]) -> None:
+                       values: Iterable[dt.date | None],
+                       present: Iterable[dt.date | None] | None = None) -> None:
     """Make the ``key`` partitions listed in ``values`` hold exactly the rows of ``df``.
 
     Partitions with rows are replaced by dynamic partition overwrite; listed
     partitions that get no rows are dropped.  Other partitions are untouched.
     ``df`` must not read ``table`` itself unless it was materialised first.
+    ``present``, when the caller knows it, lists the partitions ``df`` has
+    rows for; otherwise it is computed.
     """
     spark = df.sparkSession
     target = lh.read(spark, table)
     ordered = df.select(*[F.col(c).cast(target.schema[c].dataType).alias(c)
                           for c in target.columns])
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        ordered.write.insertInto(lh.name(table), overwrite=True)
-    present = {r[0] for r in ordered.select(key).distinct().collect()}
+    if present is None:
+        present = {r[0] for r in ordered.select(key).distinct().collect()}
+    present = set(present)
+    if present:
+        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            ordered.write.insertInto(lh.name(table), overwrite=True)
     for value in values:
         if value not in present:
             drop_partition(lh, spark, table, key, value)
