@@ -390,3 +390,11 @@ def sender_key_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
                     read_predict_export(spark, data_dir))
     extend_sender_keys(spark, lh, result.rows.where(is_filled(F.col("SENDER_ID"))), round_no=2)
     return sender_keys(spark, lh)
+
+
+def channel_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.channel_daily_volume(read_silver(spark, data_dir))
+
+
+def model_version_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.model_version_daily(read_silver(spark, data_dir))

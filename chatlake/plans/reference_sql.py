@@ -407,6 +407,21 @@ SELECT CAST(isodow(log_date) AS INTEGER) AS weekday, CAST(hour({_SILVER_TS}) AS
        count(*) AS rows, count(DISTINCT CASE WHEN {_USER} THEN SENDER_ID END) AS users
 FROM sd GROUP BY ALL"""
 
+CHANNEL_DAILY_VOLUME_SQL = _with(_SILVER_DATED) + f"""
+SELECT log_date, CHANNEL, count(*) AS messages,
+       count(DISTINCT CASE WHEN {_USER} THEN SENDER_ID END) AS users,
+       CAST(count(*) FILTER (WHERE FINAL_INTENT IN ('fallback', 'bot_khong_hieu')) AS DOUBLE)
+         / count(*) AS unanswered_share
+FROM sd GROUP BY ALL"""
+
+MODEL_VERSION_DAILY_SQL = _with(_SILVER_DATED) + """
+SELECT log_date, MODEL_VERSION, count(*) AS predictions,
+       avg(CASE WHEN isnan(INTENT_CONFIDENCE) THEN NULL ELSE INTENT_CONFIDENCE END)
+         AS mean_confidence,
+       CAST(count(*) FILTER (WHERE FINAL_INTENT = 'fallback') AS DOUBLE) / count(*)
+         AS fallback_share
+FROM sd GROUP BY ALL"""
+
 
 def _column_quality(name: str, kind: str) -> str:
     blank = (f"count(*) FILTER (WHERE regexp_matches({name}, '^\\s*$'))"

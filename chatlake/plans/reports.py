@@ -175,3 +175,25 @@ def unrecognized_questions(silver: DataFrame, n: int = 50) -> DataFrame:
                    F.count(F.when(is_filled(F.col("SENDER_ID")), 1)).alias("users")))
     return top_by(counts, [F.desc("rows"), F.asc("question")], n).select(
         "rank", "question", "rows", "users")
+
+
+def channel_daily_volume(silver: DataFrame) -> DataFrame:
+    """Per day and channel: messages, distinct users and the share the bot could not answer."""
+    fi = F.col("FINAL_INTENT")
+    per_user = (dated(silver).groupBy("log_date", "CHANNEL", "SENDER_ID")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     F.count(F.when(fi.isin(FALLBACK, NOT_UNDERSTOOD), 1)).alias("u")))
+    return (per_user.groupBy("log_date", "CHANNEL")
+            .agg(F.sum("n").cast("long").alias("messages"),
+                 F.count(F.when(is_filled(F.col("SENDER_ID")), 1)).alias("users"),
+                 (F.sum("u") / F.sum("n")).cast("double").alias("unanswered_share")))
+
+
+def model_version_daily(silver: DataFrame) -> DataFrame:
+    """Per day and model version: predictions, mean confidence (NaN and NULL left out), fallbacks."""
+    conf = nan_to_null(F.col("INTENT_CONFIDENCE"))
+    return (dated(silver).groupBy("log_date", "MODEL_VERSION")
+            .agg(F.count(F.lit(1)).alias("predictions"),
+                 F.avg(conf).alias("mean_confidence"),
+                 (F.count(F.when(F.col("FINAL_INTENT") == F.lit(FALLBACK), 1))
+                  / F.count(F.lit(1))).cast("double").alias("fallback_share")))
