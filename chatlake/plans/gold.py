@@ -118,7 +118,8 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     sets, the daily table (users read back from the stored sets) and the
     day-by-intent table are overwritten.  A rerun gives the same tables.
     """
-    ensure_gold_tables(spark, lh)
+    lh.ensure_namespace(spark)
+    create_empty(lh, spark, lh.refresh_log, REFRESH_LOG_SCHEMA)
     silver = lh.read(spark, lh.silver)
     users = day_users(silver)
     extend_sender_keys(spark, lh, users)
@@ -151,14 +152,17 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
     users = day_users(silver)
     if extend_keys:
         extend_sender_keys(spark, lh, users)
-    presence = {r[0]: bool(r[1]) for r in dated(silver).groupBy("log_date")
-                .agg(F.max(is_filled(F.col("SENDER_ID")).cast("int"))).collect()}
-    with_rows = [d for d in days if d in presence]
-    with_users = [d for d in days if presence.get(d)]
+    # One row per listed day (bounded by the list): messages and whether it has users.
+    summary = {r[0]: (r[1], bool(r[2])) for r in dated(silver).groupBy("log_date").agg(
+        F.count(F.lit(1)), F.max(is_filled(F.col("SENDER_ID")).cast("int"))).collect()}
+    with_rows = [d for d in days if d in summary]
+    with_users = [d for d in days if d in summary and summary[d][1]]
     replace_partitions(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
                        "log_date", days, present=with_users)
+    totals = spark.createDataFrame([(d, summary[d][0]) for d in with_rows],
+                                   "log_date date, total_messages long")
     stored_sets = lh.read(spark, lh.user_sets).where(F.col("log_date").isin(days))
-    replace_partitions(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
+    replace_partitions(lh, lh.daily, _daily_from_sets(totals, stored_sets),
                        "log_date", days, present=with_rows)
     replace_partitions(lh, lh.intents, daily_intent_stats(silver), "log_date", days,
                        present=with_rows)

@@ -81,7 +81,7 @@ def create_table_as(lh: Lakehouse, table: str, df: DataFrame,
                     partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
     """Create ``table`` from ``df`` (namespace included), partitioned as asked."""
     lh.ensure_namespace(df.sparkSession)
-    writer = df.write.format(lh.fmt).mode(mode)
+    writer = balanced(df, partition_by).write.format(lh.fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(lh.name(table))
@@ -115,7 +115,22 @@ def append_by_name(lh: Lakehouse, table: str, df: DataFrame) -> None:
                                f"vs {sorted(target.columns)}")
     ordered = df.select(*[F.col(by_lower[c.lower()]).cast(target.schema[c].dataType).alias(c)
                           for c in target.columns])
-    ordered.write.insertInto(lh.name(table))
+    balanced(ordered, _partition_columns(spark, lh, table)).write.insertInto(lh.name(table))
+
+
+def _partition_columns(spark: SparkSession, lh: Lakehouse, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(lh.name(table)) if c.isPartition]
+
+
+def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The ``rebalance`` hint hashes on the partition columns and lets AQE merge
+    small groups and split a skewed one (a day with a third of all rows is
+    written by several tasks), so each partition gets a few well-sized files
+    instead of one small file per task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
 
 
 def replace_partitions(lh: Lakehouse, table: str, df: DataFrame, key: str,
@@ -138,7 +153,7 @@ def replace_partitions(lh: Lakehouse, table: str, df: DataFrame, key: str,
     present = set(present)
     if present:
         with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            ordered.write.insertInto(lh.name(table), overwrite=True)
+            balanced(ordered, [key]).write.insertInto(lh.name(table), overwrite=True)
     for value in values:
         if value not in present:
             drop_partition(lh, spark, table, key, value)

@@ -32,10 +32,15 @@ def new_folder(spark: SparkSession, prefix: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to reliable checkpoint storage and continue from there.
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the copy.
 
     Used where a plan reads a table it is about to change, or where two passes
-    must see exactly the same rows.  The data survives the loss of executors.
+    must see exactly the same rows.  Unlike ``checkpoint()``, which computes
+    the plan once for the action and again for the checkpoint file, this runs
+    the plan once; the copy survives the loss of executors, and reading it
+    back always yields the same partitions.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
