@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# NULL references never match; they are spread over this many join partitions
-# instead of all hashing to one.
-NULL_KEY_SPREAD = 64
-
-
 def enrich_left_join(predictions: DataFrame, messages: DataFrame, ref: str = "ID_CHATLOG",
                      message_key: str = "ID",
                      message_columns: Sequence[str] | None = None) -> DataFrame:
@@ -20,23 +15,37 @@ def enrich_left_join(predictions: DataFrame, messages: DataFrame, ref: str = "ID
     Predictions without a message keep NULL message columns; messages without a
     prediction vanish.  Where both sides have a column the prediction's wins, so
     only the message's other columns are added.  A NULL reference matches
-    nothing; those rows get a spread salt so they do not pile up in one task,
-    and AQE's skew handling splits any single hot reference.
+    nothing, so those rows bypass the join instead of all hashing into one
+    join partition; both branches share one evaluation of ``predictions``
+    (Spark reuses the identical exchange), and AQE's skew handling splits a
+    single hot reference.
     """
     if message_columns is None:
         message_columns = [c for c in messages.columns
                            if c != message_key and c not in predictions.columns]
-    salt = (F.when(F.col(ref).isNull(),
-                   F.pmod(F.xxhash64(*[F.col(c) for c in predictions.columns]),
-                          F.lit(NULL_KEY_SPREAD)) + 1)
-            .otherwise(F.lit(0)).cast("int"))
-    left = predictions.withColumn("_ref_salt", salt)
-    right = messages.select(F.col(message_key).alias("_msg_key"), F.lit(0).alias("_msg_salt"),
+    right = messages.select(F.col(message_key).alias("_msg_key"),
                             *[F.col(c) for c in message_columns])
-    joined = left.join(right, (left[ref] == right["_msg_key"])
-                       & (left["_ref_salt"] == right["_msg_salt"]), "left")
-    return joined.select(*[left[c] for c in predictions.columns],
-                         *[right[c] for c in message_columns])
+    known = predictions.where(F.col(ref).isNotNull())
+    joined = (known.join(right, known[ref] == right["_msg_key"], "left")
+              .select(*[known[c] for c in predictions.columns],
+                      *[right[c] for c in message_columns]))
+    types = dict(right.dtypes)
+    unknown = predictions.where(F.col(ref).isNull()).select(
+        *predictions.columns, *[F.lit(None).cast(types[c]).alias(c) for c in message_columns])
+    return joined.unionByName(unknown)
+
+
+def missing_reference(predictions: DataFrame, keys: DataFrame, ref: str = "ID_CHATLOG",
+                      key: str = "ID") -> DataFrame:
+    """Rows of ``predictions`` whose ``ref`` matches no ``keys.key`` (NULL matches nothing).
+
+    NULL references are answered without the join, so they never crowd one
+    join partition.
+    """
+    right = keys.select(F.col(key).alias("_msg_key"))
+    known = predictions.where(F.col(ref).isNotNull())
+    absent = known.join(right, known[ref] == right["_msg_key"], "left_anti")
+    return absent.unionByName(predictions.where(F.col(ref).isNull()))
 
 
 def null_safe_keys(df: DataFrame, key: str) -> DataFrame:

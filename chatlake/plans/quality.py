@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from chatlake.functions.labels import is_blank, nan_to_null
 from chatlake.functions.times import parse_export_time
-from chatlake.operators.joins import NULL_KEY_SPREAD, exclude_loaded, only_loaded
+from chatlake.operators.joins import exclude_loaded, missing_reference, only_loaded
 from chatlake.plans.silver import dedup_messages, dedup_predictions, ntz_literal
 from chatlake.sources.catalog import Lakehouse, append_by_name, create_empty
 
@@ -31,14 +31,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 def orphan_predictions(chat_raw: DataFrame, predict_raw: DataFrame) -> DataFrame:
     """Deduplicated predictions that match no deduplicated message, with the reason."""
-    preds = dedup_predictions(predict_raw)
-    msgs = dedup_messages(chat_raw).select(F.col("ID").alias("_msg"), F.lit(0).alias("_salt"))
-    salt = F.when(F.col("ID_CHATLOG").isNull(),
-                  F.pmod(F.xxhash64("ID", "_file", "_row"), F.lit(NULL_KEY_SPREAD)) + 1
-                  ).otherwise(F.lit(0))
-    left = preds.withColumn("_salt", salt.cast("int"))
-    missing = left.join(msgs, (left["ID_CHATLOG"] == msgs["_msg"])
-                        & (left["_salt"] == msgs["_salt"]), "left_anti")
+    missing = missing_reference(dedup_predictions(predict_raw), dedup_messages(chat_raw))
     reason = F.when(F.col("ID_CHATLOG").isNull(), "null_reference").otherwise("unknown_message")
     return missing.select("ID", "ID_CHATLOG", "created_time", reason.alias("reason"))
 
