@@ -64,29 +64,33 @@ def _canonical(t: Column) -> Column:
     return out
 
 
-def _from_parts(parts: Column) -> Column:
-    month_lookup = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                                  for x in (F.lit(m), F.lit(i + 1))])
+_MONTH_LETTERS = "".join(MONTH_ABBREVIATIONS)
+
 
+def _from_parts(parts: Column) -> Column:
+    """Build the timestamp from the canonical fields (all digits, or empty when absent)."""
     def part(i: int) -> Column:
         return F.get(parts, i)
 
-    year_text = part(0)
-    year = year_text.try_cast("int") + F.when(F.length(year_text) == 2, 2000).otherwise(0)
-    month = F.coalesce(part(1).try_cast("int"),
-                       F.try_element_at(month_lookup, F.upper(part(1))))
-    day = part(2).try_cast("int")
-    hour_raw = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    def number(i: int) -> Column:
+        # "0" + digits: an absent field reads as 0 without a failing cast.
+        return F.concat(F.lit("0"), part(i)).cast("int")
+
+    year = number(0) + F.when(F.length(part(0)) == 2, 2000).otherwise(0)
+    at = F.instr(F.lit(_MONTH_LETTERS), F.upper(part(1)))
+    month = (F.when(part(1).rlike("^[0-9]+$"), number(1))
+             .when((at > 0) & (F.pmod(at, F.lit(3)) == 1), F.floor((at + 2) / 3)))
+    hour_raw = number(3)
     ampm = F.upper(part(7))
     hour = (F.when(ampm == "", hour_raw)
             .when(hour_raw.between(1, 12),
                   F.pmod(hour_raw, F.lit(12)) + F.when(ampm == "PM", 12).otherwise(0)))
-    minute = F.coalesce(part(4).try_cast("int"), F.lit(0))
-    sec_text = F.when(part(5) == "", F.lit("0")).otherwise(part(5))
-    micros = F.rpad(F.substring(part(6), 1, 6), 6, "0")
-    seconds = F.concat(sec_text, F.lit("."), micros).try_cast("decimal(16,6)")
-    ok = hour.between(0, 23) & minute.between(0, 59) & (seconds < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds))
+    minute, second = number(4), number(5)
+    micros = F.rpad(F.substring(part(6), 1, 6), 6, "0").cast("int")
+    seconds = (second.cast("decimal(16,6)") + micros.cast("decimal(16,6)") / 1000000) \
+        .cast("decimal(16,6)")
+    ok = hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, number(2), hour, minute, seconds))
 
 
 def _once(value: Column, body) -> Column:
