@@ -38,3 +38,14 @@ def is_filled(c: Column) -> Column:
 def is_blank(c: Column) -> Column:
     """Empty, or only white space after trimming."""
     return F.regexp_replace(c, r"^\s+|\s+$", "") == F.lit("")
+
+
+def normalize_columns(df, keep=()):
+    """Upper-case every column name (except those in ``keep``); refuse names that collide."""
+    names = [c if c in keep else c.upper() for c in df.columns]
+    seen = {}
+    for old, new in zip(df.columns, names):
+        if new.lower() in seen:
+            raise ValueError(f"columns {seen[new.lower()]!r} and {old!r} collide as {new!r}")
+        seen[new.lower()] = old
+    return df.toDF(*names)

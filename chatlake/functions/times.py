@@ -128,3 +128,11 @@ def silver_timestamp(text: Column) -> Column:
     return F.when(silver_log_date(text).isNotNull(), F.try_make_timestamp_ntz(
         field(1, 4), field(6, 2), field(9, 2), field(12, 2), field(15, 2),
         field(18, 2).cast("decimal(16,6)")))
+
+
+def format_timestamps(df, fmt: str = SILVER_TIME_FORMAT):
+    """Every timestamp column of ``df`` rendered as text (fractions of a second dropped)."""
+    kinds = {"timestamp", "timestamp_ntz"}
+    return df.select(*[F.date_format(F.col(f.name), fmt).alias(f.name)
+                       if f.dataType.typeName() in kinds else F.col(f.name)
+                       for f in df.schema.fields])

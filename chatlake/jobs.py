@@ -398,3 +398,8 @@ def channel_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.model_version_daily(read_silver(spark, data_dir))
+
+
+def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.replay_daily_loads(read_predict_export(spark, data_dir),
+                                read_load_log(spark, data_dir))

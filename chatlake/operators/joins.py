@@ -48,29 +48,34 @@ def missing_reference(predictions: DataFrame, keys: DataFrame, ref: str = "ID_CH
     return absent.unionByName(predictions.where(F.col(ref).isNull()))
 
 
-def null_safe_keys(df: DataFrame, key: str) -> DataFrame:
-    """Distinct ``key`` values of ``df`` as join keys where NULL equals NULL."""
-    return (df.select(F.coalesce(F.col(key), F.lit(0)).cast("long").alias("_k"),
-                      F.col(key).isNull().alias("_k_null"))
-            .distinct())
+def _keyed(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with join keys on which NULL equals NULL: (coalesce(key, 0), key IS NULL)."""
+    return (df.withColumn("_k", F.coalesce(F.col(key), F.lit(0)).cast("long"))
+            .withColumn("_k_null", F.col(key).isNull()))
 
 
-def exclude_loaded(batch: DataFrame, loaded: DataFrame, key: str = "ID") -> DataFrame:
-    """Rows of ``batch`` whose ``key`` does not occur in ``loaded`` (NULL matches NULL).
+def loaded_keys(batch: DataFrame, loaded: DataFrame, key: str = "ID") -> DataFrame:
+    """The distinct keys of ``batch`` that ``loaded`` holds (NULL matches NULL).
 
-    The loaded side is reduced to its distinct keys first (a partial aggregate
-    before the shuffle), and both sides are partitioned on the same two key
-    expressions, so the anti join needs one exchange per side.
+    ``loaded`` (all of silver) is only scanned, never shuffled whole: it is
+    semi-joined against the batch's distinct keys, which AQE broadcasts when
+    they are small at run time and shuffles otherwise; only the hits are then
+    deduplicated.
     """
-    ids = null_safe_keys(loaded, key)
-    left = (batch.withColumn("_k", F.coalesce(F.col(key), F.lit(0)).cast("long"))
-            .withColumn("_k_null", F.col(key).isNull()))
-    return left.join(ids, ["_k", "_k_null"], "left_anti").drop("_k", "_k_null")
+    batch_keys = _keyed(batch, key).select("_k", "_k_null").distinct()
+    return (_keyed(loaded, key).select("_k", "_k_null")
+            .join(batch_keys, ["_k", "_k_null"], "left_semi").distinct())
+
+
+def exclude_loaded(batch: DataFrame, loaded: DataFrame, key: str = "ID") -> DataFrame:
+    """Rows of ``batch`` whose ``key`` does not occur in ``loaded`` (NULL matches NULL)."""
+    return (_keyed(batch, key).join(loaded_keys(batch, loaded, key), ["_k", "_k_null"],
+                                    "left_anti")
+            .drop("_k", "_k_null"))
 
 
 def only_loaded(batch: DataFrame, loaded: DataFrame, key: str = "ID") -> DataFrame:
     """Rows of ``batch`` whose ``key`` occurs in ``loaded`` (NULL matches NULL)."""
-    ids = null_safe_keys(loaded, key)
-    left = (batch.withColumn("_k", F.coalesce(F.col(key), F.lit(0)).cast("long"))
-            .withColumn("_k_null", F.col(key).isNull()))
-    return left.join(ids, ["_k", "_k_null"], "left_semi").drop("_k", "_k_null")
+    return (_keyed(batch, key).join(loaded_keys(batch, loaded, key), ["_k", "_k_null"],
+                                    "left_semi")
+            .drop("_k", "_k_null"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,7 +77,9 @@ def edits_never_applied(predict_raw: DataFrame, silver: DataFrame) -> DataFrame:
         "ID", F.col("INTENT_NAME").alias("export_intent"),
         F.col("INTENT_CONFIDENCE").alias("export_confidence"),
         F.col("last_updated_time").alias("export_updated_time"))
-    stored = (silver.where(F.col("ID").isNotNull()).distinct()
+    # Only silver rows of exported IDs matter; narrow to them before deduplicating rows.
+    exported = export.select("ID")
+    stored = (silver.where(F.col("ID").isNotNull()).join(exported, "ID", "left_semi").distinct()
               .select("ID", F.col("INTENT_NAME").alias("silver_intent"),
                       nan_to_null(F.col("INTENT_CONFIDENCE")).alias("silver_confidence")))
     pairs = stored.join(export, "ID")
@@ -169,3 +171,40 @@ def quarantine_times(spark: SparkSession, lh: Lakehouse, df: DataFrame, source:
 def loaded_copies(batch: DataFrame, silver: DataFrame) -> DataFrame:
     """Rows of ``batch`` whose ID silver already holds (NULL matches NULL)."""
     return only_loaded(batch, silver)
+
+
+def replay_daily_loads(predict_raw: DataFrame, load_log: DataFrame) -> DataFrame:
+    """Replay the logged runs from empty silver and compare checkpoints and row counts.
+
+    A prediction (its first exported copy) reaches the source when it is
+    created (its update time if the creation time does not read); each run
+    loads what reached the source since the previous run started.  That row
+    is always newer than the previous checkpoint, so run i loads exactly the
+    rows arriving in (start of run i-1, start of run i], and the replayed
+    checkpoint is the running maximum of their creation times, never moving
+    back.  Rows are bucketed into runs in one pass; only the run start times
+    (one per run) come to the driver.  Compare ``replayed_checkpoint`` with
+    the logged one to find runs that lost or skipped rows.
+    """
+    runs_in_order = sorted((r[0], r[1]) for r in load_log.select("started_at", "run_id").collect())
+    starts = [s for s, _ in runs_in_order]
+    arrival = F.coalesce(F.col("created_time"), F.col("last_updated_time"))
+    bounds = F.array(*[F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz") for s in starts]) \
+        if starts else F.array().cast("array<timestamp_ntz>")
+    run_no = F.when(arrival.isNull(), F.lit(0)).otherwise(
+        F.size(F.filter(bounds, lambda b: b < arrival)))
+    preds = dedup_predictions(predict_raw).select(run_no.alias("run_no"), "created_time")
+    per_run = preds.groupBy("run_no").agg(F.count(F.lit(1)).alias("replayed_rows"),
+                                          F.max("created_time").alias("batch_max"))
+    spark = load_log.sparkSession
+    order = spark.createDataFrame([(i, run_id) for i, (_, run_id) in enumerate(runs_in_order)],
+                                  "run_no int, run_id long")
+    runs = load_log.join(order, "run_id").join(per_run, "run_no", "left")
+    # One row per logged run: a running maximum over the (small) run table.
+    w = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return runs.select(
+        "run_id", "started_at", F.col("status").alias("logged_status"),
+        F.col("checkpoint_after").alias("logged_checkpoint"),
+        F.max("batch_max").over(w).alias("replayed_checkpoint"),
+        F.col("rows_written").alias("logged_rows"),
+        F.coalesce("replayed_rows", F.lit(0)).alias("replayed_rows"))

@@ -14,8 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chatlake.functions.labels import final_intent, nan_to_null
-from chatlake.functions.times import parse_export_time, silver_log_date, to_silver_text
+from chatlake.functions.labels import final_intent, nan_to_null, normalize_columns
+from chatlake.functions.times import format_timestamps, parse_export_time, silver_log_date
 from chatlake.operators.dedup import keep_first
 from chatlake.operators.joins import enrich_left_join, exclude_loaded
 from chatlake.sources.catalog import (Lakehouse, SchemaDriftError, append_by_name,
@@ -138,14 +138,9 @@ def build_batch(chat_raw: DataFrame, predict_raw: DataFrame, loaded: DataFrame |
 
 
 def to_silver_rows(batch: DataFrame) -> DataFrame:
-    """Batch rows as silver stores them: times as text, plus the ``log_date`` partition."""
-    cols = []
-    for c in batch.columns:
-        if c in TIME_COLUMNS:
-            cols.append(to_silver_text(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    rows = batch.select(*cols)
+    """Batch rows as silver stores them: upper-case names, every timestamp as text, and
+    the ``log_date`` partition derived from the stored CREATED_TIME text."""
+    rows = format_timestamps(normalize_columns(batch))
     return rows.withColumn("log_date", silver_log_date(F.col("CREATED_TIME")))
 
 

@@ -63,3 +63,20 @@ def test_nan_to_null(spark):
     got = [r[0] for r in df.select(nan_to_null(F.col("x"))).collect()]
     assert got[0] is None and got[1] == 1.5 and got[2] is None
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
+
+
+def test_normalize_columns_upper_cases_and_refuses_collisions(spark):
+    import pytest
+    from chatlake.functions.labels import normalize_columns
+    df = spark.createDataFrame([(1, 2, 3)], "id long, Sender_Id long, log_date long")
+    assert normalize_columns(df, keep=("log_date",)).columns == ["ID", "SENDER_ID", "log_date"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "a long, b long").toDF("x", "X"))
+
+
+def test_format_timestamps_renders_every_timestamp(spark):
+    import datetime as dt
+    from chatlake.functions.times import format_timestamps
+    df = spark.createDataFrame([(dt.datetime(2024, 7, 2, 15, 40, 45, 500000), 1)],
+                               "t timestamp_ntz, n long")
+    assert format_timestamps(df).first() == ("2024-07-02 15:40:45", 1)

@@ -157,15 +157,18 @@ def test_scheduled_run_refreshes_touched_days_only(spark, loaded):
 
 
 def test_refresh_of_emptied_day_drops_it(spark, loaded):
+    from chatlake.sources.catalog import overwrite_table
+    from chatlake.sources.workspace import materialize
     lh, _ = loaded
     G.rebuild_gold(spark, lh)
-    G.refresh_gold_days(spark, lh, [dt.date(2024, 7, 3)])
     assert dt.date(2024, 7, 3) in daily_of(spark, lh)
-    other = Lakehouse.scratch(spark)
-    only_two = lh.read(spark, lh.silver).where(F.col("log_date") != dt.date(2024, 7, 3))
-    S.adopt_silver(spark, other, only_two.drop("log_date"))
-    G.rebuild_gold(spark, other)
-    assert dt.date(2024, 7, 3) not in daily_of(spark, other)
+    kept = materialize(lh.read(spark, lh.silver).where(F.col("log_date") != dt.date(2024, 7, 3)))
+    overwrite_table(lh, lh.silver, kept, ["log_date"])
+    G.refresh_gold_days(spark, lh, [dt.date(2024, 7, 3)])
+    assert dt.date(2024, 7, 3) not in daily_of(spark, lh)
+    assert all(d != dt.date(2024, 7, 3) for d, _ in intents_of(spark, lh))
+    assert lh.read(spark, lh.user_sets).where("log_date = date'2024-07-03'").count() == 0
+    assert dt.date(2024, 7, 2) in daily_of(spark, lh)
 
 
 def test_schema_drift_fails_then_recreates(spark, loaded):
@@ -214,3 +217,29 @@ def test_late_batch_never_moves_checkpoint_back(spark, loaded):
     assert result.batch_rows == 1
     assert result.batch_max == dt.datetime(2024, 7, 2, 9, 0, 1)
     assert result.new_checkpoint == first.new_checkpoint
+
+
+def test_replay_matches_loads_run_one_after_another(spark):
+    from chatlake.functions.times import parse_export_time
+    from chatlake.plans.quality import replay_daily_loads
+    from chatlake.sources.exports import LOAD_LOG_SCHEMA
+
+    chat, preds = exports(spark, 2)
+    starts = [dt.datetime(2024, 7, 2, 12), dt.datetime(2024, 7, 3, 12), dt.datetime(2024, 7, 5)]
+    log = spark.createDataFrame(
+        [(i + 1, t, t, "succeeded", None, None, None, None, None) for i, t in enumerate(starts)],
+        LOAD_LOG_SCHEMA)
+    replayed = {r.run_id: (r.replayed_checkpoint, r.replayed_rows)
+                for r in replay_daily_loads(preds, log).collect()}
+
+    lh = Lakehouse.scratch(spark)
+    arrival = F.coalesce(parse_export_time(F.col("CREATED_TIME")),
+                         parse_export_time(F.col("LAST_UPDATED_TIME")))
+    brute = {}
+    for i, t in enumerate(starts):
+        seen = preds.where(arrival.isNull() | (arrival <= F.lit(t.isoformat(sep=" "))
+                                               .cast("timestamp_ntz")))
+        r = S.load(spark, lh, chat, seen)
+        brute[i + 1] = (r.new_checkpoint, r.batch_rows)
+    assert replayed == brute
+    assert brute[1] == (dt.datetime(2024, 7, 2, 10), 3)
