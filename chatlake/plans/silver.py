@@ -306,12 +306,6 @@ def adopt_silver(spark: SparkSession, lh: Lakehouse, silver: DataFrame,
         create_table_as(lh, lh.load_log, load_log.coalesce(1))
 
 
-def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise SchemaDriftError(f"missing columns: {missing}")
-
-
 def staged_batch_path(spark: SparkSession, lh: Lakehouse, run_id: int) -> str:
     return f"{lh.location or spark.conf.get('spark.sql.warehouse.dir')}" \
            f"/_load_batches/run_id={run_id}"

@@ -73,13 +73,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Export files can be a few large row groups; parsing their time text is
+    CPU work, so such inputs are dealt round-robin to all cores first.  Inputs
+    with enough splits (any large input) are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(CHAT_EXPORT_SCHEMA).parquet(table_path(data_dir, "chat_export"))
+    return spread(spark.read.schema(CHAT_EXPORT_SCHEMA)
+                  .parquet(table_path(data_dir, "chat_export")))
 
 
 def read_predict_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(PREDICT_EXPORT_SCHEMA).parquet(
-        table_path(data_dir, "predict_export"))
+    return spread(spark.read.schema(PREDICT_EXPORT_SCHEMA)
+                  .parquet(table_path(data_dir, "predict_export")))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
