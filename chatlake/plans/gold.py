@@ -202,7 +202,10 @@ def read_intents(spark: SparkSession, lh: Lakehouse) -> DataFrame:
 # ------------------------------------------------------------------ merges --
 
 def merge_daily(stored: DataFrame, delta: DataFrame) -> DataFrame:
-    """Counters add per ``log_date`` (additive by contract: merging twice adds twice)."""
+    """Counters add per ``log_date``.
+
+    Additive by design: merging the same delta twice adds its messages twice.
+    """
     return (stored.select("log_date", "total_messages")
             .unionByName(delta.select("log_date", "total_messages"))
             .groupBy("log_date").agg(F.sum("total_messages").cast("long").alias("total_messages")))
