@@ -104,6 +104,7 @@ def test_two_loads_and_a_repeat(spark, loaded):
     again = S.load(spark, lh, *exports(spark, 2))
     assert again.batch_rows == 0 and again.new_checkpoint == second.new_checkpoint
     assert _silver(spark, lh) == EXPECTED_SILVER
+    assert lh.read(spark, lh.silver).count() == len(EXPECTED_SILVER)
     log = {r.run_id: r for r in lh.read(spark, lh.load_log).collect()}
     assert [log[i].status for i in (1, 2, 3)] == ["succeeded", "succeeded", "no_new_data"]
     assert log[2].rows_written == 2 and log[2].predict_rows_read == 11
@@ -128,6 +129,9 @@ def test_gold_rebuild_refresh_merge_and_backfill_agree(spark, loaded):
     G.rebuild_gold(spark, rebuilt)
     assert daily_of(spark, rebuilt) == EXPECTED_DAILY
     assert intents_of(spark, rebuilt) == EXPECTED_INTENTS
+    dated_rows = rebuilt.read(spark, rebuilt.silver).where("log_date IS NOT NULL").count()
+    assert sum(t for t, _ in daily_of(spark, rebuilt).values()) == dated_rows
+    assert sum(t for t, _ in intents_of(spark, rebuilt).values()) == dated_rows
     sets = count_users(rebuilt.read(spark, rebuilt.user_sets)).collect()
     assert {r.log_date: r.unique_users for r in sets} == {d: u for d, (_, u) in
                                                           EXPECTED_DAILY.items()}
