@@ -76,7 +76,8 @@ def table_path(data_dir: str, name: str) -> str:
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
-    Export files can be a few large row groups; parsing their time text is
+    A table can arrive as a few large row groups, which Spark reads with one
+    task each; parsing time text, unpivoting columns or normalising texts is
     CPU work, so such inputs are dealt round-robin to all cores first.  Inputs
     with enough splits (any large input) are left as they are.
     """
@@ -99,7 +100,8 @@ def read_predict_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(SILVER_SCHEMA).parquet(table_path(data_dir, "processed_logs"))
+    return spread(spark.read.schema(SILVER_SCHEMA)
+                  .parquet(table_path(data_dir, "processed_logs")))
 
 
 def read_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
