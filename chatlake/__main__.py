@@ -27,7 +27,8 @@ def main() -> None:
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
-    spark = SparkSession.builder.appName(f"chatlake-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"chatlake-{args.job}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     getattr(jobs, args.job)(spark, args.data_dir).show(args.show, truncate=False)
 
 

@@ -121,7 +121,9 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     lh.ensure_namespace(spark)
     create_empty(lh, spark, lh.refresh_log, REFRESH_LOG_SCHEMA)
     silver = lh.read(spark, lh.silver)
-    users = day_users(silver)
+    # Distinct (day, sender) pairs are far fewer than silver rows; compute them
+    # once for both the dictionary and the bitmaps.
+    users = materialize(day_users(silver))
     extend_sender_keys(spark, lh, users)
     blocks = user_blocks(users, sender_keys(spark, lh))
     overwrite_table(lh, lh.user_sets, blocks, ["log_date"])
@@ -151,6 +153,7 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
     silver = lh.read(spark, lh.silver).where(F.col("log_date").isin(days))
     users = day_users(silver)
     if extend_keys:
+        users = materialize(users)
         extend_sender_keys(spark, lh, users)
     # One row per listed day (bounded by the list): messages and whether it has users.
     summary = {r[0]: (r[1], bool(r[2])) for r in dated(silver).groupBy("log_date").agg(
