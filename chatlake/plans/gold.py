@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from chatlake.operators.usersets import (USER_SET_SCHEMA, count_users, extend_se
                                          merge_blocks, sender_keys, user_blocks)
 from chatlake.plans.silver import with_log_date
 from chatlake.sources.catalog import (Lakehouse, append_by_name, create_empty,
-                                      overwrite_table, replace_partitions)
+                                      overwrite_table, replace_partitions, session_conf)
 from chatlake.sources.workspace import materialize
 
 DAILY_SCHEMA = T.StructType([
@@ -125,15 +126,21 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     # once for both the dictionary and the bitmaps.
     users = materialize(day_users(silver))
     extend_sender_keys(spark, lh, users)
-    blocks = user_blocks(users, sender_keys(spark, lh))
-    overwrite_table(lh, lh.user_sets, blocks, ["log_date"])
-    stored_sets = lh.read(spark, lh.user_sets)
-    overwrite_table(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
-                    ["log_date"])
-    overwrite_table(lh, lh.intents,
-                    daily_intent_stats(silver).select("intent_group", "total_queries",
-                                                      "fallback_queries", "log_date"),
-                    ["log_date"])
+
+    def sets_then_daily() -> None:
+        overwrite_table(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
+                        ["log_date"])
+        stored_sets = lh.read(spark, lh.user_sets)
+        overwrite_table(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
+                        ["log_date"])
+
+    def intents() -> None:
+        overwrite_table(lh, lh.intents,
+                        daily_intent_stats(silver).select("intent_group", "total_queries",
+                                                          "fallback_queries", "log_date"),
+                        ["log_date"])
+
+    run_concurrently(sets_then_daily, intents)
     return read_daily(spark, lh)
 
 
@@ -160,18 +167,34 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
         F.count(F.lit(1)), F.max(is_filled(F.col("SENDER_ID")).cast("int"))).collect()}
     with_rows = [d for d in days if d in summary]
     with_users = [d for d in days if d in summary and summary[d][1]]
-    replace_partitions(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
-                       "log_date", days, present=with_users)
-    totals = spark.createDataFrame([(d, summary[d][0]) for d in with_rows],
-                                   "log_date date, total_messages long")
-    stored_sets = lh.read(spark, lh.user_sets).where(F.col("log_date").isin(days))
-    replace_partitions(lh, lh.daily, _daily_from_sets(totals, stored_sets),
-                       "log_date", days, present=with_rows)
-    replace_partitions(lh, lh.intents, daily_intent_stats(silver), "log_date", days,
-                       present=with_rows)
-    stamp = dt.datetime.now().replace(tzinfo=None)
-    log = spark.createDataFrame([(stamp, step, d) for d in days], REFRESH_LOG_SCHEMA)
-    append_by_name(lh, lh.refresh_log, log)
+
+    def sets_then_daily() -> None:
+        replace_partitions(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
+                           "log_date", days, present=with_users)
+        totals = spark.createDataFrame([(d, summary[d][0]) for d in with_rows],
+                                       "log_date date, total_messages long")
+        stored_sets = lh.read(spark, lh.user_sets).where(F.col("log_date").isin(days))
+        replace_partitions(lh, lh.daily, _daily_from_sets(totals, stored_sets),
+                           "log_date", days, present=with_rows)
+
+    def intents_then_log() -> None:
+        replace_partitions(lh, lh.intents, daily_intent_stats(silver), "log_date", days,
+                           present=with_rows)
+        stamp = dt.datetime.now().replace(tzinfo=None)
+        log = spark.createDataFrame([(stamp, step, d) for d in days], REFRESH_LOG_SCHEMA)
+        append_by_name(lh, lh.refresh_log, log)
+
+    # The day-by-intent table does not depend on the user sets: write both
+    # chains as concurrent Spark jobs, with dynamic overwrite held throughout.
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        run_concurrently(sets_then_daily, intents_then_log)
+
+
+def run_concurrently(*steps) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise any failure."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
 
 
 def refresh_day(spark: SparkSession, lh: Lakehouse, as_of: dt.date) -> DataFrame:
