@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(df: DataFrame, key: str = "ID", order: Sequence[str] = ("_file", "_row")) -> DataFrame:
+def keep_first(df: DataFrame, key: str = "ID",
+               order: Sequence[str] = ("_file", "_row")) -> DataFrame:
     """One row per ``key`` value (NULL counts as one value): the first by ``order``.
 
     ``row_number() == 1`` lets Spark plan a partial group limit before the

@@ -49,7 +49,8 @@ _CUTOFF = "(SELECT max(checkpoint_after) FROM load_log)"
 _PREDICTIONS = f"""
 pp AS (
   SELECT ID, ID_CHATLOG, INTENT_NAME,
-         CASE WHEN isnan(INTENT_CONFIDENCE) THEN NULL ELSE INTENT_CONFIDENCE END AS INTENT_CONFIDENCE,
+         CASE WHEN isnan(INTENT_CONFIDENCE) THEN NULL ELSE INTENT_CONFIDENCE END
+           AS INTENT_CONFIDENCE,
          CASE WHEN isnan(NLU_THRESHOLD) THEN NULL ELSE NLU_THRESHOLD END AS NLU_THRESHOLD,
          {export_time('CREATED_TIME')} AS ct, {export_time('LAST_UPDATED_TIME')} AS ut,
          MODEL_VERSION, _file, _row
@@ -97,7 +98,8 @@ SELECT _file, _row, ID, {export_time('CREATED_TIME')} AS created_time,
 FROM predict_export"""
 
 DEDUP_MESSAGES_SQL = _with(_MESSAGES) + """
-SELECT ID, SENDER_ID, ct AS created_time, MESSAGE_TYPE, MESSAGE_TEXT, CHANNEL, _file, _row FROM md"""
+SELECT ID, SENDER_ID, ct AS created_time, MESSAGE_TYPE, MESSAGE_TEXT, CHANNEL, _file, _row
+FROM md"""
 
 DEDUP_PREDICTIONS_SQL = _with(_PREDICTIONS, _ALL_FIRST) + """
 SELECT ID, ID_CHATLOG, INTENT_NAME, INTENT_CONFIDENCE, NLU_THRESHOLD, ct AS created_time,

@@ -190,7 +190,8 @@ def channel_daily_volume(silver: DataFrame) -> DataFrame:
 
 
 def model_version_daily(silver: DataFrame) -> DataFrame:
-    """Per day and model version: predictions, mean confidence (NaN and NULL left out), fallbacks."""
+    """Per day and model version: predictions, mean confidence (NaN and NULL left out)
+    and the share of fallbacks."""
     conf = nan_to_null(F.col("INTENT_CONFIDENCE"))
     return (dated(silver).groupBy("log_date", "MODEL_VERSION")
             .agg(F.count(F.lit(1)).alias("predictions"),

@@ -313,14 +313,10 @@ def staged_batch_path(spark: SparkSession, lh: Lakehouse, run_id: int) -> str:
 
 def read_staged(spark: SparkSession, lh: Lakehouse, run_ids: Sequence[int]) -> DataFrame | None:
     """The staged batches of the given runs that exist, as one DataFrame."""
-    from pyspark.errors import AnalysisException
+    from chatlake.sources.workspace import path_exists
 
-    frames = []
-    for run_id in run_ids:
-        try:
-            frames.append(spark.read.parquet(staged_batch_path(spark, lh, run_id)))
-        except AnalysisException:
-            continue
+    frames = [spark.read.parquet(staged_batch_path(spark, lh, run_id)) for run_id in run_ids
+              if path_exists(spark, staged_batch_path(spark, lh, run_id))]
     if not frames:
         return None
     out = frames[0]

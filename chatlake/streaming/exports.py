@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from chatlake.plans import gold as G
 from chatlake.plans import silver as S
 from chatlake.sources.catalog import Lakehouse, append_by_name, create_table_as
 from chatlake.sources.exports import PREDICT_EXPORT_SCHEMA
+from chatlake.sources.workspace import path_exists
 
 DEDUP_COLUMNS = ["ID", "ID_CHATLOG", "INTENT_NAME", "INTENT_CONFIDENCE", "NLU_THRESHOLD",
                  "created_time", "last_updated_time", "MODEL_VERSION", "_file", "_row"]
@@ -44,12 +44,10 @@ def _stream_root(spark: SparkSession, lh: Lakehouse) -> str:
 
 
 def stage_once(spark: SparkSession, path: str, rows: Callable[[], DataFrame]) -> DataFrame:
-    """Rows staged at ``path``; computed and written only if not staged before."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    """Rows staged at ``path``; computed and written only if not completely staged before."""
+    if not path_exists(spark, path):
         rows().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _append_new(spark: SparkSession, lh: Lakehouse, table: str, staged: DataFrame,
@@ -124,9 +122,8 @@ def run_catch_up(spark: SparkSession, folder: str, chat_raw: DataFrame, lh: Lake
              .option("checkpointLocation", f"{root}/_streams/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
+    if path_exists(spark, f"{root}/_stream_batches/{name}/batch=0"):
         return spark.read.parquet(f"{root}/_stream_batches/{name}").drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], S.batch_columns(
-            S.classify(S.enrich(keep_first(S.prepare_predictions(
-                spark.createDataFrame([], PREDICT_EXPORT_SCHEMA))), messages))).schema)
+    return spark.createDataFrame([], S.batch_columns(
+        S.classify(S.enrich(keep_first(S.prepare_predictions(
+            spark.createDataFrame([], PREDICT_EXPORT_SCHEMA))), messages))).schema)
