@@ -73,20 +73,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the cluster has cores.
+def spread(df: DataFrame, most: int = 64) -> DataFrame:
+    """Spread an input that arrives in only a handful of splits.
 
     A table can arrive as a few large row groups, which Spark reads with one
     task each; parsing time text, unpivoting columns or normalising texts is
-    CPU work, so such inputs are dealt round-robin to all cores first.  Inputs
-    with enough splits (any large input) are left as they are.
+    CPU work, so such an input is dealt round-robin to up to ``most`` tasks
+    (never more than the cluster's cores).  Inputs that already have that
+    many splits, as any large input does, are left as they are: no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, most)
     try:
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(target) if splits < target else df
 
 
 def read_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
