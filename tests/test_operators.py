@@ -80,3 +80,13 @@ def test_format_timestamps_renders_every_timestamp(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 7, 2, 15, 40, 45, 500000), 1)],
                                "t timestamp_ntz, n long")
     assert format_timestamps(df).first() == ("2024-07-02 15:40:45", 1)
+
+
+def test_spread_only_touches_inputs_with_few_splits(spark):
+    from chatlake.sources.exports import spread
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == min(cores, 64)
+    many = spark.range(0, 100, numPartitions=max(cores, 64))
+    assert spread(many).rdd.getNumPartitions() == max(cores, 64)
+    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
