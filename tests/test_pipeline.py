@@ -247,3 +247,21 @@ def test_replay_matches_loads_run_one_after_another(spark):
         brute[i + 1] = (r.new_checkpoint, r.batch_rows)
     assert replayed == brute
     assert brute[1] == (dt.datetime(2024, 7, 2, 10), 3)
+
+
+def test_restart_keeps_what_the_stopped_run_appended(spark, loaded):
+    from chatlake.sources.catalog import append_by_name
+    lh, first = loaded
+    chat, preds = exports(spark, 2)
+    run_id = S.start_run(lh, spark, first.new_checkpoint)
+    batch = S.build_batch(chat, preds, lh.read(spark, lh.silver), first.new_checkpoint)
+    batch.write.parquet(S.staged_batch_path(spark, lh, run_id))
+    staged = spark.read.parquet(S.staged_batch_path(spark, lh, run_id))
+    # The stopped run got part of its batch into silver before it died.
+    append_by_name(lh, lh.silver, S.to_silver_rows(staged.where("ID = 108")))
+    rows = S.restart(spark, lh, chat, preds)
+    assert sorted(r.ID for r in rows.collect()) == [108, 109]
+    assert _silver(spark, lh) == EXPECTED_SILVER
+    assert lh.read(spark, lh.silver).count() == len(EXPECTED_SILVER)
+    statuses = [r.status for r in lh.read(spark, lh.load_log).orderBy("run_id").collect()]
+    assert statuses == ["succeeded", "failed", "succeeded"]
