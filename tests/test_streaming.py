@@ -79,3 +79,26 @@ def test_gold_streams_match_batch_aggregates(spark):
     batch = {r.log_date: (r.total_messages, r.unique_users)
              for r in G.daily_chat_stats(silver).collect()}
     assert daily == batch and day in daily
+
+
+def test_gold_streams_resume_from_their_state(spark):
+    rows = [(i, 1, "x", 0.5, 0.5, f"2024-07-0{2 + i % 3} 10:00:00", "", "v", f"s{i % 5}",
+             "text", "t", "web", "fallback" if i % 4 == 0 else "a") for i in range(40)]
+    silver = spark.createDataFrame(rows, SILVER_SCHEMA)
+    folder = new_folder(spark, "silver-resume")
+    silver.where("ID < 20").coalesce(1).write.parquet(folder)
+    lh = Lakehouse.scratch(spark)
+    run_intent_counts(spark, folder, lh)
+    run_daily_users(spark, folder, lh)
+    before = sorted(tuple(r) for r in G.read_intents(spark, lh).collect())
+    run_intent_counts(spark, folder, lh)
+    assert sorted(tuple(r) for r in G.read_intents(spark, lh).collect()) == before
+    silver.where("ID >= 20").coalesce(1).write.mode("append").parquet(folder)
+    intents = {(r.log_date, r.intent_group): (r.total_queries, r.fallback_queries)
+               for r in run_intent_counts(spark, folder, lh).collect()}
+    assert intents == {(r.log_date, r.intent_group): (r.total_queries, r.fallback_queries)
+                       for r in G.daily_intent_stats(silver).collect()}
+    daily = {r.log_date: (r.total_messages, r.unique_users)
+             for r in run_daily_users(spark, folder, lh).collect()}
+    assert daily == {r.log_date: (r.total_messages, r.unique_users)
+                     for r in G.daily_chat_stats(silver).collect()}
