@@ -102,3 +102,18 @@ def test_gold_streams_resume_from_their_state(spark):
              for r in run_daily_users(spark, folder, lh).collect()}
     assert daily == {r.log_date: (r.total_messages, r.unique_users)
                      for r in G.daily_chat_stats(silver).collect()}
+
+
+def test_catch_up_restart_adds_no_row_twice(spark):
+    chat, preds = exports(spark, 2)
+    files = preds.withColumn("_file", F.concat(F.lit("p"), (F.col("_row") % 3).cast("string")))
+    folder = new_folder(spark, "stream-restart")
+    write_files(spark, files.where("_file = 'p0'"), folder)
+    lh = Lakehouse.scratch(spark)
+    run_catch_up(spark, folder, chat, lh)
+    write_files(spark, files.where("_file <> 'p0'"), folder)
+    gained = run_catch_up(spark, folder, chat, lh)
+    again = run_catch_up(spark, folder, chat, lh)
+    ids = [r.ID for r in lh.read(spark, lh.silver).collect()]
+    assert len(ids) == len(set(ids)) == 10
+    assert gained.count() == again.count() == 10
