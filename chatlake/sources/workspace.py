@@ -1,10 +1,9 @@
 """Where jobs keep their tables and cut lineage.
 
-Everything a job writes lives under the folder the session names in
-``spark.checkpoint.dir`` (shared storage on a cluster).  When a session has no
-such setting, the warehouse folder of the session catalog is used instead and
-registered as the checkpoint folder; a machine-local temporary folder is never
-chosen.
+Everything a job writes lives under the folder that the session names in
+``spark.checkpoint.dir`` or was given with ``setCheckpointDir``: shared storage
+on a cluster.  A session that runs on one machine only may leave both unset and
+then works beside its warehouse.
 """
 
 from __future__ import annotations
@@ -15,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job tables, set on the session if missing."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and job tables."""
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
