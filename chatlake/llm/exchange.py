@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chatlake.sources.workspace import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 _QUESTION = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("keys", pa.binary()),
                        ("extra", pa.binary())])
 _ANSWER = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("answer", pa.binary())])

@@ -71,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
     """
     blocks = exchange.pack(docs, id_column, text_column)
     n_blocks, n_bytes = exchange.size_of(blocks)
-    shards = -(-n_blocks // 4)
+    shards = -(-n_blocks // 8)
     bits = max(16, (n_bytes - 1).bit_length())
 
     def sketch(row):

@@ -128,7 +128,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, id_column: str =
     if length < _SEED:
         raise ValueError(f"length must be at least {_SEED}")
     blocks = exchange.pack(docs, id_column, text_column)
-    shards = -(-exchange.size_of(blocks)[0] // 4)
+    shards = -(-exchange.size_of(blocks)[0] // 8)
 
     def buckets(row):
         keys, extra, _ = _inspect(*text_buffer(exchange.unpack(row["payload"])["text"]), length)
