@@ -103,22 +103,9 @@ def _once(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-_BUILT: dict = {}
-
-
 def parse_export_time(text: Column) -> Column:
-    """Parse export time text into TIMESTAMP_NTZ; unreadable text gives NULL.
-
-    The expression has a few hundred nodes and takes the driver about a second
-    to assemble, so it is built once per session and input expression.
-    """
-    from pyspark import SparkContext
-
-    key = (id(SparkContext._active_spark_context), str(text))
-    if key not in _BUILT:
-        _BUILT[key] = _once(_normalised(text),
-                            lambda t: _once(F.split(_canonical(t), r"\|"), _from_parts))
-    return _BUILT[key]
+    """Parse export time text into TIMESTAMP_NTZ; unreadable text gives NULL."""
+    return _once(_normalised(text), lambda t: _once(F.split(_canonical(t), r"\|"), _from_parts))
 
 
 def to_silver_text(ts: Column) -> Column:

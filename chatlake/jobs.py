@@ -192,8 +192,7 @@ def daily_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = read_silver(spark, data_dir)
-    return R.table_row_counts(silver, G.daily_totals(silver), G.daily_intent_stats(silver))
+    return R.table_row_counts(read_silver(spark, data_dir))
 
 
 def daily_unanswered_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,8 +49,8 @@ def missing_reference(predictions: DataFrame, keys: DataFrame, ref: str = "ID_CH
 
 
 def _keyed(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with join keys on which NULL equals NULL: (coalesce(key, 0), key IS NULL)."""
-    return (df.withColumn("_k", F.coalesce(F.col(key), F.lit(0)).cast("long"))
+    """``df`` with text join keys on which NULL equals NULL: (key or '', key IS NULL)."""
+    return (df.withColumn("_k", F.coalesce(F.col(key).cast("string"), F.lit("")))
             .withColumn("_k_null", F.col(key).isNull()))
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from chatlake.sources.workspace import materialize
 
+_POSITION = (1 << 33) - 1  # the part of monotonically_increasing_id that counts within a partition
+
 
 def dense_number(df: DataFrame, column: str, start: int = 0) -> DataFrame:
     return dense_number_counted(df, column, start)[0]
@@ -15,26 +17,22 @@ def dense_number(df: DataFrame, column: str, start: int = 0) -> DataFrame:
 def dense_number_counted(df: DataFrame, column: str, start: int = 0) -> tuple[DataFrame, int]:
     """Add ``column`` numbering the rows ``start + 1 .. start + n`` with no gaps.
 
-    The rows are first materialised to reliable storage so both passes see the
-    same partitions.  One small pass counts rows per partition (one row per
-    partition comes back to the driver, a bound set by the partition count,
-    not by the data); each row's number is its partition's offset plus its
-    position inside the partition.  No task ever sees more than its own
-    partition.  Also returns the number of rows.
+    Numbers follow the order of ``df``.  Each row is stored with its partition
+    and its position there, so the numbers depend on the stored rows alone, not
+    on how many files they lie in or how many tasks read them back.  The rows
+    per partition (one number each, a bound set by the partition count, not by
+    the data) give the offsets.  Also returns the number of rows.
     """
-    stable = materialize(df)
-    with_pos = (stable.withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id()))
-    counts = sorted((r["_part"], r["n"], r["first"]) for r in
-                    with_pos.groupBy("_part").agg(F.count(F.lit(1)).alias("n"),
-                                                  F.min("_mono").alias("first")).collect())
+    stored = materialize(df.withColumns({
+        "_part": F.spark_partition_id(),
+        "_at": F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION))}))
+    sizes = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).orderBy("_part").collect()
     offsets, running = [], start
-    for part, n, first in counts:
-        offsets.append((part, running - first))
+    for part, n in sizes:
+        offsets.append((part, running))
         running += n
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets, "_part int, _shift long")
-    numbered = (with_pos.join(F.broadcast(offset_df), "_part")
-                .withColumn(column, F.col("_mono") + F.col("_shift") + F.lit(1))
-                .drop("_part", "_mono", "_shift"))
+    offset_df = df.sparkSession.createDataFrame(offsets, "_part int, _offset long")
+    numbered = (stored.join(F.broadcast(offset_df), "_part")
+                .withColumn(column, F.col("_offset") + F.col("_at") + F.lit(1))
+                .drop("_part", "_at", "_offset"))
     return numbered, running - start

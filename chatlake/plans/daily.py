@@ -14,12 +14,6 @@ from chatlake.plans import silver as S
 from chatlake.sources.catalog import Lakehouse
 
 
-def _next_run_id(spark: SparkSession, lh: Lakehouse) -> int:
-    if not lh.exists(spark, lh.load_log):
-        return 1
-    return (lh.read(spark, lh.load_log).agg(F.max("run_id")).first()[0] or 0) + 1
-
-
 def staged_days(spark: SparkSession, lh: Lakehouse, run_ids) -> list[dt.date]:
     """Days (of created_time) of the rows staged by the given runs."""
     staged = S.read_staged(spark, lh, run_ids)
@@ -33,19 +27,20 @@ def daily_run(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame, predict_r
               retries: int = 1, chat_scope: str = "all") -> list[dt.date]:
     """Load new predictions, then recompute both gold tables for the days they touch.
 
-    On failure the whole step is retried (``retries`` times).  The retry also
-    refreshes the days staged by the failed attempt, so a failure between the
-    silver append and the gold refresh cannot leave gold stale; counts never
-    double because loads exclude loaded IDs and refreshes replace whole days.
-    Returns the touched days.
+    On failure the whole step is retried (``retries`` times).  The lakehouse
+    remembers the last load whose days gold reflects; every run refreshes the
+    days of all loads since, so whatever failed before, the next run that
+    succeeds leaves gold complete.  Counts never double because loads exclude
+    loaded IDs and refreshes replace whole days.  Returns the refreshed days.
     """
-    first_run = _next_run_id(spark, lh)
     attempt = 0
     while True:
         try:
             result = S.load(spark, lh, chat_raw, predict_raw, chat_scope=chat_scope)
-            days = staged_days(spark, lh, range(first_run, result.run_id + 1))
+            since = G.refreshed_through(spark, lh) + 1
+            days = staged_days(spark, lh, range(since, result.run_id + 1))
             G.refresh_gold_days(spark, lh, days)
+            G.mark_refreshed(spark, lh, result.run_id)
             return days
         except Exception:
             attempt += 1
@@ -54,11 +49,12 @@ def daily_run(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame, predict_r
 
 
 def merge_batch_into_gold(spark: SparkSession, lh: Lakehouse, rows: DataFrame) -> None:
-    """Merge a loaded batch (parsed times) into stored gold: messages add, user sets union."""
+    """Merge a loaded batch (parsed times) into stored gold: counts add, user sets union."""
     dated = rows.withColumn("log_date", F.to_date("CREATED_TIME")).where(
         F.col("log_date").isNotNull())
     totals = dated.groupBy("log_date").agg(F.count(F.lit(1)).alias("total_messages"))
     users = dated.where(is_filled(F.col("SENDER_ID"))).select("log_date", "SENDER_ID")
     extend_sender_keys(spark, lh, users)
     blocks = user_blocks(users, sender_keys(spark, lh))
-    G.merge_gold(spark, lh, totals, blocks)
+    intents = G.daily_intent_stats(dated)
+    G.merge_gold(spark, lh, totals, blocks, intents)

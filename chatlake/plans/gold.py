@@ -41,6 +41,10 @@ INTENTS_SCHEMA = T.StructType([
     T.StructField("fallback_queries", T.LongType()),
     T.StructField("log_date", T.DateType()),
 ])
+REFRESHED_RUNS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("refreshed_at", T.TimestampNTZType()),
+])
 REFRESH_LOG_SCHEMA = T.StructType([
     T.StructField("refreshed_at", T.TimestampNTZType()),
     T.StructField("step", T.LongType()),
@@ -104,6 +108,19 @@ def ensure_gold_tables(spark: SparkSession, lh: Lakehouse) -> None:
     create_empty(lh, spark, lh.refresh_log, REFRESH_LOG_SCHEMA)
 
 
+def refreshed_through(spark: SparkSession, lh: Lakehouse) -> int:
+    """The last load run whose days the gold tables are known to reflect, or 0."""
+    create_empty(lh, spark, lh.refreshed_runs, REFRESHED_RUNS_SCHEMA)
+    return lh.read(spark, lh.refreshed_runs).agg(F.max("run_id")).first()[0] or 0
+
+
+def mark_refreshed(spark: SparkSession, lh: Lakehouse, run_id: int) -> None:
+    """Record that the gold tables reflect every load up to ``run_id``."""
+    create_empty(lh, spark, lh.refreshed_runs, REFRESHED_RUNS_SCHEMA)
+    append_by_name(lh, lh.refreshed_runs, spark.createDataFrame(
+        [(run_id, dt.datetime.now().replace(tzinfo=None))], REFRESHED_RUNS_SCHEMA))
+
+
 def _daily_from_sets(totals: DataFrame, blocks: DataFrame) -> DataFrame:
     users = count_users(blocks)
     return (totals.join(users, "log_date", "left")
@@ -121,6 +138,8 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     """
     lh.ensure_namespace(spark)
     create_empty(lh, spark, lh.refresh_log, REFRESH_LOG_SCHEMA)
+    loads = (lh.read(spark, lh.load_log).agg(F.max("run_id")).first()[0]
+             if lh.exists(spark, lh.load_log) else None)
     silver = lh.read(spark, lh.silver)
     # Distinct (day, sender) pairs are far fewer than silver rows; compute them
     # once for both the dictionary and the bitmaps.
@@ -141,6 +160,8 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
                         ["log_date"])
 
     run_concurrently(sets_then_daily, intents)
+    if loads:
+        mark_refreshed(spark, lh, loads)
     return read_daily(spark, lh)
 
 
@@ -158,9 +179,10 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
         return
     ensure_gold_tables(spark, lh)
     silver = lh.read(spark, lh.silver).where(F.col("log_date").isin(days))
-    users = day_users(silver)
+    # Stored, the days' users have a known size: joined with the dictionary they are
+    # broadcast while small, and the dictionary isn't shuffled.
+    users = materialize(day_users(silver))
     if extend_keys:
-        users = materialize(users)
         extend_sender_keys(spark, lh, users)
     # One row per listed day (bounded by the list): messages and whether it has users.
     summary = {r[0]: (r[1], bool(r[2])) for r in dated(silver).groupBy("log_date").agg(
@@ -237,9 +259,18 @@ def merge_daily(stored: DataFrame, delta: DataFrame) -> DataFrame:
             .groupBy("log_date").agg(F.sum("total_messages").cast("long").alias("total_messages")))
 
 
+def merge_intents(stored: DataFrame, delta: DataFrame) -> DataFrame:
+    """Queries and fallbacks add per day and intent (NULL is an intent of its own)."""
+    counts = ("total_queries", "fallback_queries")
+    columns = ["log_date", "intent_group", *counts]
+    return (stored.select(columns).unionByName(delta.select(columns))
+            .groupBy("log_date", "intent_group")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in counts]))
+
+
 def merge_gold(spark: SparkSession, lh: Lakehouse, delta_totals: DataFrame,
-               delta_blocks: DataFrame) -> None:
-    """Merge a day-level delta into stored gold: messages add, user sets union.
+               delta_blocks: DataFrame, delta_intents: DataFrame) -> None:
+    """Merge a day-level delta into stored gold: counts add, user sets union.
 
     Only the delta's days are rewritten.
     """
@@ -252,8 +283,11 @@ def merge_gold(spark: SparkSession, lh: Lakehouse, delta_totals: DataFrame,
     stored_daily = lh.read(spark, lh.daily).where(F.col("log_date").isin(days))
     sets = materialize(merge_blocks(stored_sets, delta_blocks))
     totals = materialize(merge_daily(stored_daily, delta_totals))
+    stored_intents = lh.read(spark, lh.intents).where(F.col("log_date").isin(days))
+    intents = materialize(merge_intents(stored_intents, delta_intents))
     replace_partitions(lh, lh.user_sets, sets, "log_date", days)
     replace_partitions(lh, lh.daily, _daily_from_sets(totals, sets), "log_date", days)
+    replace_partitions(lh, lh.intents, intents, "log_date", days)
 
 
 def days_of(values: Iterable) -> list[dt.date]:

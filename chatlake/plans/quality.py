@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from chatlake.functions.labels import is_blank, nan_to_null
 from chatlake.functions.times import parse_export_time
-from chatlake.operators.joins import exclude_loaded, missing_reference, only_loaded
+from chatlake.operators.joins import exclude_loaded, missing_reference
 from chatlake.plans.silver import dedup_messages, dedup_predictions, ntz_literal
 from chatlake.sources.catalog import Lakehouse, append_by_name, create_empty
 
@@ -108,35 +108,28 @@ def late_rows_missed(predict_raw: DataFrame, silver: DataFrame,
 def silver_quality_report(silver: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, blank strings, NaNs and distinct non-NULL values.
 
-    Columns are unpivoted into (column, value) pairs grouped once with partial
-    aggregation, instead of one distinct aggregate per column.
+    Plain counts come from one aggregate over silver.  Only distinct counts need
+    the cells as rows, and those are made distinct before the shuffle.
     """
-    cells = []
+    counts, cells = [], []
     for f in silver.schema.fields:
-        c = F.col(f.name)
-        kind = f.dataType.typeName()
-        if kind == "string":
-            value, blank, nan = c, is_blank(c), F.lit(False)
-        elif kind in ("double", "float"):
-            value, blank, nan = (c + F.lit(0.0)).cast("string"), F.lit(False), F.isnan(c)
-        else:
-            value, blank, nan = c.cast("string"), F.lit(False), F.lit(False)
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), value.alias("v"),
-                              F.coalesce(blank, F.lit(False)).alias("blank"),
-                              F.coalesce(nan, F.lit(False)).alias("nan")))
-    melted = silver.select(F.inline(F.array(*cells)))
-    values = (melted.groupBy("column_name", "v")
-              .agg(F.count(F.lit(1)).alias("n"), F.max("blank").alias("blank"),
-                   F.max("nan").alias("nan")))
-    return (values.groupBy("column_name")
-            .agg(F.sum("n").cast("long").alias("rows"),
-                 F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0))
-                 .cast("long").alias("null_count"),
-                 F.coalesce(F.sum(F.when(F.col("blank"), F.col("n"))), F.lit(0))
-                 .cast("long").alias("blank_count"),
-                 F.coalesce(F.sum(F.when(F.col("nan"), F.col("n"))), F.lit(0))
-                 .cast("long").alias("nan_count"),
-                 F.count("v").alias("distinct_count")))
+        c, kind = F.col(f.name), f.dataType.typeName()
+        decimal = kind in ("double", "float")
+        blank = F.count_if(is_blank(c)) if kind == "string" else F.lit(0)
+        nan = F.count_if(F.isnan(c)) if decimal else F.lit(0)
+        counts.append(F.struct(F.lit(f.name).alias("column_name"),
+                               F.count(F.lit(1)).alias("rows"),
+                               F.count_if(c.isNull()).alias("null_count"),
+                               blank.cast("long").alias("blank_count"),
+                               nan.cast("long").alias("nan_count")))
+        # Adding 0.0 makes -0.0 and 0.0 one value.
+        cells.append(F.struct(F.lit(f.name).alias("column_name"),
+                              (c + F.lit(0.0) if decimal else c).cast("string").alias("v")))
+    plain = silver.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    distinct = (silver.select(F.inline(F.array(*cells))).where(F.col("v").isNotNull()).distinct()
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (plain.join(distinct, "column_name", "left")
+            .where(F.col("rows") > 0).na.fill(0, ["distinct_count"]))
 
 
 def bad_time_cells(df: DataFrame, source: str,
@@ -168,41 +161,32 @@ def quarantine_times(spark: SparkSession, lh: Lakehouse, df: DataFrame, source:
     return df.where(readable)
 
 
-def loaded_copies(batch: DataFrame, silver: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose ID silver already holds (NULL matches NULL)."""
-    return only_loaded(batch, silver)
-
-
 def replay_daily_loads(predict_raw: DataFrame, load_log: DataFrame) -> DataFrame:
     """Replay the logged runs from empty silver and compare checkpoints and row counts.
 
     A prediction (its first exported copy) reaches the source when it is
-    created (its update time if the creation time does not read); each run
-    loads what reached the source since the previous run started.  That row
-    is always newer than the previous checkpoint, so run i loads exactly the
-    rows arriving in (start of run i-1, start of run i], and the replayed
-    checkpoint is the running maximum of their creation times, never moving
-    back.  Rows are bucketed into runs in one pass; only the run start times
-    (one per run) come to the driver.  Compare ``replayed_checkpoint`` with
-    the logged one to find runs that lost or skipped rows.
+    created (its update time if the creation time does not read).  Only runs
+    that succeeded load anything: each takes what reached the source since the
+    one before it started, and the checkpoint is the greatest creation time
+    loaded so far.  Runs that failed, found nothing or never ended load no rows
+    and leave the checkpoint where it was.  The start times of the runs travel to
+    the predictions inside the plan; the window runs over one row per run.
     """
-    runs_in_order = sorted((r[0], r[1]) for r in load_log.select("started_at", "run_id").collect())
-    starts = [s for s, _ in runs_in_order]
-    arrival = F.coalesce(F.col("created_time"), F.col("last_updated_time"))
-    bounds = F.array(*[F.lit(s.isoformat(sep=" ")).cast("timestamp_ntz") for s in starts]) \
-        if starts else F.array().cast("array<timestamp_ntz>")
-    run_no = F.when(arrival.isNull(), F.lit(0)).otherwise(
-        F.size(F.filter(bounds, lambda b: b < arrival)))
-    preds = dedup_predictions(predict_raw).select(run_no.alias("run_no"), "created_time")
-    per_run = preds.groupBy("run_no").agg(F.count(F.lit(1)).alias("replayed_rows"),
+    runs = load_log.select("run_id", "started_at", "status", "checkpoint_after", "rows_written")
+    loads = runs.where("status = 'succeeded'").select(F.col("started_at").alias("from_log"))
+    bounds = loads.agg(F.sort_array(F.collect_list("from_log"))).scalar()
+    arrival = F.coalesce("created_time", "last_updated_time")
+    # Without a readable time a prediction counts as there from the start.
+    taken_by = F.when(arrival.isNull(), F.get("bounds", F.lit(0))).otherwise(
+        F.get(F.filter("bounds", lambda b: b >= arrival), F.lit(0)))
+    per_run = (dedup_predictions(predict_raw).withColumn("bounds", bounds)
+               .select(taken_by.alias("started_at"), "created_time")
+               .groupBy("started_at").agg(F.count(F.lit(1)).alias("replayed_rows"),
                                           F.max("created_time").alias("batch_max"))
-    spark = load_log.sparkSession
-    order = spark.createDataFrame([(i, run_id) for i, (_, run_id) in enumerate(runs_in_order)],
-                                  "run_no int, run_id long")
-    runs = load_log.join(order, "run_id").join(per_run, "run_no", "left")
-    # One row per logged run: a running maximum over the (small) run table.
-    w = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return runs.select(
+               .withColumn("status", F.lit("succeeded")))
+    w = Window.orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding,
+                                                           Window.currentRow)
+    return runs.join(per_run, ["started_at", "status"], "left").select(
         "run_id", "started_at", F.col("status").alias("logged_status"),
         F.col("checkpoint_after").alias("logged_checkpoint"),
         F.max("batch_max").over(w).alias("replayed_checkpoint"),

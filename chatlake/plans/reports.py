@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.labels import FALLBACK, NOT_UNDERSTOOD, is_filled, nan_to_null
 from chatlake.operators.numbering import dense_number
 from chatlake.plans.gold import dated
+from chatlake.plans.silver import with_log_date
 
 
 def intent_totals(intents: DataFrame) -> DataFrame:
@@ -34,8 +35,8 @@ def fallback_pct(intents: DataFrame) -> DataFrame:
 def intent_share(intents: DataFrame) -> DataFrame:
     """Total per intent and its share of all queries."""
     t = intent_totals(intents)
-    grand = t.agg(F.sum("total")).first()[0] or 0
-    share = F.try_divide(F.col("total").cast("double"), F.lit(float(grand)))
+    grand = t.agg(F.sum("total").cast("double")).scalar()
+    share = F.try_divide(F.col("total").cast("double"), grand)
     return t.select("intent_group", "total", share.alias("share"))
 
 
@@ -69,13 +70,19 @@ def recent_loads(load_log: DataFrame, n: int = 10) -> DataFrame:
             .orderBy(F.desc("started_at"), F.desc("run_id")).limit(n))
 
 
-def table_row_counts(silver: DataFrame, daily: DataFrame, intents: DataFrame) -> DataFrame:
-    def count(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count")
-    return (count(silver, "processed_logs")
-            .unionByName(count(daily, "gold_chat_stats_daily"))
-            .unionByName(count(intents, "gold_fallback_stats_daily")))
+def table_row_counts(silver: DataFrame) -> DataFrame:
+    """Rows of silver and of the two gold tables made from it, in one pass over silver."""
+    per_intent = (with_log_date(silver).groupBy("log_date", "FINAL_INTENT")
+                  .agg(F.count(F.lit(1)).alias("n")))
+    per_day = per_intent.groupBy("log_date").agg(F.sum("n").alias("n"),
+                                                 F.count(F.lit(1)).alias("intents"))
+    dated_only = F.col("log_date").isNotNull()
+    counts = {"processed_logs": F.sum("n"), "gold_chat_stats_daily": F.count_if(dated_only),
+              "gold_fallback_stats_daily": F.sum(F.when(dated_only, F.col("intents")))}
+    rows = F.array(*[F.struct(F.lit(name).alias("table_name"),
+                              F.coalesce(n, F.lit(0)).cast("long").alias("row_count"))
+                     for name, n in counts.items()])
+    return per_day.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def daily_volume_trend(daily: DataFrame) -> DataFrame:
@@ -166,10 +173,12 @@ def unrecognized_questions(silver: DataFrame, n: int = 50) -> DataFrame:
     failed = silver.where(fi.isin(FALLBACK, NOT_UNDERSTOOD)
                           & (F.col("MESSAGE_TYPE") == F.lit("text"))
                           & F.col("MESSAGE_TEXT").isNotNull())
-    texts = (failed.select(normalize_question(F.col("MESSAGE_TEXT")).alias("question"),
-                           "SENDER_ID")
-             .where(F.col("question") != F.lit("")))
-    per_user = texts.groupBy("question", "SENDER_ID").agg(F.count(F.lit(1)).alias("n"))
+    # Each text of a sender is normalised once, however often it was sent.
+    texts = failed.groupBy("MESSAGE_TEXT", "SENDER_ID").agg(F.count(F.lit(1)).alias("n"))
+    per_user = (texts.select(normalize_question(F.col("MESSAGE_TEXT")).alias("question"),
+                             "SENDER_ID", "n")
+                .groupBy("question", "SENDER_ID").agg(F.sum("n").alias("n"))
+                .where(F.col("question") != F.lit("")))
     counts = (per_user.groupBy("question")
               .agg(F.sum("n").cast("long").alias("rows"),
                    F.count(F.when(is_filled(F.col("SENDER_ID")), 1)).alias("users")))

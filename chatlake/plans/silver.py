@@ -8,10 +8,10 @@ plan.  Only the cutoff, the observed row counts and the set of touched days
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.labels import final_intent, nan_to_null, normalize_columns
@@ -20,7 +20,7 @@ from chatlake.operators.dedup import keep_first
 from chatlake.operators.joins import enrich_left_join, exclude_loaded
 from chatlake.sources.catalog import (Lakehouse, SchemaDriftError, append_by_name,
                                       check_columns, create_table_as, overwrite_table)
-from chatlake.sources.exports import LOAD_LOG_SCHEMA, MESSAGE_COLUMNS, SILVER_COLUMNS
+from chatlake.sources.exports import LOAD_LOG_SCHEMA, SILVER_COLUMNS
 from chatlake.sources.workspace import materialize
 
 TIME_COLUMNS = ("CREATED_TIME", "LAST_UPDATED_TIME")
@@ -45,29 +45,37 @@ def _parsed_time_columns(df: DataFrame) -> list[Column]:
     return out
 
 
+def _require(raw: DataFrame, *columns: str) -> None:
+    """Fail when an export lacks a column that the load can't do without."""
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise SchemaDriftError(f"the export has no column {', '.join(missing)}")
+
+
 def prepare_predictions(raw: DataFrame) -> DataFrame:
     """Prediction export rows with parsed times and NaN scores turned into NULL.
 
     Columns the loader does not know pass through unchanged.
     """
+    _require(raw, "ID", "ID_CHATLOG", "INTENT_NAME", "CREATED_TIME", "LAST_UPDATED_TIME",
+             "_file", "_row")
     known = {"ID", "ID_CHATLOG", "INTENT_NAME", "INTENT_CONFIDENCE", "NLU_THRESHOLD",
              "CREATED_TIME", "LAST_UPDATED_TIME", "MODEL_VERSION", "_file", "_row"}
-    score = {c: (nan_to_null(F.col(c)) if c in raw.columns else F.lit(None).cast("double"))
-             for c in ("INTENT_CONFIDENCE", "NLU_THRESHOLD")}
-    return raw.select(
-        "ID", "ID_CHATLOG", "INTENT_NAME",
-        score["INTENT_CONFIDENCE"].alias("INTENT_CONFIDENCE"),
-        score["NLU_THRESHOLD"].alias("NLU_THRESHOLD"),
-        *_parsed_time_columns(raw), "MODEL_VERSION", "_file", "_row",
-        *[c for c in raw.columns if c not in known])
+    scores = [nan_to_null(F.col(c)).alias(c) for c in ("INTENT_CONFIDENCE", "NLU_THRESHOLD")
+              if c in raw.columns]
+    return raw.select("ID", "ID_CHATLOG", "INTENT_NAME", *scores, *_parsed_time_columns(raw),
+                      *[c for c in ("MODEL_VERSION",) if c in raw.columns], "_file", "_row",
+                      *[c for c in raw.columns if c not in known])
 
 
 def prepare_messages(raw: DataFrame) -> DataFrame:
     """Message export rows with parsed times; other columns unchanged."""
+    _require(raw, "ID", "_file", "_row")
     known = {"ID", "SENDER_ID", "CREATED_TIME", "LAST_UPDATED_TIME", "MESSAGE_TYPE",
              "MESSAGE_TEXT", "CHANNEL", "_file", "_row"}
     present = [c for c in ("MESSAGE_TYPE", "MESSAGE_TEXT", "CHANNEL") if c in raw.columns]
-    return raw.select("ID", "SENDER_ID", *_parsed_time_columns(raw), *present, "_file", "_row",
+    sender = [c for c in ("SENDER_ID",) if c in raw.columns]
+    return raw.select("ID", *sender, *_parsed_time_columns(raw), *present, "_file", "_row",
                       *[c for c in raw.columns if c not in known])
 
 
@@ -95,15 +103,15 @@ def dedup_messages(chat_raw: DataFrame) -> DataFrame:
 
 
 def enrich(predictions: DataFrame, messages: DataFrame) -> DataFrame:
-    """Attach message fields to each prediction (prediction's columns win)."""
-    extra = [c for c in messages.columns if c in MESSAGE_COLUMNS]
-    return enrich_left_join(predictions, messages, message_columns=extra)
+    """Attach all message columns but those that the prediction has itself."""
+    return enrich_left_join(predictions, messages)
 
 
 def classify(df: DataFrame) -> DataFrame:
-    return df.withColumn("FINAL_INTENT", final_intent(F.col("INTENT_NAME"),
-                                                      F.col("INTENT_CONFIDENCE"),
-                                                      F.col("NLU_THRESHOLD")))
+    """Label each row; a score column that the export lacks counts as NULL."""
+    score, threshold = (F.col(c) if c in df.columns else F.lit(None).cast("double")
+                        for c in ("INTENT_CONFIDENCE", "NLU_THRESHOLD"))
+    return df.withColumn("FINAL_INTENT", final_intent(F.col("INTENT_NAME"), score, threshold))
 
 
 def batch_columns(df: DataFrame) -> DataFrame:
@@ -118,23 +126,29 @@ def batch_columns(df: DataFrame) -> DataFrame:
 
 
 def build_batch(chat_raw: DataFrame, predict_raw: DataFrame, loaded: DataFrame | None,
-                cutoff: dt.datetime | None, chat_scope: str = "all") -> DataFrame:
+                cutoff: dt.datetime | None, chat_scope: str = "all",
+                hold: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The rows a load appends, with parsed timestamps.
 
     ``chat_scope="all"`` joins against every message, so a late prediction
     still finds an older message; ``"since"`` applies the cutoff to messages
     too.  ``loaded`` is the silver table (or None on a first load).
+
+    The new predictions are few beside all messages: they are held in storage
+    once, rid of those already loaded, and only the messages that they refer to
+    are deduplicated and joined.  ``hold`` can leave the plan in one piece when
+    only its columns matter.
     """
-    preds = keep_first(changed_since(prepare_predictions(predict_raw), cutoff))
+    preds = hold(keep_first(changed_since(prepare_predictions(predict_raw), cutoff)))
+    if loaded is not None:
+        preds = hold(exclude_loaded(preds, loaded))
     msgs = prepare_messages(chat_raw)
     if chat_scope == "since":
         msgs = created_since(msgs, cutoff)
     elif chat_scope != "all":
         raise ValueError(f"chat_scope must be 'all' or 'since', not {chat_scope!r}")
-    batch = classify(enrich(preds, keep_first(msgs)))
-    if loaded is not None:
-        batch = exclude_loaded(batch, loaded)
-    return batch_columns(batch)
+    wanted = preds.select(F.col("ID_CHATLOG").alias("ID")).where(F.col("ID").isNotNull()).distinct()
+    return batch_columns(classify(enrich(preds, keep_first(msgs.join(wanted, "ID", "left_semi")))))
 
 
 def to_silver_rows(batch: DataFrame) -> DataFrame:
@@ -164,6 +178,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(tzinfo=None)
 
 
+def read_runs(lh: Lakehouse, spark: SparkSession) -> DataFrame:
+    """The load log with the latest state of each run.
+
+    The log is only ever appended to: a run has a row for its start and one for
+    each later change, and rows with an end are later than those without.
+    """
+    latest = Window.partitionBy("run_id").orderBy(F.desc_nulls_last("finished_at"))
+    return (lh.read(spark, lh.load_log).withColumn("_nth", F.row_number().over(latest))
+            .where("_nth = 1").drop("_nth"))
+
+
 def start_run(lh: Lakehouse, spark: SparkSession, checkpoint_before: dt.datetime | None) -> int:
     """Append a 'running' row to the load log and return its run id."""
     if not lh.exists(spark, lh.load_log):
@@ -180,19 +205,18 @@ def start_run(lh: Lakehouse, spark: SparkSession, checkpoint_before: dt.datetime
 
 def update_runs(lh: Lakehouse, spark: SparkSession, run_ids: Sequence[int],
                 **values) -> None:
-    """Set columns of the given runs; the small log is rewritten from a checkpoint."""
-    log = lh.read(spark, lh.load_log)
-    hit = F.col("run_id").isin(list(run_ids))
+    """Append the given runs' rows again with some columns changed."""
+    log = materialize(read_runs(lh, spark).where(F.col("run_id").isin(list(run_ids))))
     cols = []
     for f in LOAD_LOG_SCHEMA.fields:
         if f.name in values:
             v = values[f.name]
             lit = ntz_literal(v) if f.dataType.typeName() == "timestamp_ntz" else \
                 F.lit(v).cast(f.dataType)
-            cols.append(F.when(hit, lit).otherwise(F.col(f.name)).alias(f.name))
+            cols.append(lit.alias(f.name))
         else:
             cols.append(F.col(f.name))
-    overwrite_table(lh, lh.load_log, materialize(log.select(*cols)))
+    append_by_name(lh, lh.load_log, log.select(*cols))
 
 
 def finish_run(lh: Lakehouse, spark: SparkSession, run_id: int, status: str,
@@ -244,26 +268,25 @@ def load(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame, predict_raw: D
     previous = latest_checkpoint(lh, spark) if exists else None
     loaded = lh.read(spark, lh.silver) if exists else None
 
-    def planned(chat: DataFrame, predict: DataFrame, full: bool) -> DataFrame:
+    def planned(chat: DataFrame, predict: DataFrame, full: bool, hold=materialize) -> DataFrame:
         b = build_batch(chat, predict, None if full else loaded, None if full else previous,
-                        chat_scope)
+                        chat_scope, hold)
         return transform(b) if transform is not None else b
 
     recreate = False
     if exists and not check_columns(lh, spark, lh.silver,
-                                    to_silver_rows(planned(chat_raw, predict_raw, False))):
+                                    to_silver_rows(planned(chat_raw, predict_raw, False,
+                                                           hold=lambda df: df))):
         if on_mismatch == "fail":
             raise SchemaDriftError(f"batch columns differ from {lh.name(lh.silver)}")
         recreate = True
         previous = None
 
     run_id = start_run(lh, spark, previous)
-    chat_obs, predict_obs = Observation(f"chat_{run_id}"), Observation(f"predict_{run_id}")
-    batch = planned(chat_raw.observe(chat_obs, F.count(F.lit(1)).alias("rows")),
-                    predict_raw.observe(predict_obs, F.count(F.lit(1)).alias("rows")),
-                    recreate)
-    stage_path = f"{lh.location or spark.conf.get('spark.sql.warehouse.dir')}" \
-                 f"/_load_batches/run_id={run_id}"
+    # Counting reads no column, for Parquet only the files' footers.
+    chat_count, predict_count = chat_raw.count(), predict_raw.count()
+    batch = planned(chat_raw, predict_raw, recreate)
+    stage_path = staged_batch_path(spark, lh, run_id)
     obs = Observation(f"load_{run_id}")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("rows"),
                              F.max("CREATED_TIME").alias("batch_max"),
@@ -273,17 +296,16 @@ def load(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame, predict_raw: D
     rows = spark.read.parquet(stage_path)
     n = int(metrics["rows"])
     batch_max = metrics["batch_max"]
-    chat_count = int(chat_obs.get["rows"])
-    predict_count = int(predict_obs.get["rows"])
 
     if n == 0 and not recreate:
         finish_run(lh, spark, run_id, "no_new_data", previous, chat_count, predict_count, 0)
         return LoadResult(run_id, rows, previous, None, previous, 0, [])
 
     silver_rows = to_silver_rows(rows)
-    if not exists or recreate:
-        create_table_as(lh, lh.silver, silver_rows, ["log_date"],
-                        mode="overwrite" if recreate else "errorifexists")
+    if recreate:
+        overwrite_table(lh, lh.silver, silver_rows, ["log_date"])
+    elif not exists:
+        create_table_as(lh, lh.silver, silver_rows, ["log_date"])
     else:
         append_by_name(lh, lh.silver, silver_rows)
     new_checkpoint = _greatest(previous, batch_max)
@@ -338,8 +360,7 @@ def restart(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame, predict_raw
     """
     from chatlake.operators.joins import only_loaded
 
-    log = lh.read(spark, lh.load_log)
-    stopped = [r[0] for r in log.where((F.col("status") == "running")
+    stopped = [r[0] for r in read_runs(lh, spark).where((F.col("status") == "running")
                                        & F.col("finished_at").isNull())
                .select("run_id").collect()]
     gained = None

@@ -159,6 +159,9 @@ def approx_daily_unique_users(sketches: DataFrame) -> DataFrame:
 
 def approx_period_unique_users(sketches: DataFrame, silver: DataFrame) -> DataFrame:
     """Weekly and whole-period estimates from merged daily sketches, with exact counts."""
+    # Days without a user have no sketch, but their weeks still get a row.
+    weeks = sketches.select(F.lit("week").alias("period"),
+                            F.trunc("log_date", "week").alias("period_start")).distinct()
     s = sketches.where(F.col("sketch").isNotNull())
     weekly = (merged_estimate(s.withColumn("period_start", F.trunc("log_date", "week")),
                               "period_start")
@@ -174,7 +177,11 @@ def approx_period_unique_users(sketches: DataFrame, silver: DataFrame) -> DataFr
                  .withColumn("period_start", F.lit(first)).withColumn("period", F.lit("all")))
     approx = weekly.unionByName(whole)
     exact = exact_week.unionByName(exact_all)
-    return (approx.join(exact, ["period", "period_start"], "full")
+    periods = weeks.unionByName(sketches.agg(F.lit("all").alias("period"),
+                                             F.min("log_date").alias("period_start")))
+    return (periods.where(F.col("period_start").isNotNull())
+            .join(approx, ["period", "period_start"], "left")
+            .join(exact, ["period", "period_start"], "left")
             .select("period", "period_start",
                     F.coalesce("approx_users", F.lit(0)).cast("long").alias("approx_users"),
                     F.coalesce("exact_users", F.lit(0)).cast("long").alias("exact_users")))

@@ -53,8 +53,8 @@ class Lakehouse:
     intents: str = "gold_fallback_stats_daily"
     sender_keys: str = "sender_keys"
     refresh_log: str = "gold_refresh_log"
+    refreshed_runs: str = "gold_refreshed_runs"
     quarantine: str = "time_quarantine"
-    staging: str = "load_batches"
 
     @staticmethod
     def scratch(spark: SparkSession) -> Lakehouse:
@@ -78,10 +78,10 @@ class Lakehouse:
 
 
 def create_table_as(lh: Lakehouse, table: str, df: DataFrame,
-                    partition_by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+                    partition_by: Sequence[str] = ()) -> None:
     """Create ``table`` from ``df`` (namespace included), partitioned as asked."""
     lh.ensure_namespace(df.sparkSession)
-    writer = balanced(df, partition_by).write.format(lh.fmt).mode(mode)
+    writer = balanced(df, partition_by).write.format(lh.fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(lh.name(table))
@@ -168,5 +168,23 @@ def drop_partition(lh: Lakehouse, spark: SparkSession, table: str, key: str, val
 
 def overwrite_table(lh: Lakehouse, table: str, df: DataFrame,
                     partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table with ``df`` (``df`` must not read the table)."""
-    create_table_as(lh, table, df, partition_by, mode="overwrite")
+    """Replace a whole table with ``df``, which may read the table.
+
+    The rows are written to a folder of their own first, and only then does the
+    table's name point there.  A write that fails leaves the old table as it was;
+    the old files stay for queries still reading them.
+    """
+    spark = df.sparkSession
+    lh.ensure_namespace(spark)
+    root = lh.location or spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
+    ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+    writer = balanced(ordered, partition_by).write.format(lh.fmt)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {lh.name(table)}")
+    spark.sql(f"CREATE TABLE {lh.name(table)} ({columns}) USING {lh.fmt}{parts} "
+              f"LOCATION '{folder}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {lh.name(table)}")

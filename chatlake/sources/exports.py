@@ -1,13 +1,14 @@
 """Declared schemas and readers for the exports, silver and the load log.
 
-Exports are read with a declared schema, never inferred, so a drifted file
-fails loudly instead of changing column types.  All readers are lazy: column
-pruning and filters reach the Parquet scan.
+Exports keep the columns that their files have, so a load notices new and
+missing ones; declared columns are read in their declared types.  All readers are
+lazy: column pruning and filters reach the Parquet scan.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHAT_EXPORT_SCHEMA = T.StructType([
@@ -73,36 +74,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, most: int = 64) -> DataFrame:
-    """Spread an input that arrives in only a handful of splits.
-
-    A table can arrive as a few large row groups, which Spark reads with one
-    task each; parsing time text, unpivoting columns or normalising texts is
-    CPU work, so such an input is dealt round-robin to up to ``most`` tasks
-    (never more than the cluster's cores).  Inputs that already have that
-    many splits, as any large input does, are left as they are: no shuffle.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, most)
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if splits < target else df
+def _as_declared(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` with its declared columns in their declared types; its other columns follow."""
+    kinds = {f.name: f.dataType for f in schema.fields}
+    return df.select(*[F.col(c).cast(kinds[c]).alias(c) for c in kinds if c in df.columns],
+                     *[c for c in df.columns if c not in kinds])
 
 
 def read_chat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.schema(CHAT_EXPORT_SCHEMA)
-                  .parquet(table_path(data_dir, "chat_export")))
+    """Message rows with the columns that the files really have."""
+    return _as_declared(spark.read.option("mergeSchema", True)
+                        .parquet(table_path(data_dir, "chat_export")), CHAT_EXPORT_SCHEMA)
 
 
 def read_predict_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.schema(PREDICT_EXPORT_SCHEMA)
-                  .parquet(table_path(data_dir, "predict_export")))
+    """Prediction rows with the columns that the files really have."""
+    return _as_declared(spark.read.option("mergeSchema", True)
+                        .parquet(table_path(data_dir, "predict_export")), PREDICT_EXPORT_SCHEMA)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.schema(SILVER_SCHEMA)
-                  .parquet(table_path(data_dir, "processed_logs")))
+    return spark.read.schema(SILVER_SCHEMA).parquet(table_path(data_dir, "processed_logs"))
 
 
 def read_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +106,3 @@ def read_parquet_view(spark: SparkSession, path: str, view: str) -> DataFrame:
     df = spark.read.parquet(path)
     df.createOrReplaceTempView(view)
     return df
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a batch as Parquet."""
-    df.write.mode(mode).parquet(path)

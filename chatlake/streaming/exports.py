@@ -1,9 +1,11 @@
 """Structured Streaming over a folder of prediction export files.
 
-Export files arrive in name order; the file source hands them out in arrival
-order and remembers which it has processed (its checkpoint), which replaces
-the time cutoff of the batch loader: late rows load too.  Each micro-batch
-runs the same plan as a batch load inside ``foreachBatch``.
+The file source remembers which files it has processed (its checkpoint), which
+replaces the time cutoff of the batch loader: late rows load too.  All waiting
+files form one micro-batch, so the first copy of an ID is chosen by file name and
+row whatever order the files arrived in; a file that arrives after an ID was
+loaded can't replace it.  Each micro-batch runs the same plan as a batch load
+inside ``foreachBatch``.
 
 Replays are safe.  A micro-batch first stages its rows under its batch id
 (kept if a replay finds them already staged), then appends only staged rows
@@ -31,12 +33,14 @@ DEDUP_COLUMNS = ["ID", "ID_CHATLOG", "INTENT_NAME", "INTENT_CONFIDENCE", "NLU_TH
                  "created_time", "last_updated_time", "MODEL_VERSION", "_file", "_row"]
 
 
-def predict_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Prediction export files as a stream, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(PREDICT_EXPORT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(folder))
+def predict_file_stream(spark: SparkSession, folder: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Prediction export files as a stream: all waiting ones at once, or so many at a time."""
+    reader = (spark.readStream.schema(PREDICT_EXPORT_SCHEMA)
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def _stream_root(spark: SparkSession, lh: Lakehouse) -> str:
@@ -60,7 +64,8 @@ def _append_new(spark: SparkSession, lh: Lakehouse, table: str, staged: DataFram
 
 
 def run_dedup_stream(spark: SparkSession, folder: str, lh: Lakehouse,
-                     table: str = "stream_predictions", files_per_batch: int = 1) -> DataFrame:
+                     table: str = "stream_predictions",
+                     files_per_batch: int | None = None) -> DataFrame:
     """Emit each prediction ID once (its first copy by file, then row) into ``table``.
 
     Progress and the emitted IDs survive restarts: the stream checkpoint
@@ -88,28 +93,24 @@ def run_dedup_stream(spark: SparkSession, folder: str, lh: Lakehouse,
 
 
 def run_catch_up(spark: SparkSession, folder: str, chat_raw: DataFrame, lh: Lakehouse,
-                 refresh_gold: bool = False, files_per_batch: int = 1,
+                 refresh_gold: bool = False, files_per_batch: int | None = None,
                  name: str = "catch_up") -> DataFrame:
     """Stream prediction files into silver until caught up; returns the rows silver gained.
 
-    Each batch is parsed, reduced to the first copy per ID, joined to the
-    deduplicated messages, classified, stripped of IDs silver holds (NULL
-    matches NULL) and appended.  With ``refresh_gold`` both gold tables are
+    Each batch is parsed, reduced to the first copy per ID, stripped of IDs
+    silver holds (NULL matches NULL), joined to its messages, classified and
+    appended.  With ``refresh_gold`` both gold tables are
     recomputed for the days each batch touched.
     """
     lh.ensure_namespace(spark)
     root = _stream_root(spark, lh)
-    messages = keep_first(S.prepare_messages(chat_raw))
     if refresh_gold:
         G.ensure_gold_tables(spark, lh)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def rows() -> DataFrame:
-            preds = keep_first(S.prepare_predictions(batch))
-            out = S.batch_columns(S.classify(S.enrich(preds, messages)))
-            if lh.exists(spark, lh.silver):
-                out = exclude_loaded(out, lh.read(spark, lh.silver))
-            return out
+            loaded = lh.read(spark, lh.silver) if lh.exists(spark, lh.silver) else None
+            return S.build_batch(chat_raw, batch, loaded, None)
         staged = stage_once(spark, f"{root}/_stream_batches/{name}/batch={batch_id}", rows)
         _append_new(spark, lh, lh.silver, staged, ["log_date"], S.to_silver_rows)
         if refresh_gold:
@@ -124,6 +125,5 @@ def run_catch_up(spark: SparkSession, folder: str, chat_raw: DataFrame, lh: Lake
     query.awaitTermination()
     if path_exists(spark, f"{root}/_stream_batches/{name}/batch=0"):
         return spark.read.parquet(f"{root}/_stream_batches/{name}").drop("batch")
-    return spark.createDataFrame([], S.batch_columns(
-        S.classify(S.enrich(keep_first(S.prepare_predictions(
-            spark.createDataFrame([], PREDICT_EXPORT_SCHEMA))), messages))).schema)
+    none = spark.createDataFrame([], PREDICT_EXPORT_SCHEMA)
+    return S.build_batch(chat_raw, none, None, None, hold=lambda df: df).where(F.lit(False))

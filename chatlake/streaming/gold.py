@@ -40,6 +40,7 @@ def silver_file_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 def _upsert(spark: SparkSession, lh: Lakehouse, table: str, updates: DataFrame,
             keys: list[str]) -> list:
     """Replace the rows of ``updates``' keys in ``table``, rewriting only their days."""
+    updates = materialize(updates)  # computed once for the three uses below
     days = G.days_of(r[0] for r in updates.select("log_date").distinct().collect())
     if not days:
         return []

@@ -82,11 +82,31 @@ def test_format_timestamps_renders_every_timestamp(spark):
     assert format_timestamps(df).first() == ("2024-07-02 15:40:45", 1)
 
 
-def test_spread_only_touches_inputs_with_few_splits(spark):
-    from chatlake.sources.exports import spread
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == min(cores, 64)
-    many = spark.range(0, 100, numPartitions=max(cores, 64))
-    assert spread(many).rdd.getNumPartitions() == max(cores, 64)
-    assert sorted(r.id for r in spread(one).collect()) == list(range(100))
+def test_exclude_loaded_takes_text_ids(spark):
+    batch = spark.createDataFrame([("a1",), ("",), (None,)], "ID string")
+    loaded = spark.createDataFrame([("a1",), (None,)], "ID string")
+    assert [r.ID for r in exclude_loaded(batch, loaded).collect()] == [""]
+
+
+def test_numbers_follow_the_order_with_many_files(spark):
+    before = {k: spark.conf.get(k, None) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
+                                                   "spark.sql.leafNodeDefaultParallelism")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 5000).withColumn("x", F.xxhash64("id")).orderBy("x")
+        numbered = dense_number(df, "k")
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
+        rows = numbered.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert [r.x for r in sorted(rows, key=lambda r: r.k)] == sorted(r.x for r in rows)
+    assert sorted(r.k for r in rows) == list(range(1, 5001))
+
+
+def test_parsed_times_belong_to_their_own_table(spark):
+    from chatlake.functions.times import parse_export_time
+    a, b = (spark.createDataFrame([(i, t)], "i int, t string")
+            for i, t in ((1, "02/07/2024"), (1, "03/07/2024")))
+    joined = a.join(b, "i").select(parse_export_time(a["t"]), parse_export_time(b["t"])).first()
+    assert [t.day for t in joined] == [2, 3]

@@ -105,7 +105,7 @@ def test_two_loads_and_a_repeat(spark, loaded):
     assert again.batch_rows == 0 and again.new_checkpoint == second.new_checkpoint
     assert _silver(spark, lh) == EXPECTED_SILVER
     assert lh.read(spark, lh.silver).count() == len(EXPECTED_SILVER)
-    log = {r.run_id: r for r in lh.read(spark, lh.load_log).collect()}
+    log = {r.run_id: r for r in S.read_runs(lh, spark).collect()}
     assert [log[i].status for i in (1, 2, 3)] == ["succeeded", "succeeded", "no_new_data"]
     assert log[2].rows_written == 2 and log[2].predict_rows_read == 11
     assert log[3].checkpoint_after == second.new_checkpoint
@@ -123,6 +123,7 @@ def test_gold_rebuild_refresh_merge_and_backfill_agree(spark, loaded):
     batch = S.load(spark, lh, *exports(spark, 2)).rows
     merge_batch_into_gold(spark, lh, batch)
     assert daily_of(spark, lh) == EXPECTED_DAILY
+    assert intents_of(spark, lh) == EXPECTED_INTENTS
 
     rebuilt = Lakehouse.scratch(spark)
     S.adopt_silver(spark, rebuilt, lh.read(spark, lh.silver).drop("log_date"))
@@ -207,7 +208,7 @@ def test_restart_after_a_stopped_run(spark, loaded):
     S.start_run(lh, spark, first.new_checkpoint)
     rows = S.restart(spark, lh, *exports(spark, 2))
     assert sorted(r.ID for r in rows.collect()) == [108, 109]
-    statuses = [r.status for r in lh.read(spark, lh.load_log).orderBy("run_id").collect()]
+    statuses = [r.status for r in S.read_runs(lh, spark).orderBy("run_id").collect()]
     assert statuses == ["succeeded", "failed", "succeeded"]
     assert S.restart(spark, lh, *exports(spark, 2)).count() == 0
 
@@ -263,5 +264,82 @@ def test_restart_keeps_what_the_stopped_run_appended(spark, loaded):
     assert sorted(r.ID for r in rows.collect()) == [108, 109]
     assert _silver(spark, lh) == EXPECTED_SILVER
     assert lh.read(spark, lh.silver).count() == len(EXPECTED_SILVER)
-    statuses = [r.status for r in lh.read(spark, lh.load_log).orderBy("run_id").collect()]
+    statuses = [r.status for r in S.read_runs(lh, spark).orderBy("run_id").collect()]
     assert statuses == ["succeeded", "failed", "succeeded"]
+
+
+def broken(df):
+    """``df`` with a row on which any write fails."""
+    return df.withColumn(df.columns[0], F.when(F.rand() >= 0, F.raise_error(F.lit("broken")))
+                         .cast(df.schema[0].dataType))
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, loaded):
+    from chatlake.sources.catalog import overwrite_table
+    lh, _ = loaded
+    for table, parts in ((lh.silver, ["log_date"]), (lh.load_log, [])):
+        rows = lh.read(spark, table).count()
+        with pytest.raises(Exception, match="broken"):
+            overwrite_table(lh, table, broken(lh.read(spark, table)), parts)
+        assert lh.read(spark, table).count() == rows > 0
+
+
+def test_next_daily_run_repairs_one_that_failed_completely(spark, loaded, monkeypatch):
+    lh, _ = loaded
+    G.rebuild_gold(spark, lh)
+
+    def fail(*_, **__):
+        raise RuntimeError("refresh failed")
+
+    with monkeypatch.context() as m:
+        m.setattr(G, "refresh_gold_days", fail)
+        with pytest.raises(RuntimeError):
+            daily_run(spark, lh, *exports(spark, 2))
+    assert daily_of(spark, lh) != EXPECTED_DAILY
+    assert daily_run(spark, lh, *exports(spark, 2)) == [dt.date(2024, 7, 2), dt.date(2024, 7, 4)]
+    assert daily_of(spark, lh) == EXPECTED_DAILY
+
+
+@pytest.mark.parametrize("change", [lambda df: df.withColumn("DEVICE", F.lit("phone")),
+                                    lambda df: df.drop("CHANNEL")])
+def test_a_changed_export_file_is_noticed(spark, loaded, change):
+    from chatlake.sources.exports import read_chat_export, read_predict_export
+    from chatlake.sources.workspace import new_folder
+    lh, _ = loaded
+    folder = new_folder(spark, "changed-exports")
+    chat, preds = exports(spark, 2)
+    change(chat).write.parquet(f"{folder}/chat_export.parquet")
+    preds.write.parquet(f"{folder}/predict_export.parquet")
+    chat, preds = read_chat_export(spark, folder), read_predict_export(spark, folder)
+    with pytest.raises(SchemaDriftError):
+        S.load(spark, lh, chat, preds)
+    assert S.load(spark, lh, chat, preds, on_mismatch="recreate").recreated
+    columns = lh.read(spark, lh.silver).columns
+    assert ("DEVICE" in columns) == ("DEVICE" in chat.columns)
+    assert ("CHANNEL" in columns) == ("CHANNEL" in chat.columns)
+
+
+def test_replay_leaves_out_runs_that_failed(spark):
+    from chatlake.plans.quality import replay_daily_loads
+    from chatlake.sources.exports import LOAD_LOG_SCHEMA
+    log = [(1, dt.datetime(2024, 7, 2, 12), "succeeded"), (2, dt.datetime(2024, 7, 3, 12), "failed"),
+           (3, dt.datetime(2024, 7, 5), "succeeded")]
+    rows = spark.createDataFrame([(i, t, t, s, None, None, None, None, None) for i, t, s in log],
+                                 LOAD_LOG_SCHEMA)
+    got = {r.run_id: (r.replayed_checkpoint, r.replayed_rows)
+           for r in replay_daily_loads(exports(spark, 2)[1], rows).collect()}
+    first = dt.datetime(2024, 7, 2, 10)
+    assert got == {1: (first, 3), 2: (first, 0), 3: (dt.datetime(2024, 7, 4, 10, 0, 1), 7)}
+
+
+def test_quarantine_passes_readable_rows_on(spark):
+    from chatlake.plans.quality import quarantine_times
+    lh = Lakehouse.scratch(spark)
+    lh.ensure_namespace(spark)
+    chat, _ = exports(spark, 1)
+    bad = chat.withColumn("CREATED_TIME", F.when(F.col("ID") == 1, "n/a")
+                          .when(F.col("ID") == 3, "").otherwise(F.col("CREATED_TIME")))
+    readable = quarantine_times(spark, lh, bad, "chat_export")
+    assert sorted(map(tuple, readable.collect())) == sorted(
+        map(tuple, bad.where("ID <> 1").collect()))
+    assert [r.ID for r in lh.read(spark, lh.quarantine).collect()] == [1]

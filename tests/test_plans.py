@@ -60,3 +60,15 @@ def test_user_counts_pre_aggregate_day_sender_pairs(spark, data_root):
     plan = plan_of(jobs.daily_chat_stats(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in plan
     assert "Expand" not in plan
+
+
+def test_a_load_reads_each_export_once(spark, data_root):
+    """Messages are cut to those that new predictions refer to before they are deduplicated."""
+    sf = f"{data_root}/sf0.001"
+    batch = S.build_batch(read_chat_export(spark, sf), read_predict_export(spark, sf),
+                          read_silver(spark, sf), dt.datetime(2024, 9, 1))
+    plan = plan_of(batch).partition("Initial Plan")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sum("chat_export" in line for line in scans) == 1
+    assert not any("predict_export" in line or "processed_logs" in line for line in scans)
+    assert plan.index("row_number") < plan.index("LeftSemi") < plan.index("chat_export")

@@ -117,3 +117,13 @@ def test_catch_up_restart_adds_no_row_twice(spark):
     ids = [r.ID for r in lh.read(spark, lh.silver).collect()]
     assert len(ids) == len(set(ids)) == 10
     assert gained.count() == again.count() == 10
+
+
+def test_first_copies_are_chosen_by_file_name_not_arrival(spark):
+    folder = new_folder(spark, "stream-order")
+    df = predictions(spark)
+    for name in ("f3.xlsx", "f2.xlsx", "f1.xlsx"):
+        df.where(F.col("_file") == name).coalesce(1).write.mode("append").parquet(folder)
+    out = run_dedup_stream(spark, folder, Lakehouse.scratch(spark))
+    got = sorted((r.ID or -1, r.INTENT_NAME) for r in out.collect())
+    assert got == sorted((r.ID or -1, r.INTENT_NAME) for r in S.dedup_predictions(df).collect())
