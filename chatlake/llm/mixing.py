@@ -99,38 +99,52 @@ def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column:
     return DomainClassifier(domains, priors, typical, tables)
 
 
-def _rate(chances: Column, steps: list[list[float]]) -> Column:
-    """A document's rate after the given steps, from 1."""
+def _rates(chances: Column, steps: list[list[float]]) -> Column:
+    """A document's ``rate`` after the given steps, and the one it is heading for, from 1.
+
+    A step holds the change for each domain, and how much of the last move to add.
+    """
+    start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
     if not steps:
-        return F.lit(1.0)
-    moves = F.array(*[F.array(*map(F.lit, step)) for step in steps])
-    return F.aggregate(moves, F.lit(1.0), lambda rate, step: F.greatest(
-        F.lit(0.0), rate - F.aggregate(F.zip_with(chances, step, lambda p, y: p * y), F.lit(0.0),
-                                       lambda a, b: a + b)))
+        return start
+
+    def move(state: Column, step: Column) -> Column:
+        change: Column = F.lit(0.0)
+        for i in range(len(steps[0]) - 1):
+            change = change + F.get(chances, F.lit(i)) * F.get(step, F.lit(i))
+        rate = F.greatest(F.lit(0.0), state["ahead"] - change)
+        ahead = rate + F.get(step, F.lit(len(steps[0]) - 1)) * (rate - state["rate"])
+        return F.struct(rate.alias("rate"), ahead.alias("ahead"))
+
+    return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), start, move)
 
 
-def fit_steps(scored: DataFrame, targets: list[float], tolerance: float = 1e-3,
-              most: int = 60) -> list[list[float]]:
+def fit_steps(scored: DataFrame, targets: list[float], tolerance: float = 2e-3,
+              most: int = 40) -> list[list[float]]:
     """Projected gradient steps of the least squares, from ``n_tokens, chances``.
 
     A step moves every rate against the domains' surplus, weighted by the
     document's chances, and cuts it off at 0.  Surpluses are taken relative to a
-    domain's tokens, which keeps a full step stable.  All documents follow the
-    same few numbers, so those numbers are all that an iteration brings back.
+    domain's tokens, which keeps a full step stable, and part of the last move is
+    added, which saves most of the steps.  All documents follow the same few
+    numbers, so those numbers are all that an iteration brings back.
     """
-    size = len(targets)
-    sums = [F.sum(F.col("n_tokens") * F.col("chances")[i] * F.col("rate")) for i in range(size)]
+    sums = [F.sum(F.col("n_tokens") * F.col("chances")[i] * F.col("ahead"))
+            for i in range(len(targets))]
     steps: list[list[float]] = []
-    held = None
+    held, pace = None, 1.0
     while len(steps) < most:
-        now = [x or 0.0 for x in
-               scored.withColumn("rate", _rate(F.col("chances"), steps)).agg(*sums).first()]
+        ahead = _rates(F.col("chances"), steps)["ahead"]
+        now = [x or 0.0 for x in scored.withColumn("ahead", ahead).agg(*sums).first()]
         held = held or now
         total = sum(held)
         surplus = [a - total * t for a, t in zip(now, targets)]
         if total == 0 or max(map(abs, surplus)) <= tolerance * total:
             break
-        steps.append([s / h if h > 1e-9 * total else 0.0 for s, h in zip(surplus, held)])
+        following = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
+        steps.append([s / h if h > 1e-9 * total else 0.0 for s, h in zip(surplus, held)]
+                     + [(pace - 1) / following])
+        pace = following
     return steps
 
 
@@ -163,4 +177,4 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
                       wanted)
     names = F.array(*map(F.lit, classifier.domains))
     return (scored.withColumns({"domains": F.map_from_arrays(names, "_chances"),
-                                "rate": _rate(F.col("_chances"), steps)}).drop("_chances"))
+                                "rate": _rates(F.col("_chances"), steps)["rate"]}).drop("_chances"))
