@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.sources.catalog import session_conf
 from chatlake.sources.workspace import materialize
 
 BLOCK_BYTES = 2 << 20
@@ -62,8 +63,9 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Store the documents as compressed blocks: ``block, n_bytes, payload``.
 
-    A block's documents are in the order of their ids, NULL last.  The block numbers are stored with the blocks, so every later pass sees the
-    same ones whatever executors come and go.
+    A block's documents are in the order of their ids, NULL last.  The block
+    numbers are stored with the blocks, so every later pass sees the same ones
+    whatever executors come and go.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -81,7 +83,9 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(text_column).cast("string").alias("text"))
-    return materialize(rows.mapInArrow(run, "block long, n_bytes long, payload binary"))
+    # Texts can be long: hand the workers few at a time.
+    with session_conf(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        return materialize(rows.mapInArrow(run, "block long, n_bytes long, payload binary"))
 
 
 def unpack(payload: bytes) -> pa.RecordBatch:

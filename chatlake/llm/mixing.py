@@ -173,8 +173,10 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         "_hits": F.array(*[_hits(F.col("_words"), t) for t in classifier.typical])}).drop("_words")
     hits = [F.col("_hits")[i] for i in range(len(classifier.domains))]
     scored = scored.withColumn("_chances", classifier.posteriors(hits)).drop("_hits")
-    steps = fit_steps(materialize(scored.select("n_tokens", F.col("_chances").alias("chances"))),
-                      wanted)
+    # Documents with equal chances move alike, and there are few different ones.
+    groups = (scored.groupBy(F.col("_chances").alias("chances"))
+              .agg(F.sum("n_tokens").alias("n_tokens")))
+    steps = fit_steps(materialize(groups), wanted)
     names = F.array(*map(F.lit, classifier.domains))
     return (scored.withColumns({"domains": F.map_from_arrays(names, "_chances"),
                                 "rate": _rates(F.col("_chances"), steps)["rate"]}).drop("_chances"))

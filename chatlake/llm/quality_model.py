@@ -135,14 +135,15 @@ def perplexities(docs: DataFrame, models: list[DataFrame], text_column: str = "t
 
 
 def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
-             id_column: str = "doc_id", text_column: str = "text",
+             slack: float = 1.2, id_column: str = "doc_id", text_column: str = "text",
              lang_column: str = "lang") -> DataFrame:
     """``doc_id, lang, perplexity, threshold, accepted`` for each row of ``docs``.
 
     ``labels(doc_id, quality, toxic)`` marks trusted texts with quality 1 and
-    toxic 0; the model learns from all of them.  A language's threshold is the
-    perplexity that a share ``max_rejected`` of its trusted texts exceeds;
-    languages without trusted texts take the one of all trusted texts together.
+    toxic 0; the model learns from all of them.  A language's threshold is
+    ``slack`` times the perplexity that a share ``max_rejected`` of its trusted
+    texts exceeds, as good texts that the model has not seen score a little
+    higher.  Languages without trusted texts take the threshold of all together.
 
     A text without any character has no perplexity and is rejected.  Without
     trusted texts everything else is accepted.  A NULL language is a language.
@@ -155,14 +156,14 @@ def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
     trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"),
                                             F.max("toxic").alias("toxic"))
                .where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id"))
-    models = fit(rows.join(trusted, "doc_id", "left_semi"))
+    # A merge join however small the labels are: all sizes then run alike.
+    models = fit(rows.join(trusted.hint("merge"), "doc_id", "left_semi"))
     scored = materialize(perplexities(rows, models).drop("text"))
     known = scored.join(trusted, "doc_id", "left_semi")
     at = F.percentile_approx("perplexity", 1 - max_rejected, 10_000)
-    limits = known.groupBy("lang").agg(at.alias("own"))
-    joined = (scored.join(limits.withColumnRenamed("lang", "_lang"),
-                          F.col("lang").eqNullSafe(F.col("_lang")), "left")
-              .crossJoin(F.broadcast(known.agg(at.alias("all")))))
+    limits = known.groupBy(F.col("lang").alias("_lang")).agg((slack * at).alias("own"))
+    joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(
+        "all", known.agg(slack * at).scalar())
     threshold = F.coalesce("own", "all", F.lit(float("inf")))
     return joined.select("doc_id", "lang", "perplexity", threshold.alias("threshold"),
                          F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("accepted"))

@@ -24,6 +24,8 @@ from chatlake.llm.token_counts import count_tokens
 # Shares of all tokens after mixing.
 DOMAIN_TARGETS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
 CONTEXT_TOKENS = 4096
+# Documents that the domain classifier learns from, at most.
+DOMAIN_SAMPLE = 20_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,10 +64,21 @@ def domain_of(labels: DataFrame) -> DataFrame:
                         .when(F.col("quality") == 1, "clean").alias("domain"))
 
 
+def domain_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, domain`` of at most ``DOMAIN_SAMPLE`` labelled documents.
+
+    The sample's ids are few enough to be sent to every task, so no text is
+    shuffled to find them.
+    """
+    known = domain_of(labels).where("doc_id IS NOT NULL AND domain IS NOT NULL")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(DOMAIN_SAMPLE)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that domains meet their target shares."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
-    labelled = docs.join(domain_of(_table(spark, folder, "labels")), "doc_id")
+    labelled = domain_sample(docs, _table(spark, folder, "labels"))
     return mix_to_targets(docs, labelled, DOMAIN_TARGETS).drop("text")
 
 

@@ -14,7 +14,7 @@ from chatlake.llm.decontamination import find_leaks, split_item
 from chatlake.llm.line_dedup import drop_common_lines
 from chatlake.llm.mixing import mix_to_targets
 from chatlake.llm.quality_model import classify
-from chatlake.llm.queries import DOMAIN_TARGETS, domain_of
+from chatlake.llm.queries import DOMAIN_TARGETS, domain_sample
 from chatlake.llm.simhash import near_duplicates
 from chatlake.sources.workspace import materialize
 
@@ -53,8 +53,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     The fraction of a rate is the chance of one more copy, drawn by a hash of
     the text, so a rerun draws the same.
     """
-    labels = domain_of(spark.read.parquet(f"{folder}/labels.parquet"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    labelled = domain_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     mixed = mix_to_targets(docs, labelled, DOMAIN_TARGETS)
     chance = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) / 1_000_000
     return (mixed.withColumn("copies", F.floor(F.col("rate") + chance).cast("long"))
