@@ -59,6 +59,15 @@ class ItemIndex:
         self.block_most = {w: [max(x[i:i + _BLOCK]) for i in range(0, len(x), _BLOCK)]
                            for w, x in self.weights.items()}
         self.most = {w: max(b) for w, b in self.block_most.items()}
+        # Few passages hold many of the rare words.  Frequent words can add no more to
+        # a score than the most that they make up in any one item.
+        self.rare = {w: most for w, most in self.most.items()
+                     if len(self.postings[w]) <= max(1, len(items) // 50)}
+        frequent = [0.0] * len(items)
+        for w in self.most.keys() - self.rare.keys():
+            for item, weight in zip(self.postings[w], self.weights[w]):
+                frequent[item] += weight
+        self.most_frequent = max(frequent, default=0.0)
 
     def search(self, words: set[bytes], threshold: float) -> Iterator[tuple[int, float]]:
         """All items that score at least ``threshold`` against the words of a passage."""
@@ -113,11 +122,12 @@ def _leaks(index: ItemIndex, text: str | None, threshold: float, min_overlap: fl
     """Items found in a text: score and overlap of the best passage."""
     words = fold(text)
     step = max(index.longest, 1)
-    most = np.fromiter((index.most.get(w, 0.0) for w in words), float, len(words))
+    most = np.fromiter((index.rare.get(w, 0.0) for w in words), float, len(words))
     sums = np.append(0, np.cumsum(most))
     starts = np.arange(0, max(1, len(words) - step), step)
-    # Repeated words count once in a score, so this sum bounds it from above.
-    bound = sums[np.minimum(starts + 2 * step, len(words))] - sums[starts]
+    # Repeated words count once in a score, so this bounds it from above.
+    bound = (sums[np.minimum(starts + 2 * step, len(words))] - sums[starts]
+             + index.most_frequent + 1e-9)
     found: dict[int, tuple[float, float]] = {}
     for start in starts[bound >= threshold].tolist():
         passage = words[start:start + 2 * step]

@@ -60,7 +60,7 @@ def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column:
     """Learn from all rows of ``labelled``; those with a NULL domain are left out.
 
     A domain's typical words are those whose share of its texts is at least
-    ``lift`` times that in any other domain, at most ``typical_words`` of them.
+    ``lift`` times that in all other domains together, at most ``typical_words`` of them.
     Half of the rows choose the words, the other half count how telling they are.
     """
     rows = materialize(labelled.where(F.col(domain_column).isNotNull())
@@ -75,15 +75,16 @@ def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column:
     seen = (rows.where("half = 0").select("domain", F.explode("words").alias("word"))
             .groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}")
                                    for i, d in enumerate(domains)]))
-    shares = [F.col(f"n{i}") / max(1, sizes.get((d, 0), 0)) for i, d in enumerate(domains)]
+    first_half = [sizes.get((d, 0), 0) for d in domains]
     typical = []
-    for i, share in enumerate(shares):
-        others = [s + 0.5 / max(1, sizes.get((d, 0), 0))
-                  for j, (s, d) in enumerate(zip(shares, domains)) if j != i]
-        telling = share >= lift * (F.greatest(*others) if len(others) > 1 else others[0]) \
-            if others else F.lit(False)
+    for i, size in enumerate(first_half):
+        elsewhere: Column = F.lit(0.5)  # so that a few chance finds don't count as telling
+        for j in range(len(domains)):
+            if j != i:
+                elsewhere = elsewhere + F.col(f"n{j}")
+        telling = F.col(f"n{i}") / max(1, size) >= lift * elsewhere / max(1, sum(first_half) - size)
         best = (seen.where(telling & (F.col(f"n{i}") >= 2))
-                .orderBy(F.desc(share), "word").limit(typical_words).select("word"))
+                .orderBy(F.desc(f"n{i}"), "word").limit(typical_words).select("word"))
         typical.append([r["word"] for r in best.collect()])
     counted = rows.where("half = 1").select(
         "domain", *[_hits(F.col("words"), t).alias(f"h{i}") for i, t in enumerate(typical)])
@@ -172,7 +173,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         "n_tokens": F.size("_words").cast("long"),
         "_hits": F.array(*[_hits(F.col("_words"), t) for t in classifier.typical])}).drop("_words")
     hits = [F.col("_hits")[i] for i in range(len(classifier.domains))]
-    scored = scored.withColumn("_chances", classifier.posteriors(hits)).drop("_hits")
+    # Stored, each text is classified once, and what follows works on plain numbers.
+    scored = materialize(scored.withColumn("_chances", classifier.posteriors(hits)).drop("_hits"))
     # Documents with equal chances move alike, and there are few different ones.
     groups = (scored.groupBy(F.col("_chances").alias("chances"))
               .agg(F.sum("n_tokens").alias("n_tokens")))
