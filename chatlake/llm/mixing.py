@@ -125,10 +125,11 @@ def fit_steps(scored: DataFrame, targets: list[float], tolerance: float = 2e-3,
     """Projected gradient steps of the least squares, from ``n_tokens, chances``.
 
     A step moves every rate against the domains' surplus, weighted by the
-    document's chances, and cuts it off at 0.  Surpluses are taken relative to a
-    domain's tokens, which keeps a full step stable, and part of the last move is
-    added, which saves most of the steps.  All documents follow the same few
-    numbers, so those numbers are all that an iteration brings back.
+    document's chances, and cuts it off at 0.  Surpluses are taken relative to all
+    tokens, which keeps a full step stable and doesn't inflate the corpus for the
+    sake of a domain that hardly occurs.  Part of the last move is added, which
+    saves most of the steps.  All documents follow the same few numbers, so those
+    numbers are all that an iteration brings back.
     """
     sums = [F.sum(F.col("n_tokens") * F.col("chances")[i] * F.col("ahead"))
             for i in range(len(targets))]
@@ -143,8 +144,7 @@ def fit_steps(scored: DataFrame, targets: list[float], tolerance: float = 2e-3,
         if total == 0 or max(map(abs, surplus)) <= tolerance * total:
             break
         following = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
-        steps.append([s / h if h > 1e-9 * total else 0.0 for s, h in zip(surplus, held)]
-                     + [(pace - 1) / following])
+        steps.append([s / total for s in surplus] + [(pace - 1) / following])
         pace = following
     return steps
 
