@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,12 @@ class ItemIndex:
     """Inverted index of items with the bounds that block-max WAND needs.
 
     Scores are shares of what an item would score against itself, so one
-    threshold suits short and long items.
+    threshold suits short and long items.  ``threshold`` is the lowest that
+    searches will use.
     """
 
-    def __init__(self, items: list[tuple], idf: dict[bytes, float], usual_length: float):
+    def __init__(self, items: list[tuple], idf: dict[bytes, float], usual_length: float,
+                 threshold: float):
         self.ids = [i for i, *_ in items]
         self.parts = [[_shingles(words) for words in map(fold, parts) if words]
                       for _, *parts in items]
@@ -59,15 +62,50 @@ class ItemIndex:
         self.block_most = {w: [max(x[i:i + _BLOCK]) for i in range(0, len(x), _BLOCK)]
                            for w, x in self.weights.items()}
         self.most = {w: max(b) for w, b in self.block_most.items()}
-        # Few passages hold many of the rare words.  Frequent words can add no more to
-        # a score than the most that they make up in any one item.
-        self.rare = {w: most for w, most in self.most.items()
-                     if len(self.postings[w]) <= max(1, len(items) // 50)}
-        frequent = [0.0] * len(items)
-        for w in self.most.keys() - self.rare.keys():
-            for item, weight in zip(self.postings[w], self.weights[w]):
-                frequent[item] += weight
-        self.most_frequent = max(frequent, default=0.0)
+        self._choose_key_words(threshold)
+
+    def _choose_key_words(self, threshold: float) -> None:
+        """Store the rarest words of each item, which make up a given share of its score.
+
+        The other words can't reach the threshold alone, so a passage must hold
+        ``needed`` of an item's key words for the item to be found there.
+        """
+        own: list[list[tuple[int, bytes, float]]] = [[] for _ in self.ids]
+        for w, postings in self.postings.items():
+            for item, weight in zip(postings, self.weights[w]):
+                own[item].append((len(postings), w, weight))
+        keys: dict[bytes, list[tuple[int, float]]] = defaultdict(list)
+        self.needed = np.zeros(len(own))
+        for item, words in enumerate(own):
+            share = 0.0
+            for _, w, weight in sorted(words):
+                if share >= 1 - threshold / 2:
+                    break
+                keys[w].append((item, weight))
+                share += weight
+            self.needed[item] = threshold - (1 - share) - 1e-9
+        self.key_numbers = {w: i for i, w in enumerate(keys)}
+        self.key_ends = np.cumsum([0, *map(len, keys.values())])
+        self.key_items = np.array([i for k in keys.values() for i, _ in k], np.int64)
+        self.key_weights = np.array([x for k in keys.values() for _, x in k], float)
+
+    def promising(self, words: list[bytes], step: int, passages: int) -> list[int]:
+        """Which passages of ``2 * step`` words, one every ``step``, hold enough key words."""
+        numbers = np.fromiter(map(self.key_numbers.get, words, repeat(-1)), np.int64, len(words))
+        at = np.flatnonzero(numbers >= 0)
+        first = self.key_ends[numbers[at]]
+        n = self.key_ends[numbers[at] + 1] - first
+        posting = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+        passage = np.repeat(at // step, n)
+        # Each word lies in two passages, but for those at both ends of the text.
+        passage = np.concatenate([passage, passage - 1])
+        inside = (passage >= 0) & (passage < passages)
+        pair = passage * len(self.ids) + np.tile(self.key_items[posting], 2)
+        pairs, place = np.unique(pair[inside], return_inverse=True)
+        # A repeated word counts each time here, so no passage is missed.
+        held = np.bincount(place, np.tile(self.key_weights[posting], 2)[inside], len(pairs))
+        enough = pairs[held >= self.needed[pairs % len(self.ids)]]
+        return np.unique(enough // len(self.ids)).tolist()
 
     def search(self, words: set[bytes], threshold: float) -> Iterator[tuple[int, float]]:
         """All items that score at least ``threshold`` against the words of a passage."""
@@ -122,15 +160,10 @@ def _leaks(index: ItemIndex, text: str | None, threshold: float, min_overlap: fl
     """Items found in a text: score and overlap of the best passage."""
     words = fold(text)
     step = max(index.longest, 1)
-    most = np.fromiter((index.rare.get(w, 0.0) for w in words), float, len(words))
-    sums = np.append(0, np.cumsum(most))
-    starts = np.arange(0, max(1, len(words) - step), step)
-    # Repeated words count once in a score, so this bounds it from above.
-    bound = (sums[np.minimum(starts + 2 * step, len(words))] - sums[starts]
-             + index.most_frequent + 1e-9)
+    passages = max(1, -(-len(words) // step) - 1)
     found: dict[int, tuple[float, float]] = {}
-    for start in starts[bound >= threshold].tolist():
-        passage = words[start:start + 2 * step]
+    for number in index.promising(words, step, passages):
+        passage = words[number * step:(number + 2) * step]
         for item, score in index.search(set(passage), threshold):
             overlap = index.overlap(item, passage)
             if overlap >= min_overlap:
@@ -182,7 +215,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6,
         words = mine.select(F.explode(terms("question", "answer")).alias("word")).distinct()
         idf = {r["word"].encode(): r["idf"] for r in known.join(words, "word").collect()}
         rows = [(r["item_id"], r["question"], r["answer"]) for r in mine.collect()]
-        index = spark.sparkContext.broadcast(ItemIndex(rows, idf, usual))
+        index = spark.sparkContext.broadcast(ItemIndex(rows, idf, usual, threshold))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

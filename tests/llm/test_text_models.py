@@ -155,7 +155,7 @@ def test_search_returns_all_above_the_threshold():
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(60)]
     items = [(i, " ".join(rng.choices(vocabulary, k=8)), "") for i in range(700)]
-    index = ItemIndex(items, {w.encode(): 1 + 0.01 * i for i, w in enumerate(vocabulary)}, 8)
+    index = ItemIndex(items, {w.encode(): 1 + 0.01 * i for i, w in enumerate(vocabulary)}, 8, 0.6)
     for _ in range(30):
         words = {w.encode() for w in rng.sample(vocabulary, 25)}
         scores = defaultdict(float)
@@ -164,6 +164,11 @@ def test_search_returns_all_above_the_threshold():
                 scores[item] += weight
         found = dict(index.search(words, 0.6))
         assert set(found) == {i for i, s in scores.items() if s >= 0.6}
+    for n in (0, 1, 7, 8, 9, 200):
+        text = [w.encode() for w in rng.choices(vocabulary, k=n)]
+        passages = range(max(1, -(-n // 8) - 1))
+        hits = {p for p in passages if dict(index.search(set(text[8 * p:8 * p + 16]), 0.6))}
+        assert hits <= set(index.promising(text, 8, len(passages)))
     assert fold("It's A-OK, é!") == [b"it", b"s", b"a", b"ok", "é".encode()]
 
 
