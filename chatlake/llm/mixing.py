@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from chatlake.sources.workspace import materialize
 
-_BLANKS = "[ \\t\\n\\x0b\\f\\r]+"
+# Full stops and commas end words as blanks do; other signs can tell junk from prose.
+_BLANKS = " \t\n\x0b\f\r.,"
 _MOST_HITS = 6
 
 
@@ -44,7 +45,7 @@ class DomainClassifier:
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\f\r")), _BLANKS)
+    return F.split(F.trim(F.coalesce(text, F.lit("")), F.lit(_BLANKS)), f"[{_BLANKS}]+")
 
 
 def _hits(words: Column, typical: list[str]) -> Column:
@@ -55,12 +56,23 @@ def _hits(words: Column, typical: list[str]) -> Column:
                    F.lit(_MOST_HITS))
 
 
+def _evidence(here: Column, elsewhere: Column, share: float) -> Column:
+    """Log-likelihood ratio of a word's spread over texts against a domain's ``share`` of them."""
+    both = F.log(here + elsewhere)
+    inside = here * (F.log(here) - both - math.log(max(share, 1e-9)))
+    outside = elsewhere * (F.log(elsewhere) - both - math.log(max(1 - share, 1e-9)))
+    return F.coalesce(inside, F.lit(0.0)) + F.coalesce(outside, F.lit(0.0))
+
+
 def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column: str = "domain",
-                  typical_words: int = 100, lift: float = 4.0) -> DomainClassifier:
+                  typical_words: int = 100, lift: float = 4.0,
+                  evidence: float = 10.0) -> DomainClassifier:
     """Learn from all rows of ``labelled``; those with a NULL domain are left out.
 
     A domain's typical words are those whose share of its texts is at least
     ``lift`` times that in all other domains together, at most ``typical_words`` of them.
+    ``evidence`` is the log-likelihood ratio that they need, so that rare words don't
+    count as typical by chance.
     Half of the rows choose the words, the other half count how telling they are.
     """
     rows = materialize(labelled.where(F.col(domain_column).isNotNull())
@@ -78,13 +90,16 @@ def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column:
     first_half = [sizes.get((d, 0), 0) for d in domains]
     typical = []
     for i, size in enumerate(first_half):
-        elsewhere: Column = F.lit(0.5)  # so that a few chance finds don't count as telling
+        here: Column = F.col(f"n{i}")
+        elsewhere: Column = F.lit(0)
         for j in range(len(domains)):
             if j != i:
                 elsewhere = elsewhere + F.col(f"n{j}")
-        telling = F.col(f"n{i}") / max(1, size) >= lift * elsewhere / max(1, sum(first_half) - size)
-        best = (seen.where(telling & (F.col(f"n{i}") >= 2))
-                .orderBy(F.desc(f"n{i}"), "word").limit(typical_words).select("word"))
+        others = sum(first_half) - size
+        found = _evidence(here, elsewhere, size / max(1, size + others))
+        telling = here / max(1, size) >= lift * elsewhere / max(1, others)
+        best = (seen.where(telling & (found >= evidence))
+                .orderBy(F.desc(found), "word").limit(typical_words).select("word"))
         typical.append([r["word"] for r in best.collect()])
     counted = rows.where("half = 1").select(
         "domain", *[_hits(F.col("words"), t).alias(f"h{i}") for i, t in enumerate(typical)])
@@ -160,8 +175,9 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     used: 0 drops it, 2 means twice.  A domain with no tokens at all can't be
     filled, and the others then come as close as they can.
 
-    Tokens are words.  A NULL or empty text has one empty word and hardly
-    matters.  Columns called like the new ones are replaced, all others stay.
+    Tokens are words without full stops and commas.  A NULL or empty text has one
+    empty word and hardly matters.  Columns called like the new ones are replaced,
+    all others stay.
     """
     classifier = learn_domains(labelled, text_column)
     wanted = [max(0.0, targets.get(d, 0.0)) for d in classifier.domains]
