@@ -107,15 +107,16 @@ def fit(docs: DataFrame, text_column: str = "text") -> list[DataFrame]:
 
 def _table(models: list[DataFrame]) -> np.ndarray:
     """Surprise (negative log probability) of every possible n-gram, as 64**ORDER numbers."""
-    p = np.full(1, 1 / 64)
+    p = np.full((1, 64), 1 / 64, np.float32)
     for order, model in enumerate(models, 1):
-        rows = model.toArrow()
-        share = np.ones(64 ** (order - 1))
+        rows = model.select(F.col("gram").cast("int"), F.col("p").cast("float"),
+                            F.col("context").cast("int"), F.col("share").cast("float")).toArrow()
+        share = np.ones(64 ** (order - 1), np.float32)
         share[rows["context"].to_numpy()] = rows["share"].to_numpy()
-        p = (share[:, None] * np.tile(p, 64 if order == 1 else 1)[None, :] if order == 1 else
-             share.reshape(64, -1)[:, :, None] * p.reshape(1, -1, 64)).reshape(-1)
+        p = (share.reshape(-1, max(1, len(share) // 64), 1) * p.reshape(1, -1, 64)).reshape(-1)
         p[rows["gram"].to_numpy()] = rows["p"].to_numpy()
-    return -np.log(p).astype(np.float32)
+    # In place: the driver never holds more than one table of full size.
+    return np.negative(np.log(p, out=p), out=p)
 
 
 def perplexities(docs: DataFrame, models: list[DataFrame], text_column: str = "text",
