@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm.chat_windows import format_windows, read_back, read_turns, unescape
 from chatlake.llm.decontamination import ItemIndex, find_leaks, fold
-from chatlake.llm.mixing import mix_to_targets
+from chatlake.llm.mixing import learn_domains, mix_to_targets
 from chatlake.llm.quality_model import classify
 from chatlake.llm.rule_anomalies import judge_documents, statistics
 from chatlake.llm.token_counts import SplicingCounter, count_tokens
@@ -184,6 +184,11 @@ def test_mixing_meets_its_targets(docs):
         assert abs(got[domain] - share) < 0.05, got
 
 
+def test_typical_words_are_no_chance_finds(docs):
+    known = learn_domains(docs.withColumnRenamed("kind", "domain"))
+    assert set(known.typical[known.domains.index("insults")]) == {"moron", "idiot"}
+
+
 def test_mixing_odd_rows(spark, docs):
     labelled = docs.withColumnRenamed("kind", "domain")
     odd = spark.createDataFrame([(t, "x") for t in ODD], "text string, rate string")
