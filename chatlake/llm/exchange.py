@@ -47,7 +47,7 @@ def widen(packed: bytes, dtype) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, -1).T).view(dtype).reshape(-1)
 
 
-def _cuts(column: pa.Array, most: int) -> Iterator[tuple[int, int]]:
+def cuts(column: pa.Array, most: int) -> Iterator[tuple[int, int]]:
     """Row ranges of at most ``most`` bytes of text, or of one longer text."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0)
                      .to_numpy(zero_copy_only=False).astype(np.int64))
@@ -70,7 +70,7 @@ def pack(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at, to in _cuts(batch.column(1), block_bytes):
+            for at, to in cuts(batch.column(1), block_bytes):
                 part = batch.slice(at, to - at)
                 part = part.take(pc.sort_indices(part, sort_keys=[("doc_id", "ascending")]))
                 sink = pa.BufferOutputStream()

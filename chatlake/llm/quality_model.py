@@ -1,11 +1,14 @@
-"""Score documents by perplexity under a Kneser-Ney n-gram model of trusted text.
-
-The model predicts characters: every UTF-8 byte falls into one of 64 symbols,
-and four symbols in a row make an n-gram.  Counts come from all trusted texts,
-summed per task before they are shuffled.  Joining each order's counts with
-those of their contexts and of the next lower order gives the interpolated
-probabilities.  There can be no more than 64**4 n-grams, so the finished model
-has a fixed greatest size (64 MB) at any corpus size and can be sent to every task.
+"""Score documents by perplexity under a Kneser-Ney model of the words of trusted text.
+
+The model holds words and pairs of neighbouring words, so it grows with the
+trusted text and is spread over shards; no task and no driver ever has all of it.
+Blocks of trusted text add up their counts before they send them (see
+``exchange``), and of the blocks that hold a pair one speaks for it, which counts
+its different neighbours without a row per pair.
+
+A text's log probability is a sum over its words and pairs: each seen one adds a
+value of its own, unseen ones add nothing.  So documents send their distinct words
+and pairs to the shards and get back one partial sum from each.
 """
 
 from __future__ import annotations
@@ -14,125 +17,195 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlake.llm.hashing import text_buffer
+from chatlake.llm import exchange
+from chatlake.llm.hashing import WHITESPACE, combine, distinct, text_buffer, word_ids
+from chatlake.sources.catalog import session_conf
 from chatlake.sources.workspace import materialize
 
-ORDER = 4
-_SYMBOLS = np.zeros(256, np.uint32)
-# Letters apart, capitals and digits together, punctuation by kind, the rest of UTF-8 by value.
-for _i, _group in enumerate([*"abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-                             "0123456789", " \t\r", "\n", ".", ",", "!?", "'\"", "-_", ":;",
-                             "()[]{}", "#*$%&", "|<>", "/\\=+@~^`"], 1):
-    _SYMBOLS[[ord(c) for c in _group]] = _i
-_SYMBOLS[128:] = 41 + np.arange(128) % 23
-_SLICE = 1 << 20
+# What Kneser-Ney takes off each count for what was never seen.
+_DISCOUNT = 0.75
+# Stands between texts: it comes before the first word and after the last.
+_BOUNDARY = np.uint64(0x452821E638D01377)
+# Its value is what every word adds, seen or not.
+_ANY_WORD = np.uint64(0)
+_SHARD_BYTES = 16 << 20
+# White space, signs, and all that makes up words.
+_KINDS = np.where(WHITESPACE, 0, 1).astype(np.uint8)
+_KINDS[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 2
+_WIDE = 0xE3  # first bytes from here on begin signs of scripts without blanks
+
+_WORD = np.dtype([("n", "i8"), ("after", "i8"), ("before", "i8"), ("speaks", "i8")])
+_USE = np.dtype([("doc", "u4"), ("n", "u4")])
 
 
-def _grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """N-gram numbers and their documents' places, a slice of the text at a time.
+def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, the pairs that they begin, and their documents' places.
 
-    Each document is read as if ``ORDER - 1`` blank symbols stood before it.
+    Each document starts with the boundary, which also follows its last word.
     """
     data, offsets = text_buffer(column)
-    for low in range(0, len(data), _SLICE):
-        start = max(0, low - ORDER + 1)
-        part = _SYMBOLS[data[start:low + _SLICE]]
-        part = np.concatenate([np.zeros(ORDER - 1 - (low - start), np.uint32), part])
-        place = np.arange(low, low + len(part) - ORDER + 1)
-        owner = np.searchsorted(offsets, place, side="right") - 1
-        since = place - offsets[owner]
-        gram = part[ORDER - 1:].copy()
-        for back in range(1, ORDER):
-            earlier = part[ORDER - 1 - back:len(part) - back]
-            gram |= np.where(since >= back, earlier, 0).astype(np.uint32) << np.uint32(6 * back)
-        yield gram, owner
-
-
-def count_grams(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``gram, n`` over all texts; each task sums its own first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(64 ** ORDER, np.int64)
+    docs = np.arange(len(column))
+    kinds = _KINDS[data]
+    new = data >= _WIDE
+    new[1:] |= kinds[1:] != kinds[:-1]
+    new[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(data))
+    filled = kinds[starts] > 0
+    starts, ends = starts[filled], ends[filled]
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    at = np.searchsorted(owner, docs)
+    words = np.insert(word_ids(data, starts, ends), at, _BOUNDARY)
+    return words, combine(words, np.roll(words, -1)), np.insert(owner, at, docs)
+
+
+def _add_pairs(keys: np.ndarray, n: np.ndarray, _: np.ndarray) -> np.ndarray:
+    """Twice each pair's count over all blocks, and 1 more for the block that speaks for it."""
+    _, inverse, _, some = distinct(keys)
+    out = 2 * np.bincount(inverse, n).astype(np.int64)[inverse]
+    out[some] += 1
+    return out
+
+
+def _add_words(keys: np.ndarray, seen: np.ndarray, _: np.ndarray) -> np.ndarray:
+    _, inverse, _, some = distinct(keys)
+    out = np.zeros(len(keys), _WORD)
+    for name in ("n", "after", "before"):
+        out[name] = np.bincount(inverse, seen[name]).astype(np.int64)[inverse]
+    out["speaks"][some] = 1
+    return out
+
+
+def fit(docs: DataFrame, shards: int, bits: int, text_column: str = "text") -> DataFrame:
+    """The values of all words and pairs of ``docs``, as packed rows for the shards."""
+    shift = np.uint64(64 - bits)
+
+    def counted(row):
+        words, pairs, _ = _grams(exchange.unpack(row["payload"])["text"])
+        return distinct(words >> shift, bits), distinct(pairs >> shift, bits)
+
+    def ask_pairs(row):
+        _, (keys, _, n, _) = counted(row)
+        yield from exchange.questions(row["block"], keys, n.astype(np.int64), shards, bits)
+
+    def ask_words(row):
+        (words, place, n, _), (_, _, _, at) = counted(row)
+        new = at[exchange.answers_of(row, "pairs", np.int64) % 2 == 1]
+        seen = np.zeros(len(words) + 1, _WORD)
+        seen["n"][1:] = n
+        seen["after"][1:] = np.bincount(place[new], minlength=len(words))
+        seen["before"][1:] = np.bincount(np.roll(place, -1)[new], minlength=len(words))
+        seen["before"][0] = len(new)
+        yield from exchange.questions(row["block"], np.insert(words, 0, _ANY_WORD), seen,
+                                      shards, bits)
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for grams, _ in _grams(batch.column(0)):
-                found, n = np.unique(grams, return_counts=True)
-                total[found] += n
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"gram": found, "n": total[found]})
-
-    return (docs.select(F.col(text_column).cast("string")).mapInArrow(run, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
-
-
-def _discounts(counts: DataFrame) -> list[float]:
-    """What modified Kneser-Ney takes off counts of 1, 2, and 3 or more."""
-    row = counts.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]).first()
-    n1, n2, n3, n4 = (max(1, x) for x in row)
-    y = n1 / (n1 + 2 * n2)
-    return [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.1)
-            for k, (a, b) in enumerate(((n1, n2), (n2, n3), (n3, n4)), 1)]
-
-
-def fit(docs: DataFrame, text_column: str = "text") -> list[DataFrame]:
-    """For each order from 1 up: ``gram, p`` of seen n-grams with ``context, share``.
-
-    ``share`` is the probability that the context leaves to the next lower order.
-    """
-    counts = [materialize(count_grams(docs, text_column))]
-    for order in range(ORDER - 1, 0, -1):
-        # A lower order counts the different symbols that an n-gram follows.
-        lower = F.col("gram").bitwiseAND(F.lit(64 ** order - 1))
-        counts.insert(0, counts[0].groupBy(lower.alias("gram")).agg(F.count("n").alias("n")))
-    models: list[DataFrame] = []
-    for order, seen in enumerate(counts, 1):
-        one, two, more = _discounts(seen)
-        off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        rows = seen.select("gram", "n", F.shiftright("gram", 6).alias("context"), off.alias("off"))
-        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"),
-                                               (F.sum("off") / F.sum("n")).alias("share"))
-        rows = rows.join(contexts, "context")
-        if order == 1:
-            below = rows.withColumn("below", F.lit(1 / 64))
-        else:
-            lower = models[-1].select(F.col("gram").alias("lower"), F.col("p").alias("below"))
-            below = rows.withColumn("lower", F.col("gram").bitwiseAND(F.lit(64 ** (order - 1) - 1))
-                                    ).join(lower, "lower")
-        models.append(materialize(below.select(
-            "gram", ((F.col("n") - F.col("off")) / F.col("total")
-                     + F.col("share") * F.col("below")).alias("p"), "context", "share")))
-    return models
-
-
-def _table(models: list[DataFrame]) -> np.ndarray:
-    """Surprise (negative log probability) of every possible n-gram, as 64**ORDER numbers."""
-    p = np.full((1, 64), 1 / 64, np.float32)
-    for order, model in enumerate(models, 1):
-        rows = model.select(F.col("gram").cast("int"), F.col("p").cast("float"),
-                            F.col("context").cast("int"), F.col("share").cast("float")).toArrow()
-        share = np.ones(64 ** (order - 1), np.float32)
-        share[rows["context"].to_numpy()] = rows["share"].to_numpy()
-        p = (share.reshape(-1, max(1, len(share) // 64), 1) * p.reshape(1, -1, 64)).reshape(-1)
-        p[rows["gram"].to_numpy()] = rows["p"].to_numpy()
-    # In place: the driver never holds more than one table of full size.
-    return np.negative(np.log(p, out=p), out=p)
-
-
-def perplexities(docs: DataFrame, models: list[DataFrame], text_column: str = "text",
-                 output: str = "perplexity") -> DataFrame:
-    """``docs`` with each whole text's perplexity per character (NULL for one without any)."""
-    surprise = docs.sparkSession.sparkContext.broadcast(_table(models))
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        total, n = np.zeros(len(texts)), np.zeros(len(texts))
-        for grams, owner in _grams(texts):
-            total += np.bincount(owner, surprise.value[grams], len(texts))
-            n += np.bincount(owner, minlength=len(texts))
-        return pa.array(np.exp(total / np.maximum(n, 1)), mask=n == 0)
-
-    return docs.withColumn(output, score(F.col(text_column).cast("string")))
+            for row in batch.to_pylist():
+                (words, place, _, _), (pairs, _, _, at) = counted(row)
+                seen = exchange.answers_of(row, "words", _WORD)
+                every, seen = seen[0], seen[1:]
+                # Half of what is taken off words goes to as many unseen ones.
+                times = (seen["before"] - _DISCOUNT / 2) / (_DISCOUNT / 2)
+                unseen = _DISCOUNT / 2 / every["before"]
+                left = _DISCOUNT * seen["after"] / seen["n"]
+                answer = exchange.answers_of(row, "pairs", np.int64)
+                mine = answer % 2 == 1
+                first, second = place[at[mine]], np.roll(place, -1)[at[mine]]
+                lower = left[first] * times[second] * unseen
+                higher = (answer[mine] // 2 - _DISCOUNT) / seen["n"][first]
+                spoken = seen["speaks"] == 1
+                keys = np.concatenate([[_ANY_WORD][:every["speaks"]], words[spoken], pairs[mine]])
+                value = np.concatenate([[np.log(unseen)][:every["speaks"]],
+                                        np.log(times * left)[spoken], np.log1p(higher / lower)])
+                order = np.argsort(keys)
+                yield from exchange.questions(-1, keys[order].astype(np.uint64),
+                                              value[order].astype(np.float32), shards, bits)
+
+    blocks = exchange.pack(docs, text_column=text_column)
+    known = exchange.ask(blocks, ask_pairs, _add_pairs, np.int64, np.int64, "pairs")
+    known = exchange.ask(known, ask_words, _add_words, _WORD, _WORD, "words")
+    return known.mapInArrow(values, "shard long, block long, keys binary, extra binary")
+
+
+def _partial_sums(rows: pa.Table) -> pa.Table:
+    """What one shard's words and pairs add to the documents of each block."""
+    rows = rows.to_pylist()
+    if rows[0]["shard"] < 0:
+        return pa.table({"block": [r["block"] for r in rows], "about": [r["extra"] for r in rows],
+                         "sums": pa.nulls(len(rows), pa.binary())})
+    unpacked = [(r["block"], np.cumsum(exchange.widen(r["keys"], np.uint64), dtype=np.uint64),
+                 exchange.widen(r["extra"], np.float32 if r["block"] < 0 else _USE)) for r in rows]
+    model = [(keys, value) for block, keys, value in unpacked if block < 0]
+    known = np.concatenate([k for k, _ in model] or [np.zeros(0, np.uint64)])
+    order = np.argsort(known)
+    known = known[order]
+    value = np.concatenate([v for _, v in model] or [np.zeros(0, np.float32)])[order]
+    blocks, sums = [], []
+    for block, keys, use in unpacked:
+        if block >= 0 and len(known):
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hit = known[at] == keys
+            blocks.append(block)
+            sums.append(exchange.squeeze(np.bincount(
+                use["doc"][hit], value[at[hit]] * use["n"][hit].astype(float)).astype(np.float32)))
+    return pa.table({"block": pa.array(blocks, pa.int64()),
+                     "about": pa.nulls(len(blocks), pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    """The documents of one block with their perplexities."""
+    about = next(a.as_py() for a in rows["about"] if a.is_valid)
+    docs = pa.ipc.open_stream(about).read_next_batch()
+    total = np.zeros(docs.num_rows)
+    for packed in rows["sums"].drop_null():
+        part = exchange.widen(packed.as_py(), np.float32)
+        total[:len(part)] += part
+    n = docs["n"].to_numpy()
+    return pa.table([docs["doc_id"], docs["lang"], pa.array(np.exp(-total / n), mask=n == 1)],
+                    names=["doc_id", "lang", "perplexity"])
+
+
+def perplexities(docs: DataFrame, model: DataFrame, shards: int, bits: int) -> DataFrame:
+    """``doc_id, lang, perplexity`` per word for each of ``docs`` (NULL for one without any)."""
+    shift = np.uint64(64 - bits)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for low, high in exchange.cuts(batch.column(2), 2 * exchange.BLOCK_BYTES):
+                part = batch.slice(low, high - low)
+                words, pairs, owner = _grams(part.column(2))
+                n = np.bincount(owner, minlength=part.num_rows)
+                keys = np.concatenate([words, pairs]) >> shift
+                order = np.argsort(keys, kind="stable")
+                keys, doc = keys[order], np.tile(owner, 2)[order]
+                heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])))
+                use = np.zeros(len(n) + len(heads), _USE)
+                use["doc"] = np.append(np.arange(len(n)), doc[heads])
+                use["n"] = np.append(n, np.diff(np.append(heads, len(keys))))
+                yield from exchange.questions(
+                    number, np.append(np.full(len(n), _ANY_WORD), keys[heads]), use, shards, bits)
+                sink = pa.BufferOutputStream()
+                about = pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(n)],
+                                                   names=["doc_id", "lang", "n"])
+                with pa.ipc.new_stream(sink, about.schema) as writer:
+                    writer.write_batch(about)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([-1 - number]), pa.array([number]), pa.array([None], pa.binary()),
+                     pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                    names=["shard", "block", "keys", "extra"])
+                number += 1
+
+    sent = docs.select("doc_id", "lang", "text").mapInArrow(
+        send, "shard long, block long, keys binary, extra binary")
+    return (sent.union(model).groupBy("shard")
+            .applyInArrow(_partial_sums, "block long, about binary, sums binary")
+            .groupBy("block").applyInArrow(_add_up, "doc_id long, lang string, perplexity double"))
 
 
 def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
@@ -141,15 +214,16 @@ def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
     """``doc_id, lang, perplexity, threshold, accepted`` for each row of ``docs``.
 
     ``labels(doc_id, quality, toxic)`` marks trusted texts with quality 1 and
-    toxic 0; the model learns from all of them.  A language's threshold is
-    ``slack`` times the perplexity that a share ``max_rejected`` of its trusted
-    texts exceeds, as good texts that the model has not seen score a little
-    higher.  Languages without trusted texts take the threshold of all together.
+    toxic 0.  The model learns from four fifths of them.  The others show how
+    good texts score that it has not seen: a language's threshold is ``slack``
+    times the perplexity that a share ``max_rejected`` of them exceeds.
+    Languages without such texts take the threshold of all together.
 
-    A text without any character has no perplexity and is rejected.  Without
-    trusted texts everything else is accepted.  A NULL language is a language.
+    A text without any word has no perplexity and is rejected.  Without trusted
+    texts everything else is accepted.  A NULL language is a language.
     Repeated ids in ``labels`` count once, NULL ones never; other columns are
-    ignored.
+    ignored.  Words and pairs are compared by identifiers that grow with the
+    corpus; fewer than one unseen pair in 16,000 is taken for a seen one.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.col(lang_column).cast("string").alias("lang"),
@@ -157,10 +231,14 @@ def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
     trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"),
                                             F.max("toxic").alias("toxic"))
                .where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id"))
-    # A merge join however small the labels are: all sizes then run alike.
-    models = fit(rows.join(trusted.hint("merge"), "doc_id", "left_semi"))
-    scored = materialize(perplexities(rows, models).drop("text"))
-    known = scored.join(trusted, "doc_id", "left_semi")
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    shards, bits = -(-n_bytes // _SHARD_BYTES), min(64, max(32, n_bytes.bit_length() + 14))
+    model = fit(rows.join(trusted.where(~held_out), "doc_id", "left_semi"), shards, bits)
+    # Texts can be long: hand the workers few at a time.
+    with session_conf(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):
+        scored = materialize(perplexities(rows, model, shards, bits))
+    known = scored.join(trusted.where(held_out), "doc_id", "left_semi")
     at = F.percentile_approx("perplexity", 1 - max_rejected, 10_000)
     limits = known.groupBy(F.col("lang").alias("_lang")).agg((slack * at).alias("own"))
     joined = scored.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").withColumn(

@@ -129,6 +129,28 @@ def test_quality_and_anomalies_of_odd_rows(spark, labels):
     assert classify(odd.limit(0), labels).count() == 0
 
 
+def test_quality_knows_word_order(spark):
+    """Made-up texts in which each word has three possible followers, and the same shuffled.
+
+    All words begin and end alike, so single letters don't tell which may follow.
+    """
+    rng = random.Random(7)
+    vocabulary = [f"mono{''.join(rng.choices('abcdefgh', k=5))}logy" for _ in range(60)]
+    rows = []
+    for i in range(200):
+        at, words = rng.randrange(60), []
+        for _ in range(150):
+            at = (at + rng.randint(1, 3)) % 60
+            words.append(vocabulary[at])
+        rows.append((i, " ".join(words), "en"))
+        rng.shuffle(words)
+        rows.append((1000 + i, " ".join(words), "en"))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    good = texts.where("doc_id < 150").selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    accepted = {r.doc_id for r in classify(texts, good).where("accepted").collect()}
+    assert accepted == set(range(200))
+
+
 def test_leaks_are_found_whole(spark, docs):
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(300)] + ["the", "of"] * 40
