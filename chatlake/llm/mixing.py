@@ -9,8 +9,10 @@ Only DataFrame operations are used.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,65 +117,78 @@ def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column:
     return DomainClassifier(domains, priors, typical, tables)
 
 
-def _rates(chances: Column, steps: list[list[float]]) -> Column:
-    """A document's ``rate`` after the given steps, and the one it is heading for, from 1.
+def _wanted(chances: Column, targets: list[float]) -> Column:
+    """Chances among the domains with a target; NULL if one without is the most likely."""
+    among = F.array(*[chances[i] for i, t in enumerate(targets) if t > 0])
+    total = F.aggregate(among, F.lit(0.0), lambda a, b: a + b)
+    return F.when(F.array_max(among) == F.array_max(chances), F.transform(among, lambda x: x / total))
 
-    A step holds the change for each domain, and how much of the last move to add.
-    """
-    start = F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("ahead"))
-    if not steps:
-        return start
-
-    def move(state: Column, step: Column) -> Column:
-        change: Column = F.lit(0.0)
-        for i in range(len(steps[0]) - 1):
-            change = change + F.get(chances, F.lit(i)) * F.get(step, F.lit(i))
-        rate = F.greatest(F.lit(0.0), state["ahead"] - change)
-        ahead = rate + F.get(step, F.lit(len(steps[0]) - 1)) * (rate - state["rate"])
-        return F.struct(rate.alias("rate"), ahead.alias("ahead"))
-
-    return F.aggregate(F.array(*[F.array(*map(F.lit, step)) for step in steps]), start, move)
-
-
-def fit_steps(scored: DataFrame, targets: list[float], tolerance: float = 2e-3,
-              most: int = 40) -> list[list[float]]:
-    """Projected gradient steps of the least squares, from ``n_tokens, chances``.
-
-    A step moves every rate against the domains' surplus, weighted by the
-    document's chances, and cuts it off at 0.  Surpluses are taken relative to all
-    tokens, which keeps a full step stable and doesn't inflate the corpus for the
-    sake of a domain that hardly occurs.  Part of the last move is added, which
-    saves most of the steps.  All documents follow the same few numbers, so those
-    numbers are all that an iteration brings back.
+
+def _rate(chances: Column, pulls: list[float]) -> Column:
+    rate: Column = F.lit(1.0)
+    for i, pull in enumerate(pulls):
+        rate = rate - chances[i] * F.lit(float(pull))
+    return F.greatest(F.lit(0.0), rate)
+
+
+def fit_pulls(groups: DataFrame, targets: list[float], most: int = 100) -> list[float]:
+    """What each domain takes off a document's rate of 1, from ``n_tokens, chances``.
+
+    Of all nonnegative rates that give the domains their target shares, these are
+    the closest to 1.  They follow from one number per domain, found by Newton's
+    method on the dual problem; an iteration brings back a few sums.  A domain's
+    surplus counts relative to its target, so rare ones are met as well.
     """
-    sums = [F.sum(F.col("n_tokens") * F.col("chances")[i] * F.col("ahead"))
-            for i in range(len(targets))]
-    steps: list[list[float]] = []
-    held, pace = None, 1.0
-    while len(steps) < most:
-        ahead = _rates(F.col("chances"), steps)["ahead"]
-        now = [x or 0.0 for x in scored.withColumn("ahead", ahead).agg(*sums).first()]
-        held = held or now
-        total = sum(held)
-        surplus = [a - total * t for a, t in zip(now, targets)]
-        if total == 0 or max(map(abs, surplus)) <= tolerance * total:
+    size = len(targets)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    goal, slack = np.array(targets), 1e-4 * np.array(targets)
+
+    def look(pulls: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The dual objective, its slope and its curvature."""
+        n, rate = F.col("n_tokens"), F.col("rate")
+        chance = [F.col("chances")[i] for i in range(size)]
+        used = n * (rate > 0).cast("int")
+        row = groups.withColumn("rate", _rate(F.col("chances"), list(pulls))).agg(
+            F.sum(n), F.sum(n * rate * rate), *[F.sum(n * rate * c) for c in chance],
+            *[F.sum(used * chance[i] * chance[j]) for i, j in pairs]).first()
+        square, *sums = np.array(row[1:], float) / row[0]
+        curve = np.diag(slack)
+        for (i, j), x in zip(pairs, sums[size:]):
+            curve[i, j] += x
+            curve[j, i] = curve[i, j]
+        return (square / 2 + pulls @ goal + slack @ pulls ** 2 / 2,
+                goal + slack * pulls - sums[:size], curve)
+
+    pulls = np.zeros(size)
+    value, slope, curve = look(pulls)
+    step = -np.linalg.solve(curve, slope)
+    for _ in range(most):
+        if np.all(np.abs(slope) <= 1e-3 * goal):
             break
-        following = (1 + math.sqrt(1 + 4 * pace * pace)) / 2
-        steps.append([s / total for s in surplus] + [(pace - 1) / following])
-        pace = following
-    return steps
+        ahead = look(pulls + step)
+        if ahead[0] <= value + 1e-4 * slope @ step + 1e-12:
+            pulls, (value, slope, curve) = pulls + step, ahead
+            step = -np.linalg.solve(curve, slope)
+        else:
+            step = step / 2
+    return [float(x) for x in pulls]
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", whole: str | None = None) -> DataFrame:
     """``docs`` with ``n_tokens``, ``domains`` (map of chances) and ``rate``.
 
     ``labelled`` has the text column and a ``domain``.  ``targets`` gives the
     share of all tokens that each domain should have after weighting; they are
-    scaled to sum to 1 over the domains that occur in ``labelled``, and a domain
-    without a target gets none.  ``rate`` says how often a document should be
-    used: 0 drops it, 2 means twice.  A domain with no tokens at all can't be
-    filled, and the others then come as close as they can.
+    scaled to sum to 1 over the domains that occur in ``labelled``.  Documents
+    that most likely belong to a domain without a target get the rate 0, and the
+    others are mixed by their chances among the domains with one.  ``rate`` says
+    how often a document should be used: 0 drops it, 2 means twice.  The number of
+    tokens stays the same, unless documents of the domain ``whole`` would get a
+    rate below 1: then all rates grow, so that none of them is lost.
+
+    Targets that can't be met within a twentieth, as that of a domain without
+    tokens, are reported by a warning; the others then come as close as they can.
 
     Tokens are words without full stops and commas.  A NULL or empty text has one
     empty word and hardly matters.  Columns called like the new ones are replaced,
@@ -191,10 +206,38 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     hits = [F.col("_hits")[i] for i in range(len(classifier.domains))]
     # Stored, each text is classified once, and what follows works on plain numbers.
     scored = materialize(scored.withColumn("_chances", classifier.posteriors(hits)).drop("_hits"))
-    # Documents with equal chances move alike, and there are few different ones.
-    groups = (scored.groupBy(F.col("_chances").alias("chances"))
-              .agg(F.sum("n_tokens").alias("n_tokens")))
-    steps = fit_steps(materialize(groups), wanted)
+    # Documents with equal chances get equal rates, and there are few different ones.
+    groups = materialize(scored.groupBy("_chances").agg(F.sum("n_tokens").alias("n_tokens"))
+                         .withColumn("chances", _wanted(F.col("_chances"), wanted)))
     names = F.array(*map(F.lit, classifier.domains))
-    return (scored.withColumns({"domains": F.map_from_arrays(names, "_chances"),
-                                "rate": _rates(F.col("_chances"), steps)["rate"]}).drop("_chances"))
+    rate = _final_rate(groups, classifier.domains, wanted, whole)
+    return scored.withColumns({"domains": F.map_from_arrays(names, "_chances"),
+                               "rate": rate}).drop("_chances")
+
+
+def _final_rate(groups: DataFrame, domains: list[str], wanted: list[float],
+                whole: str | None) -> Column:
+    """The rate as an expression of ``_chances``; warns of targets that it misses."""
+    kept = groups.where("chances IS NOT NULL")
+    every, left = groups.agg(F.sum("n_tokens"), F.sum(F.when(F.col("chances").isNotNull(),
+                                                             F.col("n_tokens")))).first()
+    if not left:
+        return F.lit(0.0)
+    goals = {d: w for d, w in zip(domains, wanted) if w > 0}
+    pulls = fit_pulls(kept, list(goals.values()))
+    rate = F.coalesce(_rate(_wanted(F.col("_chances"), wanted), pulls), F.lit(0.0)) * (every / left)
+    if whole in goals:
+        likely = F.col("_chances")[domains.index(whole)] == F.array_max("_chances")
+        least = groups.where(likely).agg(F.min(rate)).first()[0]
+        if least is not None and least < 1:
+            # Beyond twice the tokens, the few documents between two domains are lifted alone.
+            rate = rate / max(least, 0.5)
+            rate = F.when(likely, F.greatest(rate, F.lit(1.0))).otherwise(rate)
+    used = kept.withColumn("used", rate * F.col("n_tokens"))
+    total, *sums = used.agg(F.sum("used"), *[F.sum(F.col("used") * F.col("chances")[i])
+                                             for i in range(len(goals))]).first()
+    missed = [f"{d} has {x / total if total else 0:.4f} of all tokens instead of {goal:.4f}"
+              for (d, goal), x in zip(goals.items(), sums) if abs(x - goal * total) > 0.05 * goal * total]
+    if missed or not total:
+        warnings.warn("mixing misses its targets: " + "; ".join(missed), stacklevel=3)
+    return rate

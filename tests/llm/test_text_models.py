@@ -206,6 +206,17 @@ def test_mixing_meets_its_targets(docs):
         assert abs(got[domain] - share) < 0.05, got
 
 
+def test_mixing_fills_rare_domains(spark, docs):
+    """Noise makes up about a thousandth of the tokens and should have a fiftieth."""
+    labelled = docs.withColumnRenamed("kind", "domain")
+    clean = docs.where("kind = 'clean'").crossJoin(spark.range(20)).drop("id")
+    mixed = mix_to_targets(clean.union(docs.where("kind = 'noise'").limit(4)), labelled,
+                           {"clean": 0.98, "noise": 0.02})
+    used = F.col("rate") * F.col("n_tokens")
+    share = mixed.agg(F.sum(F.when(F.col("kind") == "noise", used)) / F.sum(used)).first()[0]
+    assert 0.018 < share < 0.022
+
+
 def test_typical_words_are_no_chance_finds(docs):
     known = learn_domains(docs.withColumnRenamed("kind", "domain"))
     assert set(known.typical[known.domains.index("insults")]) == {"moron", "idiot"}
