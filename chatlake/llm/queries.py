@@ -21,8 +21,8 @@ from chatlake.llm.substring_dedup import remove_repeated_passages
 from chatlake.llm.suffix_dedup import remove_repeated_strings
 from chatlake.llm.token_counts import count_tokens
 
-# Shares of all tokens after mixing.
-DOMAIN_TARGETS = {"clean": 0.97, "low_quality": 0.02, "toxic": 0.01}
+# Shares of all tokens after mixing; no clean document is used less than once.
+DOMAIN_TARGETS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
 CONTEXT_TOKENS = 4096
 # Documents that the domain classifier learns from, at most.
 DOMAIN_SAMPLE = 20_000
@@ -79,7 +79,7 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that domains meet their target shares."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     labelled = domain_sample(docs, _table(spark, folder, "labels"))
-    return mix_to_targets(docs, labelled, DOMAIN_TARGETS).drop("text")
+    return mix_to_targets(docs, labelled, DOMAIN_TARGETS, whole="clean").drop("text")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

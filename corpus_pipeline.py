@@ -51,10 +51,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give each document its rate and number of copies, and drop those with none.
 
     The fraction of a rate is the chance of one more copy, drawn by a hash of
-    the text, so a rerun draws the same.
+    the text, so a rerun draws the same.  Clean documents have a copy at least.
     """
     labelled = domain_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    mixed = mix_to_targets(docs, labelled, DOMAIN_TARGETS)
+    mixed = mix_to_targets(docs, labelled, DOMAIN_TARGETS, whole="clean")
     chance = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) / 1_000_000
     return (mixed.withColumn("copies", F.floor(F.col("rate") + chance).cast("long"))
             .where("copies > 0"))

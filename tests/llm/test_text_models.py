@@ -14,6 +14,7 @@ from chatlake.llm.mixing import learn_domains, mix_to_targets
 from chatlake.llm.quality_model import classify
 from chatlake.llm.rule_anomalies import judge_documents, statistics
 from chatlake.llm.token_counts import SplicingCounter, count_tokens
+from corpus_pipeline import mix_domains
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 ODD = [None, "", " ", "\n\n", "a", "a" * 3000, "x  y   " * 300, "日本語" * 400, "é😀" * 400,
@@ -217,6 +218,16 @@ def test_mixing_fills_rare_domains(spark, docs):
     assert 0.018 < share < 0.022
 
 
+def test_corpus_keeps_clean_and_drops_toxic_documents(spark, tmp_path):
+    """Insults make up less than 3% of these made-up documents."""
+    rows = [r for r in made_up_docs(1200) if r[3] == "clean" or r[3] == "insults" and r[0] % 48 == 6]
+    corpus = spark.createDataFrame(rows, "doc_id long, text string, lang string, kind string")
+    corpus.selectExpr("doc_id", "1 AS quality", "int(kind = 'insults') AS toxic").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in mix_domains(spark, corpus, str(tmp_path)).collect()}
+    assert kept == {r[0] for r in rows if r[3] == "clean"}
+
+
 def test_typical_words_are_no_chance_finds(docs):
     known = learn_domains(docs.withColumnRenamed("kind", "domain"))
     assert set(known.typical[known.domains.index("insults")]) == {"moron", "idiot"}
