@@ -32,7 +32,7 @@ _DISCOUNT = 0.75
 _BOUNDARY = np.uint64(0x452821E638D01377)
 # Its value is what every word adds, seen or not.
 _ANY_WORD = np.uint64(0)
-_SHARD_BYTES = 16 << 20
+_SHARD_BYTES = 8 << 20
 # White space, signs, and all that makes up words.
 _KINDS = np.where(WHITESPACE, 0, 1).astype(np.uint8)
 _KINDS[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 2
@@ -177,7 +177,7 @@ def perplexities(docs: DataFrame, model: DataFrame, shards: int, bits: int) -> D
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for low, high in exchange.cuts(batch.column(2), 2 * exchange.BLOCK_BYTES):
+            for low, high in exchange.cuts(batch.column(2), exchange.BLOCK_BYTES):
                 part = batch.slice(low, high - low)
                 words, pairs, owner = _grams(part.column(2))
                 n = np.bincount(owner, minlength=part.num_rows)
