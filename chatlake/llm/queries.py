@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.llm.decontamination import find_leaks, split_item
+from chatlake.llm.license_scan import scan_licenses
 from chatlake.llm.line_dedup import drop_common_lines
 from chatlake.llm.mixing import mix_to_targets
 from chatlake.llm.quality_model import classify
@@ -114,3 +115,10 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", size.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or states."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word",
+                        "last_word", F.col("phrase_labels").alias("base_labels"), "labels", "score")
