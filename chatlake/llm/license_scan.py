@@ -135,6 +135,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
         edits = int(size * (1 - LEAST_SHARE) + 1e-9)
         # An edited word spoils three runs at most.
         templates.append((run, 1, template, at, max(1, size - 2 - 3 * edits), edits + 1))
+    # The templates came as lists, so their runs are few enough to be sent to every task.
     runs = spark.createDataFrame(
         templates, "run long, kind long, template long, at long, needed long, width long")
 
@@ -142,7 +143,7 @@ def scan_licenses(docs: DataFrame, phrases: Sequence[tuple[str, str]] = PHRASES,
     texts = texts.withColumn("key", F.xxhash64("id", "text"))
     hits = (texts.select("key", "text")
             .mapInArrow(_document_runs, "key long, place long, run long, kind long")
-            .join(runs, ["run", "kind"])
+            .join(F.broadcast(runs), ["run", "kind"])
             .groupBy("key", "kind", "template", "needed", "width",
                      (F.col("place") - F.col("at")).alias("start"))
             .agg(F.collect_set("at").alias("found")))
