@@ -93,14 +93,19 @@ def choose_pivots(pairs: dict[str, tuple[int, int]], counts: dict[str, int]) ->
 
 
 def _keys(words: DataFrame, counts: dict[str, int], pivots: bool) -> DataFrame:
-    """``key, word`` under which words are looked up (by pivots) or found (by rare pairs).
+    """``key, word, odd`` under which words are looked up (by pivots) or found (by rare pairs).
 
     A key stands for the start of a word up to a pair of letters, or for its end from one on.
+    ``odd`` has a bit for each letter that occurs an odd number of times; one edit changes
+    two bits at most.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, owners = [], []
+            keys, owners, odds = [], [], []
             for word in batch.column(0).to_pylist():
+                odd = 0
+                for letter in word:
+                    odd ^= 1 << (ord(letter) % 63)
                 pairs = rare_pairs(word, counts)
                 if pivots:
                     first, last = choose_pivots(pairs, counts)
@@ -112,11 +117,12 @@ def _keys(words: DataFrame, counts: dict[str, int], pivots: bool) -> DataFrame:
                     for part in parts:
                         keys.append(xxhash.xxh3_64_intdigest(part, seed) - (1 << 63))
                         owners.append(word)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()),
-                                              pa.array(owners, pa.string())],
-                                             names=["key", "word"])
+                        odds.append(odd)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(owners, pa.string()),
+                 pa.array(odds, pa.int64())], names=["key", "word", "odd"])
 
-    return words.select("word").mapInArrow(run, "key long, word string")
+    return words.select("word").mapInArrow(run, "key long, word string, odd long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -140,10 +146,13 @@ def near_words(words: DataFrame) -> DataFrame:
     asking = _keys(words, counts, pivots=True).withColumn(
         "size", F.explode(F.array(size - 1, size, size + 1)))
     known = _keys(words, counts, pivots=False).select("key", F.col("word").alias("other"),
+                                                      F.col("odd").alias("other_odd"),
                                                       F.length("word").alias("size"))
-    # Of two near words, the one whose rarest pairs are rarer finds the other.
+    # Of two near words, the one whose rarest pairs are rarer finds the other.  Comparing
+    # letters by their bits first spares most pairs the comparison one by one.
     found = (asking.join(known, ["key", "size"])
-             .where((F.col("word") != F.col("other"))
+             .where((F.bit_count(F.col("odd").bitwiseXOR(F.col("other_odd"))) <= 2)
+                    & (F.col("word") != F.col("other"))
                     & (F.levenshtein("word", "other", 1) == 1))
              .select("word", "other"))
     return found.union(found.select("other", "word")).distinct()
