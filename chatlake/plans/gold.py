@@ -26,20 +26,21 @@ from chatlake.functions.labels import FALLBACK, is_filled
 from chatlake.operators.usersets import (USER_SET_SCHEMA, count_users, extend_sender_keys,
                                          merge_blocks, sender_keys, user_blocks)
 from chatlake.plans.silver import with_log_date
-from chatlake.sources.catalog import (Lakehouse, append_by_name, create_empty,
-                                      overwrite_table, replace_partitions, session_conf)
+from chatlake.sources.catalog import (Lakehouse, append_by_name, column, create_empty,
+                                      overwrite_table, replace_partitions)
 from chatlake.sources.workspace import materialize
 
+# Comments are for the people who build dashboards, in their language.
 DAILY_SCHEMA = T.StructType([
-    T.StructField("total_messages", T.LongType()),
-    T.StructField("unique_users", T.LongType()),
-    T.StructField("log_date", T.DateType()),
+    column("log_date", T.DateType(), "Ngày thống kê"),
+    column("total_messages", T.LongType(), "Tổng số tin nhắn", "0"),
+    column("unique_users", T.LongType(), "User duy nhất (bitmap)"),
 ])
 INTENTS_SCHEMA = T.StructType([
-    T.StructField("intent_group", T.StringType()),
-    T.StructField("total_queries", T.LongType()),
-    T.StructField("fallback_queries", T.LongType()),
-    T.StructField("log_date", T.DateType()),
+    column("log_date", T.DateType(), "Ngày thống kê"),
+    column("intent_group", T.StringType(), "Nhóm ý định"),
+    column("total_queries", T.LongType(), "Tổng câu hỏi", "0"),
+    column("fallback_queries", T.LongType(), "Số fallback", "0"),
 ])
 REFRESHED_RUNS_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
@@ -100,7 +101,7 @@ def day_users(silver: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ tables --
 
 def ensure_gold_tables(spark: SparkSession, lh: Lakehouse) -> None:
-    """Create the gold tables (partitioned by day) if missing."""
+    """Create the gold tables (partitioned by day, with comments and defaults) if missing."""
     lh.ensure_namespace(spark)
     create_empty(lh, spark, lh.daily, DAILY_SCHEMA, ["log_date"])
     create_empty(lh, spark, lh.user_sets, USER_SET_SCHEMA, ["log_date"])
@@ -136,8 +137,7 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     sets, the daily table (users read back from the stored sets) and the
     day-by-intent table are overwritten.  A rerun gives the same tables.
     """
-    lh.ensure_namespace(spark)
-    create_empty(lh, spark, lh.refresh_log, REFRESH_LOG_SCHEMA)
+    ensure_gold_tables(spark, lh)
     loads = (lh.read(spark, lh.load_log).agg(F.max("run_id")).first()[0]
              if lh.exists(spark, lh.load_log) else None)
     silver = lh.read(spark, lh.silver)
@@ -184,32 +184,23 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
     users = materialize(day_users(silver))
     if extend_keys:
         extend_sender_keys(spark, lh, users)
-    # One row per listed day (bounded by the list): messages and whether it has users.
-    summary = {r[0]: (r[1], bool(r[2])) for r in dated(silver).groupBy("log_date").agg(
-        F.count(F.lit(1)), F.max(is_filled(F.col("SENDER_ID")).cast("int"))).collect()}
-    with_rows = [d for d in days if d in summary]
-    with_users = [d for d in days if d in summary and summary[d][1]]
 
     def sets_then_daily() -> None:
         replace_partitions(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
-                           "log_date", days, present=with_users)
-        totals = spark.createDataFrame([(d, summary[d][0]) for d in with_rows],
-                                       "log_date date, total_messages long")
+                           "log_date", days)
         stored_sets = lh.read(spark, lh.user_sets).where(F.col("log_date").isin(days))
-        replace_partitions(lh, lh.daily, _daily_from_sets(totals, stored_sets),
-                           "log_date", days, present=with_rows)
+        replace_partitions(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
+                           "log_date", days)
 
     def intents_then_log() -> None:
-        replace_partitions(lh, lh.intents, daily_intent_stats(silver), "log_date", days,
-                           present=with_rows)
+        replace_partitions(lh, lh.intents, daily_intent_stats(silver), "log_date", days)
         stamp = dt.datetime.now().replace(tzinfo=None)
         log = spark.createDataFrame([(stamp, step, d) for d in days], REFRESH_LOG_SCHEMA)
         append_by_name(lh, lh.refresh_log, log)
 
     # The day-by-intent table does not depend on the user sets: write both
-    # chains as concurrent Spark jobs, with dynamic overwrite held throughout.
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        run_concurrently(sets_then_daily, intents_then_log)
+    # chains as concurrent Spark jobs.
+    run_concurrently(sets_then_daily, intents_then_log)
 
 
 def run_concurrently(*steps) -> None:

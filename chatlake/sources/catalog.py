@@ -1,14 +1,17 @@
-"""Catalog tables of the lakehouse: create, append by name, replace days.
+"""Catalog tables of the lakehouse: create, append by name, replace days or all rows.
 
-Tables are Parquet tables of the session catalog, created inside one
-namespace.  Table and namespace names, the location and the format are
-parameters, so the same code runs against another catalog (for example an
-Iceberg catalog configured on the session).
+A table's name is a view over the stored table that holds its rows.  Replacing
+rows writes a new stored table beside the old one and then points the view at it,
+which the catalog does in one step.  So readers find the old rows or the new ones,
+and a write that fails changes nothing for them.  Days that stay as they are
+aren't copied: both stored tables list the same partitions.
+
+A stored table leaves the catalog when the second version after it appears.  Its
+files stay for queries that still read them; delete them by your own rules.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from contextlib import contextmanager
 from collections.abc import Iterable, Sequence
@@ -16,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatlake.sources.workspace import checkpoint_root
 
@@ -77,14 +81,80 @@ class Lakehouse:
         return spark.table(self.name(table))
 
 
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def column(name: str, kind: T.DataType, comment: str | None = None,
+           default: str | None = None) -> T.StructField:
+    """A column with a comment and a default (SQL text), both stored with the table."""
+    return T.StructField(name, kind, True, {
+        k: v for k, v in (("comment", comment), ("CURRENT_DEFAULT", default)) if v is not None})
+
+
+def _declaration(field: T.StructField) -> str:
+    default, comment = (field.metadata.get(k) for k in ("CURRENT_DEFAULT", "comment"))
+    return (f"`{field.name}` {field.dataType.simpleString()}"
+            + (f" DEFAULT {default}" if default else "")
+            + (f" COMMENT {_quoted(comment)}" if comment else ""))
+
+
+def stored_table(lh: Lakehouse, spark: SparkSession, table: str) -> str:
+    """The name of the stored table behind ``table``, for plain SQL inserts."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {lh.name(table)}").collect()
+    return next(r.data_type for r in rows if r.col_name == "View Text").split()[-1]
+
+
+def _new_version(lh: Lakehouse, spark: SparkSession, table: str, schema: T.StructType,
+                 partition_by: Sequence[str], replaces: str = "") -> str:
+    """Create an empty stored table for ``table``, not yet visible under its name."""
+    tag = uuid.uuid4().hex[:12]
+    stored = f"{lh.name(table)}_{tag}"
+    root = lh.location or spark.conf.get("spark.sql.warehouse.dir")
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {stored} ({', '.join(map(_declaration, schema.fields))}) "
+              f"USING {lh.fmt}{parts} LOCATION '{root}/{table}-{tag}' "
+              f"TBLPROPERTIES ('replaces' = '{replaces}')")
+    return stored
+
+
+def _publish(lh: Lakehouse, spark: SparkSession, table: str, stored: str,
+             columns: Sequence[str], replaces: str = "") -> None:
+    """Let the name of ``table`` show the rows of ``stored``."""
+    how = "ALTER" if replaces else "CREATE"
+    spark.sql(f"{how} VIEW {lh.name(table)} AS "
+              f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {stored}")
+    if replaces:
+        before = spark.sql(f"SHOW TBLPROPERTIES {replaces} ('replaces')").first()["value"]
+        if before:
+            spark.sql(f"DROP TABLE IF EXISTS {before}")
+
+
+def _insert(lh: Lakehouse, stored: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+    """Append ``df`` to a stored table, matching columns by name and filling in defaults."""
+    target = df.sparkSession.table(stored)
+    given = {c.lower(): c for c in df.columns}
+    columns = []
+    for field in target.schema.fields:
+        if field.name.lower() in given:
+            value = F.col(f"`{given[field.name.lower()]}`")
+        else:
+            value = F.expr(field.metadata["CURRENT_DEFAULT"])
+        columns.append(value.cast(field.dataType).alias(field.name))
+    balanced(df.select(columns), partition_by).write.insertInto(stored)
+
+
 def create_table_as(lh: Lakehouse, table: str, df: DataFrame,
                     partition_by: Sequence[str] = ()) -> None:
-    """Create ``table`` from ``df`` (namespace included), partitioned as asked."""
-    lh.ensure_namespace(df.sparkSession)
-    writer = balanced(df, partition_by).write.format(lh.fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(lh.name(table))
+    """Create ``table`` from ``df`` (namespace included), partitioned as asked.
+
+    Comments and defaults of ``df``'s columns (see ``column``) are stored too.
+    """
+    spark = df.sparkSession
+    lh.ensure_namespace(spark)
+    stored = _new_version(lh, spark, table, df.schema, partition_by)
+    _insert(lh, stored, df, partition_by)
+    _publish(lh, spark, table, stored, df.columns)
 
 
 def create_empty(lh: Lakehouse, spark: SparkSession, table: str, schema,
@@ -105,21 +175,24 @@ def check_columns(lh: Lakehouse, spark: SparkSession, table: str, df: DataFrame,
 
 
 def append_by_name(lh: Lakehouse, table: str, df: DataFrame) -> None:
-    """Append ``df`` matching columns by name, whatever their order."""
+    """Append ``df`` matching columns by name, whatever their order.
+
+    Columns that ``df`` leaves out get their default; without one, the append fails.
+    """
     spark = df.sparkSession
-    target = lh.read(spark, table)
-    by_lower = {c.lower(): c for c in df.columns}
-    missing = [c for c in target.columns if c.lower() not in by_lower]
-    if missing or len(df.columns) != len(target.columns):
+    stored = stored_table(lh, spark, table)
+    target = spark.table(stored).schema.fields
+    given = {c.lower() for c in df.columns}
+    missing = [f.name for f in target
+               if f.name.lower() not in given and "CURRENT_DEFAULT" not in f.metadata]
+    if missing or len(given - {f.name.lower() for f in target}) or len(given) < len(df.columns):
         raise SchemaDriftError(f"columns differ from {lh.name(table)}: {sorted(df.columns)} "
-                               f"vs {sorted(target.columns)}")
-    ordered = df.select(*[F.col(by_lower[c.lower()]).cast(target.schema[c].dataType).alias(c)
-                          for c in target.columns])
-    balanced(ordered, _partition_columns(spark, lh, table)).write.insertInto(lh.name(table))
+                               f"vs {sorted(f.name for f in target)}")
+    _insert(lh, stored, df, _partition_columns(spark, stored))
 
 
-def _partition_columns(spark: SparkSession, lh: Lakehouse, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(lh.name(table)) if c.isPartition]
+def _partition_columns(spark: SparkSession, stored: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(stored) if c.isPartition]
 
 
 def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -133,58 +206,55 @@ def balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def _partitions(spark: SparkSession, stored: str, key: str) -> dict[str, str]:
+    """Value (as text) and folder of each partition; one per day, a bound set by the calendar."""
+    catalog = spark._jsparkSession.sessionState().catalog().externalCatalog()
+    found = catalog.listPartitions(*stored.split("."), spark._jvm.scala.Option.empty())
+    parts = [found.apply(i) for i in range(found.size())]
+    return {p.spec().apply(key): p.location().toString() for p in parts}
+
+
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"  # how catalogs name the partition of NULL
+
+
 def replace_partitions(lh: Lakehouse, table: str, df: DataFrame, key: str,
-                       values: Iterable[dt.date | None],
-                       present: Iterable[dt.date | None] | None = None) -> None:
+                       values: Iterable) -> None:
     """Make the ``key`` partitions listed in ``values`` hold exactly the rows of ``df``.
 
-    Partitions with rows are replaced by dynamic partition overwrite; listed
-    partitions that get no rows are dropped.  Other partitions are untouched.
-    ``df`` must not read ``table`` itself unless it was materialised first.
-    ``present``, when the caller knows it, lists the partitions ``df`` has
-    rows for; otherwise it is computed.
+    ``df`` has rows of those partitions only and may read the table.  A listed
+    partition without rows is gone afterwards; the others are untouched.  All
+    of them change at the same moment.
     """
     spark = df.sparkSession
-    target = lh.read(spark, table)
-    ordered = df.select(*[F.col(c).cast(target.schema[c].dataType).alias(c)
-                          for c in target.columns])
-    if present is None:
-        present = {r[0] for r in ordered.select(key).distinct().collect()}
-    present = set(present)
-    if present:
-        with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            balanced(ordered, [key]).write.insertInto(lh.name(table), overwrite=True)
-    for value in values:
-        if value not in present:
-            drop_partition(lh, spark, table, key, value)
-
-
-def drop_partition(lh: Lakehouse, spark: SparkSession, table: str, key: str, value) -> None:
-    literal = "NULL" if value is None else f"'{value}'"
-    if value is None:
-        literal = "'__HIVE_DEFAULT_PARTITION__'"
-    spark.sql(f"ALTER TABLE {lh.name(table)} DROP IF EXISTS PARTITION ({key} = {literal})")
+    old = stored_table(lh, spark, table)
+    new = _new_version(lh, spark, table, spark.table(old).schema, [key], old)
+    listed = {_NO_VALUE if v is None else str(v) for v in values}
+    kept = [(value, folder) for value, folder in _partitions(spark, old, key).items()
+            if value not in listed]
+    if kept:
+        spark.sql(f"ALTER TABLE {new} ADD " + " ".join(
+            f"PARTITION ({key} = {'NULL' if value == _NO_VALUE else _quoted(value)}) "
+            f"LOCATION {_quoted(folder)}" for value, folder in kept))
+    _insert(lh, new, df, [key])
+    _publish(lh, spark, table, new, lh.read(spark, table).columns, old)
 
 
 def overwrite_table(lh: Lakehouse, table: str, df: DataFrame,
                     partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table with ``df``, which may read the table.
+    """Replace a whole table with ``df``, which may read the table; create it if missing.
 
-    The rows are written to a folder of their own first, and only then does the
-    table's name point there.  A write that fails leaves the old table as it was;
-    the old files stay for queries still reading them.
+    Columns that the table had before keep their comments, defaults and order.
     """
     spark = df.sparkSession
-    lh.ensure_namespace(spark)
-    root = lh.location or spark.conf.get("spark.sql.warehouse.dir")
-    folder = f"{root}/{table}-{uuid.uuid4().hex[:12]}"
-    ordered = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
-    writer = balanced(ordered, partition_by).write.format(lh.fmt)
-    (writer.partitionBy(*partition_by) if partition_by else writer).save(folder)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {lh.name(table)}")
-    spark.sql(f"CREATE TABLE {lh.name(table)} ({columns}) USING {lh.fmt}{parts} "
-              f"LOCATION '{folder}'")
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {lh.name(table)}")
+    if not lh.exists(spark, table):
+        create_table_as(lh, table, df, partition_by)
+        return
+    old = stored_table(lh, spark, table)
+    before = {f.name: f for f in spark.table(old).schema.fields}
+    schema = T.StructType([T.StructField(f.name, f.dataType, True, before[f.name].metadata
+                                         if f.name in before else f.metadata)
+                           for f in df.schema.fields])
+    new = _new_version(lh, spark, table, schema, partition_by, old)
+    _insert(lh, new, df, partition_by)
+    order = [c for c in lh.read(spark, table).columns if c in df.columns]
+    _publish(lh, spark, table, new, order + [c for c in df.columns if c not in order], old)
