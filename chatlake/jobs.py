@@ -16,15 +16,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.functions.labels import is_filled
+from chatlake.functions.times import parse_export_time
+from chatlake.operators.usersets import compare_sender_keys, extend_sender_keys, sender_keys
+from chatlake.plans import conversations as C
 from chatlake.plans import gold as G
 from chatlake.plans import quality as Q
 from chatlake.plans import reports as R
 from chatlake.plans import silver as S
 from chatlake.plans import users as U
-from chatlake.sources.catalog import Lakehouse, create_table_as
+from chatlake.plans.audit import audited_load
+from chatlake.plans.daily import daily_run, merge_batch_into_gold
+from chatlake.plans.repair import reconcile_predictions, repair_silver
+from chatlake.sources.catalog import Lakehouse, create_table_as, overwrite_table
 from chatlake.sources.exports import (read_chat_export, read_load_log, read_predict_export,
                                       read_silver)
-from chatlake.functions.times import parse_export_time
 
 # The day the daily refresh runs for when no date is given: the morning after
 # the last complete day of the exported history.
@@ -131,11 +137,15 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine unreadable time cells of both exports; returns the quarantined cells."""
+    """Set unreadable time cells of both exports aside, and store the readable rows as tables.
+
+    Returns the cells set aside.
+    """
     lh = Lakehouse.scratch(spark)
     lh.ensure_namespace(spark)
-    Q.quarantine_times(spark, lh, read_chat_export(spark, data_dir), "chat_export")
-    Q.quarantine_times(spark, lh, read_predict_export(spark, data_dir), "predict_export")
+    for name, rows in (("chat_export", read_chat_export(spark, data_dir)),
+                       ("predict_export", read_predict_export(spark, data_dir))):
+        create_table_as(lh, name, Q.quarantine_times(spark, lh, rows, name))
     return lh.read(spark, lh.quarantine)
 
 
@@ -361,7 +371,6 @@ def silver_repartition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chatlake.plans.daily import daily_run
     lh = seeded_lakehouse(spark, data_dir)
     G.rebuild_gold(spark, lh)
     touched = daily_run(spark, lh, read_chat_export(spark, data_dir),
@@ -370,7 +379,6 @@ def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_gold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chatlake.plans.daily import merge_batch_into_gold
     lh = seeded_lakehouse(spark, data_dir)
     G.rebuild_gold(spark, lh)
     result = S.load(spark, lh, read_chat_export(spark, data_dir),
@@ -380,8 +388,6 @@ def merge_gold_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_key_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from chatlake.operators.usersets import extend_sender_keys, sender_keys
-    from chatlake.functions.labels import is_filled
     lh = seeded_lakehouse(spark, data_dir)
     silver = lh.read(spark, lh.silver)
     extend_sender_keys(spark, lh, silver.where(is_filled(F.col("SENDER_ID"))), round_no=1)
@@ -402,3 +408,75 @@ def model_version_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.replay_daily_loads(read_predict_export(spark, data_dir),
                                 read_load_log(spark, data_dir))
+
+
+# ---------------------------------------------------- repairs and insights --
+
+def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply missed edits, add missed predictions, drop repeats; returns silver afterwards."""
+    lh = seeded_lakehouse(spark, data_dir, with_log=False)
+    G.rebuild_gold(spark, lh)
+    repair_silver(spark, lh, read_chat_export(spark, data_dir), read_predict_export(spark, data_dir))
+    return lh.read(spark, lh.silver).select(*INGEST_COLUMNS)
+
+
+def prediction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile_predictions(read_predict_export(spark, data_dir), read_silver(spark, data_dir),
+                                 stored_checkpoint(spark, data_dir))
+
+
+def staged_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the next batch by way of an audit; returns its rows with their verdicts."""
+    lh = seeded_lakehouse(spark, data_dir)
+    judged = audited_load(spark, lh, read_chat_export(spark, data_dir),
+                          read_predict_export(spark, data_dir))
+    return judged.select("ID", "CREATED_TIME", "INTENT_CONFIDENCE", F.col("VERDICT").alias("verdict"))
+
+
+def conversation_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.conversation_sessions(read_silver(spark, data_dir))
+
+
+def intent_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.intent_transitions(read_silver(spark, data_dir))
+
+
+def gold_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both dashboard tables and describe their columns."""
+    lh = seeded_lakehouse(spark, data_dir, with_log=False)
+    G.rebuild_gold(spark, lh)
+    return G.describe_gold(spark, lh)
+
+
+def merge_intent_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the next load's counts into stored gold; returns the day-by-intent table."""
+    lh = seeded_lakehouse(spark, data_dir)
+    G.rebuild_gold(spark, lh)
+    result = S.load(spark, lh, read_chat_export(spark, data_dir),
+                    read_predict_export(spark, data_dir))
+    merge_batch_into_gold(spark, lh, result.rows)
+    return G.read_intents(spark, lh)
+
+
+def dashboard_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from nothing: load the exports, build gold, publish the dashboard's points."""
+    lh = Lakehouse.scratch(spark)
+    S.load(spark, lh, read_chat_export(spark, data_dir), read_predict_export(spark, data_dir))
+    G.rebuild_gold(spark, lh)
+    points = R.dashboard_points(G.read_daily(spark, lh), G.read_intents(spark, lh))
+    overwrite_table(lh, lh.dashboard, points)
+    return lh.read(spark, lh.dashboard)
+
+
+def sender_key_dictionary_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the key dictionary by two loads and compare the keys before and after."""
+    lh = seeded_lakehouse(spark, data_dir)
+    extend_sender_keys(spark, lh, lh.read(spark, lh.silver).where(is_filled(F.col("SENDER_ID"))), 1)
+    create_table_as(lh, "sender_keys_before", sender_keys(spark, lh))
+    chat = read_chat_export(spark, data_dir)
+    loaded = S.load(spark, lh, chat, read_predict_export(spark, data_dir)).rows
+    extend_sender_keys(spark, lh, loaded.where(is_filled(F.col("SENDER_ID"))), 2)
+    extend_sender_keys(spark, lh, chat.where(is_filled(F.col("SENDER_ID"))), 3)
+    create_table_as(lh, "sender_keys_after", sender_keys(spark, lh))
+    return compare_sender_keys(lh.read(spark, "sender_keys_before"),
+                               lh.read(spark, "sender_keys_after"))

@@ -15,7 +15,7 @@ shuffle; nothing loops over days on the driver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from chatlake.operators.usersets import (USER_SET_SCHEMA, count_users, extend_se
                                          merge_blocks, sender_keys, user_blocks)
 from chatlake.plans.silver import with_log_date
 from chatlake.sources.catalog import (Lakehouse, append_by_name, column, create_empty,
-                                      overwrite_table, replace_partitions)
+                                      prepare_table, replace_partitions)
 from chatlake.sources.workspace import materialize
 
 # Comments are for the people who build dashboards, in their language.
@@ -122,7 +122,8 @@ def mark_refreshed(spark: SparkSession, lh: Lakehouse, run_id: int) -> None:
         [(run_id, dt.datetime.now().replace(tzinfo=None))], REFRESHED_RUNS_SCHEMA))
 
 
-def _daily_from_sets(totals: DataFrame, blocks: DataFrame) -> DataFrame:
+def daily_from_sets(totals: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The daily table from messages per day and the stored sets of daily users."""
     users = count_users(blocks)
     return (totals.join(users, "log_date", "left")
             .select(F.col("total_messages").cast("long"),
@@ -130,12 +131,15 @@ def _daily_from_sets(totals: DataFrame, blocks: DataFrame) -> DataFrame:
                     "log_date"))
 
 
-def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
+def rebuild_gold(spark: SparkSession, lh: Lakehouse,
+                 audit: Callable[[dict[str, DataFrame]], None] | None = None) -> DataFrame:
     """Rebuild all gold tables from all of silver; returns the daily table.
 
-    The sender dictionary is extended with any new users first; then user
-    sets, the daily table (users read back from the stored sets) and the
-    day-by-intent table are overwritten.  A rerun gives the same tables.
+    The sender dictionary is extended with any new users first.  All tables are
+    written completely before the first one shows its new rows, so a rebuild that
+    fails part way leaves them as they were, in step with each other.  ``audit``
+    gets the new tables by name before that, and stops the rebuild by raising.
+    A rerun gives the same tables.
     """
     ensure_gold_tables(spark, lh)
     loads = (lh.read(spark, lh.load_log).agg(F.max("run_id")).first()[0]
@@ -146,20 +150,22 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     users = materialize(day_users(silver))
     extend_sender_keys(spark, lh, users)
 
-    def sets_then_daily() -> None:
-        overwrite_table(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
-                        ["log_date"])
-        stored_sets = lh.read(spark, lh.user_sets)
-        overwrite_table(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
-                        ["log_date"])
-
-    def intents() -> None:
-        overwrite_table(lh, lh.intents,
-                        daily_intent_stats(silver).select("intent_group", "total_queries",
-                                                          "fallback_queries", "log_date"),
-                        ["log_date"])
-
-    run_concurrently(sets_then_daily, intents)
+    days = ["log_date"]
+
+    def sets_then_daily() -> list[tuple]:
+        sets = prepare_table(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)), days)
+        return [sets, prepare_table(lh, lh.daily, daily_from_sets(daily_totals(silver), sets[0]),
+                                    days)]
+
+    def intents() -> list[tuple]:
+        return [prepare_table(lh, lh.intents, daily_intent_stats(silver), days)]
+
+    first, second = run_concurrently(sets_then_daily, intents)
+    written = dict(zip((lh.user_sets, lh.daily, lh.intents), first + second))
+    if audit:
+        audit({name: rows for name, (rows, _) in written.items()})
+    for _, show in written.values():
+        show()
     if loads:
         mark_refreshed(spark, lh, loads)
     return read_daily(spark, lh)
@@ -189,7 +195,7 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
         replace_partitions(lh, lh.user_sets, user_blocks(users, sender_keys(spark, lh)),
                            "log_date", days)
         stored_sets = lh.read(spark, lh.user_sets).where(F.col("log_date").isin(days))
-        replace_partitions(lh, lh.daily, _daily_from_sets(daily_totals(silver), stored_sets),
+        replace_partitions(lh, lh.daily, daily_from_sets(daily_totals(silver), stored_sets),
                            "log_date", days)
 
     def intents_then_log() -> None:
@@ -203,11 +209,10 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
     run_concurrently(sets_then_daily, intents_then_log)
 
 
-def run_concurrently(*steps) -> None:
+def run_concurrently(*steps) -> list:
     """Run independent write steps as concurrent Spark jobs; re-raise any failure."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for future in [pool.submit(step) for step in steps]:
-            future.result()
+        return [future.result() for future in [pool.submit(step) for step in steps]]
 
 
 def refresh_day(spark: SparkSession, lh: Lakehouse, as_of: dt.date) -> DataFrame:
@@ -238,6 +243,19 @@ def read_intents(spark: SparkSession, lh: Lakehouse) -> DataFrame:
                                              "fallback_queries")
 
 
+def describe_gold(spark: SparkSession, lh: Lakehouse) -> DataFrame:
+    """The columns of both dashboard tables as stored: type, default, comment, and table size."""
+    rows = []
+    for table in (lh.daily, lh.intents):
+        stored = lh.read(spark, table)
+        size = stored.count()
+        rows += [(table, at, f.name, f.dataType.simpleString(), f.metadata.get("CURRENT_DEFAULT"),
+                  f.metadata.get("comment"), size) for at, f in enumerate(stored.schema.fields, 1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, "
+                                 "data_type string, default_value string, comment string, "
+                                 "table_rows long")
+
+
 # ------------------------------------------------------------------ merges --
 
 def merge_daily(stored: DataFrame, delta: DataFrame) -> DataFrame:
@@ -277,7 +295,7 @@ def merge_gold(spark: SparkSession, lh: Lakehouse, delta_totals: DataFrame,
     stored_intents = lh.read(spark, lh.intents).where(F.col("log_date").isin(days))
     intents = materialize(merge_intents(stored_intents, delta_intents))
     replace_partitions(lh, lh.user_sets, sets, "log_date", days)
-    replace_partitions(lh, lh.daily, _daily_from_sets(totals, sets), "log_date", days)
+    replace_partitions(lh, lh.daily, daily_from_sets(totals, sets), "log_date", days)
     replace_partitions(lh, lh.intents, intents, "log_date", days)
 
 

@@ -64,7 +64,8 @@ md AS (SELECT * FROM mp QUALIFY row_number() OVER (PARTITION BY ID ORDER BY _fil
 _FIRST_PREDICTIONS = """
 pd AS (SELECT * FROM @SRC QUALIFY row_number() OVER (PARTITION BY ID ORDER BY _file, _row) = 1)"""
 _LABELLED = """
-en AS (SELECT pd.*, md.SENDER_ID, md.MESSAGE_TYPE, md.MESSAGE_TEXT, md.CHANNEL
+en AS (SELECT pd.*, md.SENDER_ID, md.MESSAGE_TYPE, md.MESSAGE_TEXT, md.CHANNEL,
+              md.ID IS NOT NULL AS matched
        FROM pd LEFT JOIN md ON pd.ID_CHATLOG = md.ID),
 cl AS (SELECT *, CASE WHEN INTENT_NAME = 'fallback' THEN 'fallback'
                       WHEN INTENT_CONFIDENCE IS NOT NULL AND NLU_THRESHOLD IS NOT NULL
@@ -443,6 +444,109 @@ SILVER_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(_column_quality(n, k) for n, k
     ("FINAL_INTENT", "text")])
 
 
+# ---------------------------------------------------- repairs and insights --
+
+def _repaired(column: str) -> str:
+    new = {"CREATED_TIME": "strftime(c.ct, '%Y-%m-%d %H:%M:%S')",
+           "LAST_UPDATED_TIME": "strftime(c.ut, '%Y-%m-%d %H:%M:%S')"}.get(column, f"c.{column}")
+    if column in ("SENDER_ID", "MESSAGE_TYPE", "MESSAGE_TEXT", "CHANNEL"):
+        return f"CASE WHEN c.matched THEN {new} ELSE s.{column} END AS {column}"
+    if column.endswith("_TIME"):
+        return f"coalesce({new}, s.{column}) AS {column}"
+    return f"CASE WHEN c.ID IS NULL THEN s.{column} ELSE {new} END AS {column}"
+
+
+SILVER_COLUMN_NAMES = ["ID", "ID_CHATLOG", "INTENT_NAME", "INTENT_CONFIDENCE", "NLU_THRESHOLD",
+                       "CREATED_TIME", "LAST_UPDATED_TIME", "MODEL_VERSION", "SENDER_ID",
+                       "MESSAGE_TYPE", "MESSAGE_TEXT", "CHANNEL", "FINAL_INTENT"]
+
+SILVER_REPAIR_SQL = _with(_PREDICTIONS, _ALL_FIRST, _MESSAGES, _LABELLED) + f"""
+SELECT {", ".join(map(_repaired, SILVER_COLUMN_NAMES))}
+FROM processed_logs s LEFT JOIN cl c ON s.ID = c.ID
+UNION
+SELECT ID, ID_CHATLOG, INTENT_NAME, INTENT_CONFIDENCE, NLU_THRESHOLD,
+       strftime(ct, '%Y-%m-%d %H:%M:%S'), strftime(ut, '%Y-%m-%d %H:%M:%S'), MODEL_VERSION,
+       SENDER_ID, MESSAGE_TYPE, MESSAGE_TEXT, CHANNEL, FINAL_INTENT
+FROM cl WHERE {_NOT_LOADED.replace('@T', 'cl')}"""
+
+PREDICTION_RECONCILIATION_SQL = _with(_PREDICTIONS) + f""",
+silver AS (SELECT ID, bool_or({_SILVER_TS} IS NOT NULL) AS dated FROM processed_logs GROUP BY ID),
+due AS (SELECT ID, coalesce(bool_or(ct > {_CUTOFF} OR ut > {_CUTOFF}), false)
+               OR {_CUTOFF} IS NULL AS due FROM pp GROUP BY ID),
+nth AS (SELECT ID, _file, row_number() OVER (PARTITION BY ID ORDER BY _file, _row) AS nth FROM pp)
+SELECT _file, CASE WHEN nth > 1 THEN 'repeated' WHEN dated THEN 'in_gold'
+                   WHEN NOT dated THEN 'undated' WHEN due THEN 'pending' ELSE 'missed' END AS fate,
+       count(*) AS rows
+FROM nth LEFT JOIN silver ON nth.ID IS NOT DISTINCT FROM silver.ID
+     LEFT JOIN due ON nth.ID IS NOT DISTINCT FROM due.ID
+GROUP BY ALL"""
+
+_CONVERSATIONS = f"""
+WITH u AS (SELECT DISTINCT *, {_SILVER_TS} AS ts FROM processed_logs
+           WHERE {_USER} AND {_SILVER_TS} IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts <= lag(ts) OVER (PARTITION BY SENDER_ID ORDER BY ts)
+                          + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh FROM u),
+c AS (SELECT *, sum(fresh) OVER (PARTITION BY SENDER_ID ORDER BY ts) AS nth,
+             coalesce(FINAL_INTENT IN ('fallback', 'bot_khong_hieu'), false) AS failure FROM g)"""
+
+CONVERSATION_SESSIONS_SQL = _CONVERSATIONS + """,
+e AS (SELECT *, max(ts) OVER (PARTITION BY SENDER_ID, nth) AS last_ts FROM c)
+SELECT SENDER_ID, min(ts) AS session_start, max(ts) AS session_end, count(*) AS queries,
+       count(*) FILTER (WHERE failure) AS failed,
+       bool_or(failure AND ts = last_ts) AS ended_unanswered
+FROM e GROUP BY SENDER_ID, nth"""
+
+INTENT_TRANSITIONS_SQL = _CONVERSATIONS + """,
+n AS (SELECT FINAL_INTENT AS from_intent, lead(FINAL_INTENT) OVER w AS to_intent,
+             lead(1) OVER w AS more
+      FROM c WINDOW w AS (PARTITION BY SENDER_ID, nth
+                          ORDER BY ts, ID NULLS FIRST, FINAL_INTENT NULLS FIRST)),
+t AS (SELECT from_intent, to_intent, count(*) AS transitions FROM n WHERE more = 1 GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_intent) AS share FROM t"""
+
+STAGED_LOAD_AUDIT_SQL = f"""
+SELECT ID, CREATED_TIME, INTENT_CONFIDENCE,
+       CASE WHEN ID IS NULL THEN 'no_id' WHEN CREATED_TIME IS NULL THEN 'no_time'
+            WHEN INTENT_CONFIDENCE < 0 OR INTENT_CONFIDENCE > 1 THEN 'bad_score'
+            ELSE 'ok' END AS verdict
+FROM ({INCREMENTAL_INGEST_SQL})"""
+
+GOLD_DATA_DICTIONARY_SQL = f"""
+WITH a AS (SELECT count(*) AS n FROM ({GOLD_REBUILD_SQL})),
+b AS (SELECT count(*) AS n FROM ({DAILY_INTENT_STATS_SQL}))
+SELECT 'gold_chat_stats_daily' AS table_name, position, column_name, data_type, default_value,
+       comment, n AS table_rows
+FROM a, (VALUES (1, 'log_date', 'date', NULL, 'Ngày thống kê'),
+                (2, 'total_messages', 'bigint', '0', 'Tổng số tin nhắn'),
+                (3, 'unique_users', 'bigint', NULL, 'User duy nhất (bitmap)'))
+        v(position, column_name, data_type, default_value, comment)
+UNION ALL
+SELECT 'gold_fallback_stats_daily', v.*, n
+FROM b, (VALUES (1, 'log_date', 'date', NULL, 'Ngày thống kê'),
+                (2, 'intent_group', 'string', NULL, 'Nhóm ý định'),
+                (3, 'total_queries', 'bigint', '0', 'Tổng câu hỏi'),
+                (4, 'fallback_queries', 'bigint', '0', 'Số fallback')) v"""
+
+MERGE_INTENT_DELTAS_SQL = f"""
+WITH b AS ({INCREMENTAL_INGEST_SQL}),
+r AS (SELECT {_SILVER_DAY} AS log_date, FINAL_INTENT AS intent_group FROM processed_logs
+      UNION ALL SELECT CAST(CREATED_TIME AS DATE), FINAL_INTENT FROM b)
+SELECT log_date, intent_group, count(*) AS total_queries,
+       count(*) FILTER (WHERE intent_group = 'fallback') AS fallback_queries
+FROM r WHERE log_date IS NOT NULL GROUP BY ALL"""
+
+DASHBOARD_FROM_EXPORTS_SQL = f"""
+WITH b AS (SELECT *, CAST(CREATED_TIME AS DATE) AS log_date FROM ({INITIAL_LOAD_SQL})
+           WHERE CREATED_TIME IS NOT NULL)
+SELECT 'daily_messages' AS chart, CAST(log_date AS VARCHAR) AS label, count(*) AS value
+FROM b GROUP BY log_date
+UNION ALL
+SELECT 'daily_users', CAST(log_date AS VARCHAR), count(DISTINCT CASE WHEN {_USER} THEN SENDER_ID END)
+FROM b GROUP BY log_date
+UNION ALL
+SELECT 'intent_queries', FINAL_INTENT, count(*) FROM b GROUP BY FINAL_INTENT"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query whose result SQL can state exactly."""
     return {name[:-4].lower(): sql for name, sql in globals().items()

@@ -8,7 +8,7 @@ limit take the top rows per partition first (``TakeOrderedAndProject``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.labels import FALLBACK, NOT_UNDERSTOOD, is_filled, nan_to_null
@@ -207,3 +207,16 @@ def model_version_daily(silver: DataFrame) -> DataFrame:
                  F.avg(conf).alias("mean_confidence"),
                  (F.count(F.when(F.col("FINAL_INTENT") == F.lit(FALLBACK), 1))
                   / F.count(F.lit(1))).cast("double").alias("fallback_share")))
+
+
+def dashboard_points(daily: DataFrame, intents: DataFrame) -> DataFrame:
+    """``chart, label, value``: messages and users per day, and queries per intent."""
+    def points(chart: str, rows: DataFrame, label: Column, value: str) -> DataFrame:
+        return rows.select(F.lit(chart).alias("chart"), label.alias("label"),
+                           F.col(value).cast("long").alias("value"))
+
+    day = F.col("log_date").cast("string")
+    totals = intents.groupBy("intent_group").agg(F.sum("total_queries").alias("queries"))
+    return (points("daily_messages", daily, day, "total_messages")
+            .unionByName(points("daily_users", daily, day, "unique_users"))
+            .unionByName(points("intent_queries", totals, F.col("intent_group"), "queries")))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +56,12 @@ class Lakehouse:
     sketches: str = "gold_daily_user_sketches"
     intents: str = "gold_fallback_stats_daily"
     sender_keys: str = "sender_keys"
+    retired_keys: str = "retired_sender_keys"
     refresh_log: str = "gold_refresh_log"
     refreshed_runs: str = "gold_refreshed_runs"
     quarantine: str = "time_quarantine"
+    rejected: str = "rejected_predictions"
+    dashboard: str = "dashboard_points"
 
     @staticmethod
     def scratch(spark: SparkSession) -> Lakehouse:
@@ -239,16 +242,14 @@ def replace_partitions(lh: Lakehouse, table: str, df: DataFrame, key: str,
     _publish(lh, spark, table, new, lh.read(spark, table).columns, old)
 
 
-def overwrite_table(lh: Lakehouse, table: str, df: DataFrame,
-                    partition_by: Sequence[str] = ()) -> None:
-    """Replace a whole table with ``df``, which may read the table; create it if missing.
+def prepare_table(lh: Lakehouse, table: str, df: DataFrame, partition_by: Sequence[str] = ()
+                  ) -> tuple[DataFrame, Callable[[], None]]:
+    """Write new rows for an existing table; returns them and a function that shows them.
 
-    Columns that the table had before keep their comments, defaults and order.
+    Columns that the table had before keep their comments, defaults and order.  ``df``
+    may read the table.
     """
     spark = df.sparkSession
-    if not lh.exists(spark, table):
-        create_table_as(lh, table, df, partition_by)
-        return
     old = stored_table(lh, spark, table)
     before = {f.name: f for f in spark.table(old).schema.fields}
     schema = T.StructType([T.StructField(f.name, f.dataType, True, before[f.name].metadata
@@ -257,4 +258,15 @@ def overwrite_table(lh: Lakehouse, table: str, df: DataFrame,
     new = _new_version(lh, spark, table, schema, partition_by, old)
     _insert(lh, new, df, partition_by)
     order = [c for c in lh.read(spark, table).columns if c in df.columns]
-    _publish(lh, spark, table, new, order + [c for c in df.columns if c not in order], old)
+    order += [c for c in df.columns if c not in order]
+    return spark.table(new), lambda: _publish(lh, spark, table, new, order, old)
+
+
+def overwrite_table(lh: Lakehouse, table: str, df: DataFrame,
+                    partition_by: Sequence[str] = ()) -> None:
+    """Replace a whole table with ``df``, which may read the table; create it if missing."""
+    if lh.exists(df.sparkSession, table):
+        _, show = prepare_table(lh, table, df, partition_by)
+        show()
+    else:
+        create_table_as(lh, table, df, partition_by)

@@ -1,12 +1,10 @@
 """Keep gold tables current while silver grows, as streams over silver's files.
 
-Silver is read as a stream of appended Parquet files.  Streaming aggregation
-keeps running totals in the state store (restart-safe through the stream
-checkpoint); every micro-batch emits only the keys whose totals changed
-(``update`` mode), and ``foreachBatch`` upserts those absolute totals into
-the day-partitioned gold tables, rewriting only the touched days.  Upserting
-absolute totals makes a replayed micro-batch harmless.  Late rows for old days
-are simply more updates: no watermark drops them.
+Silver is read as a stream of appended Parquet files.  Counts per day and intent
+live in the state store, which holds one number per day and intent; each batch
+upserts the absolute totals that changed.  Users are merged into the stored
+daily sets.  Both make a replayed batch harmless and rewrite only the touched
+days.  Late rows for old days are simply more updates: no watermark drops them.
 """
 
 from __future__ import annotations
@@ -17,15 +15,17 @@ from pyspark.sql import types as T
 
 from chatlake.functions.labels import FALLBACK, is_filled
 from chatlake.functions.times import silver_log_date
+from chatlake.operators.usersets import (extend_sender_keys, merge_blocks, sender_keys,
+                                         user_blocks)
 from chatlake.plans import gold as G
 from chatlake.sources.catalog import Lakehouse, create_empty, replace_partitions
 from chatlake.sources.exports import SILVER_SCHEMA
-from chatlake.sources.workspace import materialize
+from chatlake.sources.workspace import materialize, new_folder
 
-DAY_SENDER_SCHEMA = T.StructType([
-    T.StructField("SENDER_ID", T.StringType()),
-    T.StructField("n", T.LongType()),
+DAY_COUNT_SCHEMA = T.StructType([
     T.StructField("log_date", T.DateType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("batch", T.StringType()),
 ])
 
 
@@ -80,29 +80,42 @@ def run_daily_users(spark: SparkSession, silver_path: str, lh: Lakehouse,
                     name: str = "daily_users", files_per_batch: int = 1) -> DataFrame:
     """Per-day messages and exact distinct users, kept current from a stream of silver rows.
 
-    The state store keeps a running count per (day, sender), so a sender seen
-    again adds no user.  Changed pairs are upserted into a day-partitioned
-    table of per-day senders (the day's user set, kept across restarts), and
-    the touched days of the daily gold table are recomputed from it.
+    No state grows with the stream: each batch's users are merged into the stored sets
+    of daily users, and its messages per day are stored under the batch's number.  A
+    replayed batch finds its users in the sets and replaces its own counts, so it changes
+    nothing.  Only the days that a batch touches are written again.
     """
     G.ensure_gold_tables(spark, lh)
-    pairs_table = "gold_day_senders"
-    create_empty(lh, spark, pairs_table, DAY_SENDER_SCHEMA, ["log_date"])
-    pairs = (silver_file_stream(spark, silver_path, files_per_batch)
-             .groupBy("log_date", "SENDER_ID").agg(F.count(F.lit(1)).alias("n")))
+    day_counts = "gold_day_counts"
+    create_empty(lh, spark, day_counts, DAY_COUNT_SCHEMA, ["batch"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        days = _upsert(spark, lh, pairs_table, batch, ["log_date", "SENDER_ID"])
+        # Batches come in a session of their own; a stored copy lets ``spark``, which other
+        # code uses too, make all changes and see them.
+        path = new_folder(spark, "day-senders")
+        G.day_sender_counts(batch).write.parquet(path)
+        pairs = spark.read.parquet(path)
+        counts = pairs.groupBy("log_date").agg(F.sum("n").alias("n"))
+        days = G.days_of(r[0] for r in counts.collect())
         if not days:
             return
-        stored = lh.read(spark, pairs_table).where(F.col("log_date").isin(days))
-        daily = (stored.groupBy("log_date")
-                 .agg(F.sum("n").cast("long").alias("total_messages"),
-                      F.count(F.when(is_filled(F.col("SENDER_ID")), 1)).alias("unique_users")))
-        replace_partitions(lh, lh.daily, materialize(daily), "log_date", days)
+        number = f"{name}-{batch_id}"
+        replace_partitions(lh, day_counts, counts.withColumn("batch", F.lit(number)), "batch",
+                           [number])
+        users = pairs.where(is_filled(F.col("SENDER_ID")))
+        extend_sender_keys(spark, lh, users)
+        touched = F.col("log_date").isin(days)
+        sets = merge_blocks(lh.read(spark, lh.user_sets).where(touched),
+                            user_blocks(users, sender_keys(spark, lh)))
+        replace_partitions(lh, lh.user_sets, sets, "log_date", days)
+        totals = (lh.read(spark, day_counts).where(touched).groupBy("log_date")
+                  .agg(F.sum("n").alias("total_messages")))
+        stored = lh.read(spark, lh.user_sets).where(touched)
+        replace_partitions(lh, lh.daily, G.daily_from_sets(totals, stored), "log_date", days)
 
     root = lh.location or spark.conf.get("spark.sql.warehouse.dir")
-    query = (pairs.writeStream.outputMode("update").foreachBatch(process)
+    query = (silver_file_stream(spark, silver_path, files_per_batch)
+             .writeStream.foreachBatch(process)
              .option("checkpointLocation", f"{root}/_streams/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()

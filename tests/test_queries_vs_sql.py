@@ -12,7 +12,8 @@ NAMES = sorted(n for n in SQL if hasattr(jobs, n))
 STATEFUL = {"gold_backfill_by_day", "gold_rebuild", "daily_user_sets", "gold_refresh_day",
             "gold_serving_export", "incremental_ingest", "initial_load", "next_checkpoint",
             "restart_after_stop", "scheduled_daily_run", "merge_gold_deltas",
-            "silver_repartition_by_day", "time_parse_quarantine"}
+            "silver_repartition_by_day", "time_parse_quarantine", "staged_load_audit",
+            "gold_data_dictionary", "merge_intent_deltas", "dashboard_from_exports"}
 
 
 def _check(spark, data_dir, name):

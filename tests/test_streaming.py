@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chatlake.plans import gold as G
@@ -10,6 +12,7 @@ from chatlake.sources.catalog import Lakehouse
 from chatlake.sources.exports import PREDICT_EXPORT_SCHEMA, SILVER_SCHEMA
 from chatlake.sources.workspace import new_folder
 from chatlake.streaming.exports import run_catch_up, run_dedup_stream
+from chatlake.streaming import gold as streaming_gold
 from chatlake.streaming.gold import run_daily_users, run_intent_counts
 from test_pipeline import exports
 
@@ -127,3 +130,23 @@ def test_first_copies_are_chosen_by_file_name_not_arrival(spark):
     out = run_dedup_stream(spark, folder, Lakehouse.scratch(spark))
     got = sorted((r.ID or -1, r.INTENT_NAME) for r in out.collect())
     assert got == sorted((r.ID or -1, r.INTENT_NAME) for r in S.dedup_predictions(df).collect())
+
+
+def test_a_batch_that_stopped_part_way_counts_once(spark, monkeypatch):
+    rows = [(i, 1, "x", 0.5, 0.5, "2024-07-02 10:00:00", "", "v", f"s{i % 5}", "text", "t", "web",
+             "a") for i in range(20)]
+    silver = spark.createDataFrame(rows, SILVER_SCHEMA)
+    folder = new_folder(spark, "silver-replay")
+    silver.coalesce(1).write.parquet(folder)
+    lh, replace = Lakehouse.scratch(spark), streaming_gold.replace_partitions
+
+    def fail_at_last(lh, table, *args):
+        if table == lh.daily:
+            raise RuntimeError("stopped before the last step")
+        replace(lh, table, *args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming_gold, "replace_partitions", fail_at_last)
+        with pytest.raises(Exception, match="stopped before the last step"):
+            run_daily_users(spark, folder, lh)
+    assert run_daily_users(spark, folder, lh).collect() == [(dt.date(2024, 7, 2), 20, 5)]
