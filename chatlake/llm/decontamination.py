@@ -215,13 +215,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6,
         words = mine.select(F.explode(terms("question", "answer")).alias("word")).distinct()
         idf = {r["word"].encode(): r["idf"] for r in known.join(words, "word").collect()}
         rows = [(r["item_id"], r["question"], r["answer"]) for r in mine.collect()]
-        index = spark.sparkContext.broadcast(ItemIndex(rows, idf, usual, threshold))
+        # Plain values travel to workers that lack this module; each task builds its index.
+        parts = spark.sparkContext.broadcast((rows, idf, usual))
 
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], parts=parts) -> Iterator[pa.RecordBatch]:
+            index = ItemIndex(*parts.value, threshold)
             for batch in batches:
-                out = [(i.as_py(), index.value.ids[item], score, overlap)
+                out = [(i.as_py(), index.ids[item], score, overlap)
                        for i, text in zip(*batch.columns)
-                       for item, (overlap, score) in _leaks(index.value, text.as_py(), threshold,
+                       for item, (overlap, score) in _leaks(index, text.as_py(), threshold,
                                                             min_overlap).items()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, (

@@ -190,10 +190,15 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     Targets that can't be met within a twentieth, as that of a domain without
     tokens, are reported by a warning; the others then come as close as they can.
 
+    Without any labelled text every document has the rate 1 and unknown domains.
     Tokens are words without full stops and commas.  A NULL or empty text has one
     empty word and hardly matters.  Columns called like the new ones are replaced,
     all others stay.
     """
+    if labelled.where("domain IS NOT NULL").isEmpty():
+        return docs.withColumns({"n_tokens": F.size(_words(F.col(text_column))).cast("long"),
+                                 "domains": F.lit(None).cast("map<string,double>"),
+                                 "rate": F.lit(1.0)})
     classifier = learn_domains(labelled, text_column)
     wanted = [max(0.0, targets.get(d, 0.0)) for d in classifier.domains]
     if not sum(wanted):

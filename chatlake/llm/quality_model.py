@@ -231,6 +231,8 @@ def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
     trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"),
                                             F.max("toxic").alias("toxic"))
                .where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select("doc_id"))
+    # Stored, the ids have a known size: while small, they are sent to the texts, not the reverse.
+    trusted = materialize(trusted)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards, bits = -(-n_bytes // _SHARD_BYTES), min(64, max(32, n_bytes.bit_length() + 14))

@@ -65,7 +65,8 @@ class SplicingCounter:
                                    len(text[start:cut].encode()) if cut else float("inf"))
             if cut is None:
                 return total
-            start, since = nominal, cut
+            # After a long search for the cut, begin shortly before it, not where the search began.
+            start, since = max(nominal, cut - self.overlap), cut
 
     @staticmethod
     def _between(pieces, first: int, end: float) -> int:
