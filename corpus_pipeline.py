@@ -3,6 +3,11 @@
 Each stage takes the documents that the one before kept and reads the other
 tables (labels, benchmark) from the folder.  Between stages the documents lie as
 Parquet in the session's shared checkpoint folder.
+
+Decisions hold for a document's id and text together.  So documents without an id,
+and different texts that share one, are judged each by itself.  A NULL text counts as
+empty.  Every stage keeps all columns, whatever their names, and returns an empty table
+for an empty one.
 """
 
 from __future__ import annotations
@@ -19,32 +24,62 @@ from chatlake.llm.simhash import near_duplicates
 from chatlake.sources.workspace import materialize
 
 
+_ROW = "_id_and_text"
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(_ROW, F.xxhash64("doc_id", "text"))
+
+
+def _without(marked: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose mark is not in ``dropped.doc_id``.
+
+    Stored first, a short list of marks is sent to the texts, not the reverse.
+    """
+    marks = materialize(dropped.select(F.col("doc_id").alias(_ROW)).distinct())
+    return marked.join(marks, _ROW, "left_anti")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose perplexity under a model of trusted text is too high."""
-    verdicts = classify(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    rejected = verdicts.where("NOT accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+    """Drop documents whose perplexity under a model of trusted text is too high.
+
+    Without trusted texts, only those without any word go.
+    """
+    marked = _marked(docs)
+    labels = (marked.select("doc_id", _ROW)
+              .join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+              .select(F.col(_ROW).alias("doc_id"), "quality", "toxic"))
+    verdicts = classify(marked, labels, id_column=_ROW)
+    return _without(marked, verdicts.where("NOT accepted")).drop(_ROW)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove lines that five documents or more share from all but one of them."""
-    return (drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rest = F.struct(F.lit(0).alias("_"), *others).alias("_rest")
+    kept = drop_common_lines(docs.select("doc_id", "text", rest))
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"),
+           "n_chars": F.length("text").cast("long").alias("n_chars")}
+    return kept.select(*[new.get(c, F.col(f"_rest.`{c}`")) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicates(docs, shingle=4, max_bits=4)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    """Keep one document of each group of near-duplicates, and of rows that are repeated."""
+    marked = _marked(docs)
+    groups = near_duplicates(marked, shingle=4, max_bits=4, id_column=_ROW)
+    kept = _without(marked, groups.where("component_id < doc_id"))
+    repeated = materialize(marked.groupBy(_ROW).count().where("count > 1").select(_ROW))
+    return (kept.join(repeated, _ROW, "left_anti")
+            .unionByName(kept.join(repeated, _ROW, "left_semi").dropDuplicates([_ROW])).drop(_ROW))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
+    marked = _marked(docs)
     question, answer = split_item(F.col("text"))
     items = spark.read.parquet(f"{folder}/benchmark.parquet").select(
         "item_id", question.alias("question"), answer.alias("answer"))
-    return docs.join(find_leaks(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    return _without(marked, find_leaks(marked, items, id_column=_ROW)).drop(_ROW)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -52,6 +87,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     The fraction of a rate is the chance of one more copy, drawn by a hash of
     the text, so a rerun draws the same.  Clean documents have a copy at least.
+    Without labels every document has one.
     """
     labelled = domain_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     mixed = mix_to_targets(docs, labelled, DOMAIN_TARGETS, whole="clean")
