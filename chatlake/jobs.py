@@ -21,12 +21,14 @@ from chatlake.functions.times import parse_export_time
 from chatlake.operators.usersets import compare_sender_keys, extend_sender_keys, sender_keys
 from chatlake.plans import conversations as C
 from chatlake.plans import gold as G
+from chatlake.plans import outcomes as O
 from chatlake.plans import quality as Q
 from chatlake.plans import reports as R
 from chatlake.plans import silver as S
 from chatlake.plans import users as U
 from chatlake.plans.audit import audited_load
 from chatlake.plans.daily import daily_run, merge_batch_into_gold
+from chatlake.plans.history import extend_history, read_history
 from chatlake.plans.repair import reconcile_predictions, repair_silver
 from chatlake.sources.catalog import Lakehouse, create_table_as, overwrite_table
 from chatlake.sources.exports import (read_chat_export, read_load_log, read_predict_export,
@@ -480,3 +482,32 @@ def sender_key_dictionary_stability(spark: SparkSession, data_dir: str) -> DataF
     create_table_as(lh, "sender_keys_after", sender_keys(spark, lh))
     return compare_sender_keys(lh.read(spark, "sender_keys_before"),
                                lh.read(spark, "sender_keys_after"))
+
+
+def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what became of every message as a table."""
+    lh = Lakehouse.scratch(spark)
+    create_table_as(lh, "message_outcomes", O.message_outcomes(
+        read_chat_export(spark, data_dir), read_predict_export(spark, data_dir)))
+    return lh.read(spark, "message_outcomes")
+
+
+def threshold_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.threshold_what_if(read_silver(spark, data_dir))
+
+
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard's drill-down as a table."""
+    lh = Lakehouse.scratch(spark)
+    create_table_as(lh, "gold_usage_cube", O.usage_cube(read_silver(spark, data_dir)))
+    return lh.read(spark, "gold_usage_cube")
+
+
+def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history of all files but the newest, then extend it by that one."""
+    lh = Lakehouse.scratch(spark)
+    exported = read_predict_export(spark, data_dir)
+    newest = exported.agg(F.max("_file")).first()[0]
+    extend_history(spark, lh, exported.where(F.col("_file") < F.lit(newest)))
+    extend_history(spark, lh, exported.where(F.col("_file") == F.lit(newest)))
+    return read_history(spark, lh)

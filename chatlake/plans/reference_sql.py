@@ -546,6 +546,56 @@ FROM b GROUP BY log_date
 UNION ALL
 SELECT 'intent_queries', FINAL_INTENT, count(*) FROM b GROUP BY FINAL_INTENT"""
 
+MESSAGE_OUTCOMES_SQL = f"""
+WITH m AS ({DEDUP_MESSAGES_SQL}), p AS ({ENRICH_PREDICTIONS_SQL}), c AS ({CLASSIFY_INTENT_SQL}),
+n AS (SELECT ID_CHATLOG, count(*) AS predictions,
+             count(*) FILTER (WHERE FINAL_INTENT IN ('fallback', 'bot_khong_hieu')) AS failed,
+             count(FINAL_INTENT) AS labelled
+      FROM p JOIN c ON p.ID IS NOT DISTINCT FROM c.ID GROUP BY ID_CHATLOG)
+SELECT ID, SENDER_ID, created_time, MESSAGE_TYPE, CHANNEL, coalesce(predictions, 0) AS predictions,
+       coalesce(failed, 0) AS failed,
+       CASE WHEN predictions IS NULL THEN 'not_classified' WHEN labelled > failed THEN 'answered'
+            WHEN failed > 0 THEN 'failed' ELSE 'no_label' END AS outcome
+FROM m LEFT JOIN n ON m.ID = n.ID_CHATLOG"""
+
+THRESHOLD_WHAT_IF_SQL = """
+WITH s AS (SELECT MODEL_VERSION,
+                  CASE WHEN NOT isnan(INTENT_CONFIDENCE) THEN INTENT_CONFIDENCE END AS score,
+                  CASE WHEN NOT isnan(NLU_THRESHOLD) THEN NLU_THRESHOLD END AS today
+           FROM processed_logs WHERE INTENT_NAME IS DISTINCT FROM 'fallback'),
+r AS (SELECT MODEL_VERSION, CAST(pct AS INTEGER) AS threshold_pct,
+             coalesce(score < CAST(pct AS DOUBLE) / 100, false) AS rejects,
+             coalesce(score < today, false) AS now
+      FROM s, range(101) t(pct))
+SELECT MODEL_VERSION, threshold_pct, count(*) AS predictions,
+       count(*) FILTER (WHERE rejects) AS rejected,
+       count(*) FILTER (WHERE rejects AND NOT now) AS newly_rejected,
+       count(*) FILTER (WHERE now AND NOT rejects) AS newly_accepted
+FROM r GROUP BY ALL"""
+
+USAGE_CUBE_SQL = _with(_SILVER_DATED) + f""",
+d AS (SELECT CAST(date_trunc('month', log_date) AS DATE) AS month, CHANNEL AS channel,
+             FINAL_INTENT AS intent_group, CASE WHEN {_USER} THEN SENDER_ID END AS sender
+      FROM sd)
+SELECT CASE grouping(month, channel, intent_group)
+         WHEN 0 THEN 'month,channel,intent_group' WHEN 1 THEN 'month,channel'
+         WHEN 2 THEN 'month,intent_group' WHEN 3 THEN 'month' WHEN 4 THEN 'channel,intent_group'
+         WHEN 5 THEN 'channel' WHEN 6 THEN 'intent_group' ELSE 'total' END AS level,
+       month, channel, intent_group, count(*) AS queries,
+       count(*) FILTER (WHERE intent_group IN ('fallback', 'bot_khong_hieu')) AS failed,
+       count(DISTINCT sender) AS users
+FROM d GROUP BY CUBE (month, channel, intent_group) HAVING count(*) > 0"""
+
+PREDICTION_HISTORY_SQL = _with(_PREDICTIONS) + """,
+v AS (SELECT *, row(ID_CHATLOG, INTENT_NAME, INTENT_CONFIDENCE, NLU_THRESHOLD, MODEL_VERSION) AS now
+      FROM pp WHERE ID IS NOT NULL),
+s AS (SELECT *, lag(now) OVER w IS DISTINCT FROM now OR row_number() OVER w = 1 AS starts
+      FROM v WINDOW w AS (PARTITION BY ID ORDER BY _file, _row))
+SELECT ID, CAST(row_number() OVER w AS INTEGER) AS version, ID_CHATLOG, INTENT_NAME,
+       INTENT_CONFIDENCE, NLU_THRESHOLD, MODEL_VERSION, _file AS valid_from,
+       lead(_file) OVER w AS valid_to
+FROM s WHERE starts WINDOW w AS (PARTITION BY ID ORDER BY _file, _row)"""
+
 
 def reference_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, for every query whose result SQL can state exactly."""
