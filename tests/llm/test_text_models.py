@@ -1,8 +1,9 @@
 """Token counts, chat windows, quality, anomalies, decontamination and mixing."""
 
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 import sentencepiece
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from chatlake.llm.chat_windows import format_windows, read_back, read_turns, unescape
 from chatlake.llm.decontamination import ItemIndex, find_leaks, fold
 from chatlake.llm.mixing import learn_domains, mix_to_targets
-from chatlake.llm.quality_model import classify
+from chatlake.llm.quality_model import classify, discounts, fit, perplexities
 from chatlake.llm.rule_anomalies import judge_documents, statistics
 from chatlake.llm.token_counts import SplicingCounter, count_tokens
 from corpus_pipeline import mix_domains
@@ -130,6 +131,51 @@ def test_quality_and_anomalies_of_odd_rows(spark, labels):
     assert classify(odd.limit(0), labels).count() == 0
 
 
+def plain_perplexities(learned: list[str], texts: list[str], keep_single: bool) -> list[float | None]:
+    """Interpolated modified Kneser-Ney over words and pairs, word by word."""
+    def pairs_of(text):
+        words = ["</s>", *text.split(), "</s>"]
+        return list(zip(words, words[1:]))
+
+    def taken(counts):
+        sizes = Counter(counts.values())
+        return discounts(*[sizes[i] for i in (1, 2, 3, 4)])
+
+    pairs = Counter(p for text in learned for p in pairs_of(text))
+    before = Counter(v for _, v in pairs)
+    off_pairs, off_words = taken(pairs), taken(before)
+    if not keep_single:
+        off_pairs[1] = 1
+    rest = sum(off_words[min(3, n)] for n in before.values()) / len(pairs) / (len(before) + 1)
+
+    def chance(u, v):
+        lower = (before[v] - off_words[min(3, before[v])]) / len(pairs) + rest
+        after = {w: n for (x, w), n in pairs.items() if x == u}
+        if not after:
+            return lower
+        left = sum(off_pairs[min(3, n)] for n in after.values())
+        return (after.get(v, 0) - off_pairs[min(3, after.get(v, 0))] + left * lower) / sum(after.values())
+
+    assert abs(sum(chance("w1", v) for v in [*before, "never seen"]) - 1) < 1e-9
+    logs = [[math.log(chance(u, v)) for u, v in pairs_of(text)] for text in texts]
+    return [math.exp(-sum(x) / len(x)) if len(x) > 1 else None for x in logs]
+
+
+@pytest.mark.parametrize("keep_single,frequent", [(True, 0), (True, 40), (False, 0), (False, 10_000)])
+def test_perplexities_equal_a_plain_model(spark, keep_single, frequent):
+    rng = random.Random(9)
+    weights = [1 / (i + 1) for i in range(60)]
+    texts = [" ".join(f"w{i}" for i in rng.choices(range(60), weights, k=rng.randint(0, 80)))
+             for _ in range(60)] + ["", "other words", "w1 " * 500]
+    rows = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)],
+                                 "doc_id long, lang string, text string").repartition(5)
+    model = fit(rows.where("doc_id < 30"), 3, keep_single, frequent)
+    found = {r.doc_id: r.perplexity for r in perplexities(rows, model).collect()}
+    for i, expected in enumerate(plain_perplexities(texts[:30], texts, keep_single)):
+        assert (found[i] is None if expected is None
+                else math.isclose(found[i], expected, rel_tol=1e-4)), (i, found[i], expected)
+
+
 def test_quality_knows_word_order(spark):
     """Made-up texts in which each word has three possible followers, and the same shuffled.
 
