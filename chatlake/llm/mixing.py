@@ -2,17 +2,20 @@
 
 Documents needn't belong to one domain.  A classifier learned from labelled rows
 gives each one the probabilities of all domains, and nonnegative rates are fitted
-to the documents so that the expected tokens of every domain match its target.
-Only DataFrame operations are used.
+to the documents by projected gradient descent, so that the expected tokens of
+every domain match its target.  Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import warnings
 from dataclasses import dataclass, field
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,44 +23,48 @@ from chatlake.sources.workspace import materialize
 
 # Full stops and commas end words as blanks do; other signs can tell junk from prose.
 _BLANKS = " \t\n\x0b\f\r.,"
-_MOST_HITS = 6
+# A document with at least this chance of belonging to the protected domain is kept whole.
+_FAIR_CHANCE = 0.1
+
+
+def _constant(value: object, kind: str) -> Column:
+    """A nested constant, read once when the query is planned."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 @dataclass
 class DomainClassifier:
-    """Naive Bayes over how many of each domain's typical words a text holds."""
+    """Logistic regression on how much the typical words of each domain weigh in a text."""
 
     domains: list[str]
-    priors: list[float]
-    typical: list[list[str]] = field(repr=False)
-    # log P(hits | domain), by the list of typical words, the domain and the hits
-    tables: list[list[list[float]]] = field(repr=False)
-
-    def posteriors(self, hits: list[Column]) -> Column:
-        """Array of the domains' probabilities, in the order of ``domains``."""
-        logs = []
-        for d, prior in enumerate(self.priors):
-            total: Column = F.lit(math.log(prior))
-            for n, table in zip(hits, self.tables):
-                total = total + F.element_at(F.array(*map(F.lit, table[d])), n + 1)
-            logs.append(total)
-        weights = F.transform(F.array(*logs), lambda x: F.exp(x - F.array_max(F.array(*logs))))
-        return F.transform(weights, lambda x: x / F.aggregate(weights, F.lit(0.0),
-                                                              lambda a, b: a + b))
+    # log-ratio of each typical word's share of texts in a domain and elsewhere, 0 if not typical
+    weights: dict[str, list[float]] = field(repr=False)
+    intercepts: list[float] = field(default_factory=list)
+    slopes: list[list[float]] = field(default_factory=list, repr=False)
+
+    def evidence(self, words: Column) -> Column:
+        """Array of the summed weights per domain; a word counts once per text."""
+        none = F.array(*[F.lit(0.0)] * len(self.domains))
+        if not self.weights:
+            return none
+        found = F.array_intersect(words, _constant(list(self.weights), "array<string>"))
+        table = _constant(self.weights, "map<string,array<double>>")
+        return F.aggregate(found, none, lambda total, word: F.zip_with(
+            total, F.element_at(table, word), lambda a, b: a + b))
+
+    def posteriors(self, evidence: Column) -> Column:
+        """Array of the domains' probabilities in thousandths, in the order of ``domains``."""
+        logs = F.array(*[sum((evidence[i] * F.lit(s) for i, s in enumerate(slopes)), F.lit(start))
+                         for start, slopes in zip(self.intercepts, self.slopes)])
+        weights = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
+        total = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
+        return F.transform(weights, lambda x: F.round(x / total, 3))
 
 
 def _words(text: Column) -> Column:
     return F.split(F.trim(F.coalesce(text, F.lit("")), F.lit(_BLANKS)), f"[{_BLANKS}]+")
 
 
-def _hits(words: Column, typical: list[str]) -> Column:
-    """How many of the typical words occur, with all high numbers as one."""
-    if not typical:
-        return F.lit(0)
-    return F.least(F.size(F.array_intersect(words, F.array(*map(F.lit, typical)))),
-                   F.lit(_MOST_HITS))
-
-
 def _evidence(here: Column, elsewhere: Column, share: float) -> Column:
     """Log-likelihood ratio of a word's spread over texts against a domain's ``share`` of them."""
     both = F.log(here + elsewhere)
@@ -66,55 +73,63 @@ def _evidence(here: Column, elsewhere: Column, share: float) -> Column:
     return F.coalesce(inside, F.lit(0.0)) + F.coalesce(outside, F.lit(0.0))
 
 
+def _typical_words(rows: DataFrame, domains: list[str], most: int, lift: float,
+                   evidence: float) -> dict[str, list[float]]:
+    """Weights of the words that are telling of a domain, from ``domain, words``."""
+    sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().collect()}
+    every = sum(sizes.values())
+    seen = (rows.select("domain", F.explode("words").alias("word")).where("word <> ''")
+            .groupBy("word").agg(F.count(F.lit(1)).alias("n"),
+                                 *[F.count_if(F.col("domain") == d).alias(f"n{i}")
+                                   for i, d in enumerate(domains)]))
+    weights: dict[str, list[float]] = {}
+    for i, domain in enumerate(domains):
+        size = sizes.get(domain, 0)
+        here, elsewhere = F.col(f"n{i}"), F.col("n") - F.col(f"n{i}")
+        found = _evidence(here, elsewhere, size / max(1, every))
+        ratio = F.log((here + 0.5) / (size + 1)) - F.log((elsewhere + 0.5) / (every - size + 1))
+        best = (seen.select("word", ratio.alias("weight"), found.alias("found"))
+                .where((F.col("weight") >= math.log(lift)) & (F.col("found") >= evidence))
+                .orderBy(F.desc("found"), "word").limit(most))
+        for r in best.collect():
+            weights.setdefault(r["word"], [0.0] * len(domains))[i] = r["weight"]
+    return weights
+
+
 def learn_domains(labelled: DataFrame, text_column: str = "text", domain_column: str = "domain",
-                  typical_words: int = 100, lift: float = 4.0,
-                  evidence: float = 10.0) -> DomainClassifier:
+                  typical_words: int = 500, lift: float = 2.0,
+                  evidence: float = 6.0) -> DomainClassifier:
     """Learn from all rows of ``labelled``; those with a NULL domain are left out.
 
     A domain's typical words are those whose share of its texts is at least
     ``lift`` times that in all other domains together, at most ``typical_words`` of them.
     ``evidence`` is the log-likelihood ratio that they need, so that rare words don't
     count as typical by chance.
-    Half of the rows choose the words, the other half count how telling they are.
+    Half of the rows choose and weigh the words.  The other half, which they don't fit by
+    chance, fits the regression that turns weights into probabilities.  If a domain
+    is missing in one half, all rows do both.
     """
     rows = materialize(labelled.where(F.col(domain_column).isNotNull())
                        .select(F.col(domain_column).cast("string").alias("domain"),
                                F.array_distinct(_words(F.col(text_column))).alias("words"))
                        .withColumn("half", F.pmod(F.xxhash64("words"), F.lit(2))))
-    sizes = {(r["domain"], r["half"]): r["count"]
-             for r in rows.groupBy("domain", "half").count().collect()}
-    domains = sorted({d for d, _ in sizes})
+    held = {(r["domain"], r["half"]) for r in rows.select("domain", "half").distinct().collect()}
+    domains = sorted({d for d, _ in held})
     if not domains:
         raise ValueError("no labelled text has a domain")
-    seen = (rows.where("half = 0").select("domain", F.explode("words").alias("word"))
-            .groupBy("word").agg(*[F.count_if(F.col("domain") == d).alias(f"n{i}")
-                                   for i, d in enumerate(domains)]))
-    first_half = [sizes.get((d, 0), 0) for d in domains]
-    typical = []
-    for i, size in enumerate(first_half):
-        here: Column = F.col(f"n{i}")
-        elsewhere: Column = F.lit(0)
-        for j in range(len(domains)):
-            if j != i:
-                elsewhere = elsewhere + F.col(f"n{j}")
-        others = sum(first_half) - size
-        found = _evidence(here, elsewhere, size / max(1, size + others))
-        telling = here / max(1, size) >= lift * elsewhere / max(1, others)
-        best = (seen.where(telling & (found >= evidence))
-                .orderBy(F.desc(found), "word").limit(typical_words).select("word"))
-        typical.append([r["word"] for r in best.collect()])
-    counted = rows.where("half = 1").select(
-        "domain", *[_hits(F.col("words"), t).alias(f"h{i}") for i, t in enumerate(typical)])
-    tables = []
-    for i in range(len(domains)):
-        found = {(r["domain"], r[f"h{i}"]): r["count"]
-                 for r in counted.groupBy("domain", f"h{i}").count().collect()}
-        tables.append([[math.log((found.get((d, h), 0) + 0.1)
-                                 / (sizes.get((d, 1), 0) + 0.1 * (_MOST_HITS + 1)))
-                        for h in range(_MOST_HITS + 1)] for d in domains])
-    every = sum(sizes.values())
-    priors = [sum(n for (x, _), n in sizes.items() if x == d) / every for d in domains]
-    return DomainClassifier(domains, priors, typical, tables)
+    if len(domains) == 1:
+        return DomainClassifier(domains, {}, [0.0], [[0.0]])
+    split = len(held) == 2 * len(domains)
+    known = DomainClassifier(domains, _typical_words(rows.where("half = 0") if split else rows,
+                                                     domains, typical_words, lift, evidence))
+    number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
+    examples = materialize((rows.where("half = 1") if split else rows).select(
+        number.cast("double").alias("label"), known.evidence(F.col("words")).alias("evidence")))
+    model = LogisticRegression(family="multinomial", regParam=1e-3).fit(
+        examples.select("label", array_to_vector("evidence").alias("features")))
+    known.intercepts = [float(x) for x in model.interceptVector.toArray()]
+    known.slopes = [[float(x) for x in row] for row in model.coefficientMatrix.toArray()]
+    return known
 
 
 def _wanted(chances: Column, targets: list[float]) -> Column:
@@ -124,54 +139,63 @@ def _wanted(chances: Column, targets: list[float]) -> Column:
     return F.when(F.array_max(among) == F.array_max(chances), F.transform(among, lambda x: x / total))
 
 
-def _rate(chances: Column, pulls: list[float]) -> Column:
-    rate: Column = F.lit(1.0)
-    for i, pull in enumerate(pulls):
-        rate = rate - chances[i] * F.lit(float(pull))
-    return F.greatest(F.lit(0.0), rate)
-
+def _rate(chances: Column, least: Column, start: float, steps: list[dict]) -> Column:
+    """A document's rate after the given gradient steps, each cut off at ``least``.
 
-def fit_pulls(groups: DataFrame, targets: list[float], most: int = 100) -> list[float]:
-    """What each domain takes off a document's rate of 1, from ``n_tokens, chances``.
-
-    Of all nonnegative rates that give the domains their target shares, these are
-    the closest to 1.  They follow from one number per domain, found by Newton's
-    method on the dual problem; an iteration brings back a few sums.  A domain's
-    surplus counts relative to its target, so rare ones are met as well.
+    All that a step needs is one number per domain, so rates aren't stored between steps.
+    """
+    first = F.greatest(least, F.lit(float(start)))
+    if not steps:
+        return first
+
+    def follow(state: Column, step: Column) -> Column:
+        rate = state["rate"] + step["momentum"] * (state["rate"] - state["before"])
+        for i in range(len(steps[0]["pull"])):
+            rate = rate - chances[i] * step["pull"][i]
+        return F.struct(F.greatest(least, rate).alias("rate"), state["rate"].alias("before"))
+
+    return F.aggregate(_constant(steps, "array<struct<pull:array<double>,momentum:double>>"),
+                       F.struct(first.alias("rate"), first.alias("before")), follow,
+                       lambda state: state["rate"])
+
+
+def fit_rates(groups: DataFrame, goals: list[float], start: float = 1.0,
+              most: int = 100) -> list[dict]:
+    """Gradient steps towards the goals, from ``n_tokens, chances, least``; see ``_rate``.
+
+    Minimises the squared misses of ``goals``, the wanted tokens per domain as shares of
+    all tokens of ``groups``, over all rates of at least ``least``.  Misses are scaled by
+    how the domains overlap, so that rare ones are met as well and a step of full length
+    never overshoots.  Steps gather momentum until one makes the misses grow.  Each
+    brings back one sum per domain.  After ``most`` steps, goals that ask for many times
+    the tokens of a rare domain can still be a few hundredths off.
     """
-    size = len(targets)
-    pairs = [(i, j) for i in range(size) for j in range(i, size)]
-    goal, slack = np.array(targets), 1e-4 * np.array(targets)
-
-    def look(pulls: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """The dual objective, its slope and its curvature."""
-        n, rate = F.col("n_tokens"), F.col("rate")
-        chance = [F.col("chances")[i] for i in range(size)]
-        used = n * (rate > 0).cast("int")
-        row = groups.withColumn("rate", _rate(F.col("chances"), list(pulls))).agg(
-            F.sum(n), F.sum(n * rate * rate), *[F.sum(n * rate * c) for c in chance],
-            *[F.sum(used * chance[i] * chance[j]) for i, j in pairs]).first()
-        square, *sums = np.array(row[1:], float) / row[0]
-        curve = np.diag(slack)
-        for (i, j), x in zip(pairs, sums[size:]):
-            curve[i, j] += x
-            curve[j, i] = curve[i, j]
-        return (square / 2 + pulls @ goal + slack @ pulls ** 2 / 2,
-                goal + slack * pulls - sums[:size], curve)
-
-    pulls = np.zeros(size)
-    value, slope, curve = look(pulls)
-    step = -np.linalg.solve(curve, slope)
-    for _ in range(most):
-        if np.all(np.abs(slope) <= 1e-3 * goal):
+    size, goal = len(goals), np.array(goals)
+    chance = [F.col("chances")[i] for i in range(size)]
+    n = F.col("n_tokens")
+    total, *sums = groups.agg(F.sum(n), *[F.sum(n * a * b) for a in chance for b in chance]).first()
+    overlap = np.array(sums, float).reshape(size, size) / total
+    scale = np.linalg.inv(overlap + 1e-9 * np.eye(size))
+
+    def look(steps: list[dict]) -> np.ndarray:
+        rate = _rate(F.col("chances"), F.col("least"), start, steps)
+        row = groups.withColumn("rate", rate).agg(*[F.sum(n * F.col("rate") * c) for c in chance])
+        return np.array(row.first(), float) / total
+
+    steps: list[dict] = []
+    before = now = look(steps)
+    speed = 1.0
+    while len(steps) < most and np.any(np.abs(now - goal) > 1e-3 * goal):
+        faster = (1 + math.sqrt(1 + 4 * speed ** 2)) / 2
+        momentum = (speed - 1) / faster
+        pull = scale @ (now + momentum * (now - before) - goal)
+        steps.append({"pull": [float(x) for x in pull], "momentum": momentum})
+        before, now = now, look(steps)
+        grown = (now - goal) @ scale @ (now - goal) > (before - goal) @ scale @ (before - goal)
+        speed = 1.0 if grown else faster
+        if np.all(np.abs(now - before) <= 1e-5 * goal):
             break
-        ahead = look(pulls + step)
-        if ahead[0] <= value + 1e-4 * slope @ step + 1e-12:
-            pulls, (value, slope, curve) = pulls + step, ahead
-            step = -np.linalg.solve(curve, slope)
-        else:
-            step = step / 2
-    return [float(x) for x in pulls]
+    return steps
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
@@ -183,9 +207,11 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     scaled to sum to 1 over the domains that occur in ``labelled``.  Documents
     that most likely belong to a domain without a target get the rate 0, and the
     others are mixed by their chances among the domains with one.  ``rate`` says
-    how often a document should be used: 0 drops it, 2 means twice.  The number of
-    tokens stays the same, unless documents of the domain ``whole`` would get a
-    rate below 1: then all rates grow, so that none of them is lost.
+    how often a document should be used: 0 drops it, 2 means twice.
+
+    Documents with a fair chance of belonging to the domain ``whole`` have a rate of 1 at
+    least.  The number of tokens stays the same, unless these documents alone hold
+    more of that domain than its target allows: then the corpus grows to fit them.
 
     Targets that can't be met within a twentieth, as that of a domain without
     tokens, are reported by a warning; the others then come as close as they can.
@@ -205,39 +231,40 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         raise ValueError("no labelled domain has a target")
     wanted = [w / sum(wanted) for w in wanted]
     scored = docs.withColumn("_words", _words(F.col(text_column)))
-    scored = scored.withColumns({
-        "n_tokens": F.size("_words").cast("long"),
-        "_hits": F.array(*[_hits(F.col("_words"), t) for t in classifier.typical])}).drop("_words")
-    hits = [F.col("_hits")[i] for i in range(len(classifier.domains))]
     # Stored, each text is classified once, and what follows works on plain numbers.
-    scored = materialize(scored.withColumn("_chances", classifier.posteriors(hits)).drop("_hits"))
-    # Documents with equal chances get equal rates, and there are few different ones.
-    groups = materialize(scored.groupBy("_chances").agg(F.sum("n_tokens").alias("n_tokens"))
-                         .withColumn("chances", _wanted(F.col("_chances"), wanted)))
+    scored = materialize(scored.withColumns({
+        "n_tokens": F.size("_words").cast("long"),
+        "_evidence": classifier.evidence(F.col("_words"))}).drop("_words"))
+    scored = scored.withColumn("_chances", classifier.posteriors(F.col("_evidence"))).drop("_evidence")
     names = F.array(*map(F.lit, classifier.domains))
-    rate = _final_rate(groups, classifier.domains, wanted, whole)
+    rate = _final_rate(scored, classifier.domains, wanted, whole)
     return scored.withColumns({"domains": F.map_from_arrays(names, "_chances"),
                                "rate": rate}).drop("_chances")
 
 
-def _final_rate(groups: DataFrame, domains: list[str], wanted: list[float],
+def _final_rate(scored: DataFrame, domains: list[str], wanted: list[float],
                 whole: str | None) -> Column:
     """The rate as an expression of ``_chances``; warns of targets that it misses."""
+    goals = {d: w for d, w in zip(domains, wanted) if w > 0}
+    fair = F.lit(False)
+    if whole in goals:
+        fair = F.col("_chances")[domains.index(whole)] >= _FAIR_CHANCE
+    least = F.when(fair, 1.0).otherwise(0.0)
+    # Documents with equal chances get equal rates.
+    groups = materialize(scored.groupBy("_chances").agg(F.sum("n_tokens").alias("n_tokens"))
+                         .withColumns({"chances": _wanted(F.col("_chances"), wanted), "least": least}))
     kept = groups.where("chances IS NOT NULL")
-    every, left = groups.agg(F.sum("n_tokens"), F.sum(F.when(F.col("chances").isNotNull(),
-                                                             F.col("n_tokens")))).first()
+    every = groups.agg(F.sum("n_tokens")).first()[0]
+    at = list(goals).index(whole) if whole in goals else 0
+    left, held = kept.agg(F.sum("n_tokens"), F.sum(
+        F.col("n_tokens") * F.col("least") * F.col("chances")[at])).first()
     if not left:
         return F.lit(0.0)
-    goals = {d: w for d, w in zip(domains, wanted) if w > 0}
-    pulls = fit_pulls(kept, list(goals.values()))
-    rate = F.coalesce(_rate(_wanted(F.col("_chances"), wanted), pulls), F.lit(0.0)) * (every / left)
-    if whole in goals:
-        likely = F.col("_chances")[domains.index(whole)] == F.array_max("_chances")
-        least = groups.where(likely).agg(F.min(rate)).first()[0]
-        if least is not None and least < 1:
-            # Beyond twice the tokens, the few documents between two domains are lifted alone.
-            rate = rate / max(least, 0.5)
-            rate = F.when(likely, F.greatest(rate, F.lit(1.0))).otherwise(rate)
+    shares = list(goals.values())
+    size = max(every, held / shares[at]) / left
+    steps = fit_rates(kept, [size * share for share in shares], size)
+    found = _wanted(F.col("_chances"), wanted)
+    rate = F.when(found.isNotNull(), _rate(found, least, size, steps)).otherwise(0.0)
     used = kept.withColumn("used", rate * F.col("n_tokens"))
     total, *sums = used.agg(F.sum("used"), *[F.sum(F.col("used") * F.col("chances")[i])
                                              for i in range(len(goals))]).first()

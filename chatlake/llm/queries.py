@@ -22,8 +22,9 @@ from chatlake.llm.substring_dedup import remove_repeated_passages
 from chatlake.llm.suffix_dedup import remove_repeated_strings
 from chatlake.llm.token_counts import count_tokens
 
-# Shares of all tokens after mixing; no clean document is used less than once.
-DOMAIN_TARGETS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
+# Expected shares of all tokens after mixing; no clean document is used less than once.
+# Clean documents have a small chance of being low in quality too, so that share can't be near 0.
+DOMAIN_TARGETS = {"clean": 0.95, "low_quality": 0.05, "toxic": 0.0}
 CONTEXT_TOKENS = 4096
 # Documents that the domain classifier learns from, at most.
 DOMAIN_SAMPLE = 20_000

@@ -5,13 +5,14 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from chatlake.llm.chat_windows import format_windows, read_back, read_turns, unescape
 from chatlake.llm.decontamination import ItemIndex, find_leaks, fold
-from chatlake.llm.mixing import learn_domains, mix_to_targets
+from chatlake.llm.mixing import _rate, fit_rates, learn_domains, mix_to_targets
 from chatlake.llm.quality_model import classify, discounts, fit, perplexities
 from chatlake.llm.rule_anomalies import judge_documents, statistics
 from chatlake.llm.token_counts import SplicingCounter, count_tokens
@@ -276,7 +277,31 @@ def test_corpus_keeps_clean_and_drops_toxic_documents(spark, tmp_path):
 
 def test_typical_words_are_no_chance_finds(docs):
     known = learn_domains(docs.withColumnRenamed("kind", "domain"))
-    assert set(known.typical[known.domains.index("insults")]) == {"moron", "idiot"}
+    insults = known.domains.index("insults")
+    assert {w for w, weights in known.weights.items() if weights[insults]} == {"moron", "idiot"}
+
+
+@pytest.mark.parametrize("goals", [[0.7, 0.25, 0.05], [0.5, 0.3, 0.2], [0.2, 0.3, 0.2]])
+def test_rates_equal_plain_least_squares(spark, goals):
+    """Against many plain gradient steps; the last goals can't be met, as documents have a least rate."""
+    rng = np.random.default_rng(3)
+    chances = rng.dirichlet([0.6, 0.3, 0.1], 80)
+    tokens = rng.integers(1, 1000, 80)
+    least = (chances[:, 0] > 0.8).astype(float)
+    groups = spark.createDataFrame([(int(n), [float(x) for x in c], float(x)) for n, c, x in
+                                    zip(tokens, chances, least)],
+                                   "n_tokens long, chances array<double>, least double").cache()
+    share = chances * (tokens / tokens.sum())[:, None]
+    scale = np.linalg.inv(share.T @ chances)
+    rates = np.ones(80)
+    for _ in range(50_000):
+        rates = np.maximum(least, rates - chances @ scale @ (rates @ share - goals))
+    steps = fit_rates(groups, goals)
+    found = groups.select(_rate(F.col("chances"), F.col("least"), 1.0, steps).alias("rate"), "chances",
+                          "n_tokens", "least").collect()
+    got = sum(r.rate * r.n_tokens * np.array(r.chances) for r in found) / tokens.sum()
+    assert all(r.rate >= r.least for r in found)
+    assert np.allclose(got, rates @ share, atol=2e-3), (got, rates @ share, len(steps))
 
 
 def test_mixing_odd_rows(spark, docs):
