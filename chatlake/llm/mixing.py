@@ -193,7 +193,7 @@ def fit_rates(groups: DataFrame, goals: list[float], start: float = 1.0,
         before, now = now, look(steps)
         grown = (now - goal) @ scale @ (now - goal) > (before - goal) @ scale @ (before - goal)
         speed = 1.0 if grown else faster
-        if np.all(np.abs(now - before) <= 1e-5 * goal):
+        if np.all(np.abs(now - before) <= 3e-4 * goal):
             break
     return steps
 
