@@ -19,10 +19,28 @@ def _days(rows: DataFrame) -> list:
     return [r[0] for r in rows.select("log_date").distinct().collect()]
 
 
+def _blank_users(spark: SparkSession, lh: Lakehouse, table: str, users: DataFrame) -> None:
+    """Take the users' ids and texts out of a table's rows, on the days that have them."""
+    stored = lh.read(spark, table)
+    days = _days(stored.join(users, "SENDER_ID", "left_semi"))
+    if not days:
+        return
+    touched = F.col("log_date").isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col("log_date").isNull()
+    part = stored.where(touched)
+    keep = F.col("erased").isNull()
+    known = users.withColumn("erased", F.lit(True))
+    rows = enrich_left_join(part, known, "SENDER_ID", "SENDER_ID").select(*[
+        F.when(keep, F.col(c)).alias(c) if c in ("SENDER_ID", "MESSAGE_TEXT") else F.col(c)
+        for c in part.columns])
+    replace_partitions(lh, table, rows, "log_date", days)
+
+
 def forget_users(spark: SparkSession, lh: Lakehouse, requests: DataFrame) -> None:
     """Erase the users in ``requests.SENDER_ID``, compared exactly; NULL and '' name nobody.
 
-    Silver loses the users' ids and texts on the days that have them.  The stored sets of
+    Silver and its archive lose the users' ids and texts on the days that have them.  The stored sets of
     daily users lose their bits, and the daily table counts its users anew from the sets.
     The key dictionary loses them last, so a run that stopped part way can be repeated.
     Their keys are never given to anyone else.  Erasing again changes nothing.
@@ -32,19 +50,9 @@ def forget_users(spark: SparkSession, lh: Lakehouse, requests: DataFrame) -> Non
     themselves, and the approximate daily sketches, from which nobody can be taken out.
     """
     users = materialize(requests.select("SENDER_ID").where("SENDER_ID <> ''").distinct())
-    silver = lh.read(spark, lh.silver)
-    known = users.withColumn("erased", F.lit(True))
-    days = _days(silver.join(users, "SENDER_ID", "left_semi"))
-    if days:
-        touched = F.col("log_date").isin([d for d in days if d is not None])
-        if None in days:
-            touched = touched | F.col("log_date").isNull()
-        part = silver.where(touched)
-        keep = F.col("erased").isNull()
-        rows = enrich_left_join(part, known, "SENDER_ID", "SENDER_ID").select(*[
-            F.when(keep, F.col(c)).alias(c) if c in ("SENDER_ID", "MESSAGE_TEXT") else F.col(c)
-            for c in part.columns])
-        replace_partitions(lh, lh.silver, rows, "log_date", days)
+    for table in (lh.silver, lh.archive):
+        if lh.exists(spark, table):
+            _blank_users(spark, lh, table, users)
 
     keys = materialize(sender_keys(spark, lh).join(users, "SENDER_ID", "left_semi"))
     G.ensure_gold_tables(spark, lh)

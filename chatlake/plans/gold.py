@@ -144,7 +144,7 @@ def rebuild_gold(spark: SparkSession, lh: Lakehouse,
     ensure_gold_tables(spark, lh)
     loads = (lh.read(spark, lh.load_log).agg(F.max("run_id")).first()[0]
              if lh.exists(spark, lh.load_log) else None)
-    silver = lh.read(spark, lh.silver)
+    silver = lh.read_loaded(spark)
     # Distinct (day, sender) pairs are far fewer than silver rows; compute them
     # once for both the dictionary and the bitmaps.
     users = materialize(day_users(silver))
@@ -184,7 +184,7 @@ def refresh_gold_days(spark: SparkSession, lh: Lakehouse, days: Sequence[dt.date
     if not days:
         return
     ensure_gold_tables(spark, lh)
-    silver = lh.read(spark, lh.silver).where(F.col("log_date").isin(days))
+    silver = lh.read_loaded(spark).where(F.col("log_date").isin(days))
     # Stored, the days' users have a known size: joined with the dictionary they are
     # broadcast while small, and the dictionary isn't shuffled.
     users = materialize(day_users(silver))
@@ -225,7 +225,7 @@ def refresh_day(spark: SparkSession, lh: Lakehouse, as_of: dt.date) -> DataFrame
 def backfill(spark: SparkSession, lh: Lakehouse, first_day: dt.date, last_day: dt.date) -> None:
     """Refresh day by day, as the daily schedule would have, for every day in range."""
     ensure_gold_tables(spark, lh)
-    span = lh.read(spark, lh.silver).where(F.col("log_date").between(first_day, last_day))
+    span = lh.read_loaded(spark).where(F.col("log_date").between(first_day, last_day))
     extend_sender_keys(spark, lh, day_users(span))
     day, step = first_day, 0
     while day <= last_day:

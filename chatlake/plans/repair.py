@@ -71,11 +71,11 @@ def repair_silver(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame,
 
     Only the days on which rows change, arrive, leave or repeat are rewritten, all at
     once, and their gold rows are computed anew.  A second repair finds nothing to do.
-    Rows without a readable time have a day of their own, None.
+    Rows without a readable time have a day of their own, None.  Archived days stay as they are.
     """
     right = materialize(corrections(chat_raw, predict_raw))
     silver = lh.read(spark, lh.silver)
-    missing = materialize(exclude_loaded(right, silver)).select(*SILVER_COLUMNS, "log_date")
+    missing = materialize(exclude_loaded(right, lh.read_loaded(spark))).select(*SILVER_COLUMNS, "log_date")
     changed = _corrected(silver, right).where("changed")
     days = [r[0] for r in changed.select(F.col("old_date").alias("log_date"))
             .union(changed.select("log_date")).union(missing.select("log_date"))

@@ -266,7 +266,7 @@ def load(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame, predict_raw: D
         raise ValueError("on_mismatch must be 'fail' or 'recreate'")
     exists = lh.exists(spark, lh.silver)
     previous = latest_checkpoint(lh, spark) if exists else None
-    loaded = lh.read(spark, lh.silver) if exists else None
+    loaded = lh.read_loaded(spark) if exists else None
 
     def planned(chat: DataFrame, predict: DataFrame, full: bool, hold=materialize) -> DataFrame:
         b = build_batch(chat, predict, None if full else loaded, None if full else previous,

@@ -50,6 +50,7 @@ class Lakehouse:
     location: str | None = None
     fmt: str = "parquet"
     silver: str = "processed_logs"
+    archive: str = "archived_logs"
     load_log: str = "load_log"
     daily: str = "gold_chat_stats_daily"
     user_sets: str = "gold_daily_user_sets"
@@ -83,6 +84,13 @@ class Lakehouse:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.table(self.name(table))
 
+    def read_loaded(self, spark: SparkSession) -> DataFrame:
+        """Every row loaded so far: silver, and the days moved to the archive."""
+        silver = self.read(spark, self.silver)
+        if not self.exists(spark, self.archive):
+            return silver
+        return silver.unionByName(self.read(spark, self.archive), allowMissingColumns=True)
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -59,7 +59,8 @@ def _append_new(spark: SparkSession, lh: Lakehouse, table: str, staged: DataFram
     if not lh.exists(spark, table):
         create_table_as(lh, table, to_rows(staged), partition_by)
         return
-    fresh = exclude_loaded(staged, lh.read(spark, table))
+    held = lh.read_loaded(spark) if table == lh.silver else lh.read(spark, table)
+    fresh = exclude_loaded(staged, held)
     append_by_name(lh, table, to_rows(fresh))
 
 
@@ -109,7 +110,7 @@ def run_catch_up(spark: SparkSession, folder: str, chat_raw: DataFrame, lh: Lake
 
     def process(batch: DataFrame, batch_id: int) -> None:
         def rows() -> DataFrame:
-            loaded = lh.read(spark, lh.silver) if lh.exists(spark, lh.silver) else None
+            loaded = lh.read_loaded(spark) if lh.exists(spark, lh.silver) else None
             return S.build_batch(chat_raw, batch, loaded, None)
         staged = stage_once(spark, f"{root}/_stream_batches/{name}/batch={batch_id}", rows)
         _append_new(spark, lh, lh.silver, staged, ["log_date"], S.to_silver_rows)

@@ -8,6 +8,7 @@ from chatlake.operators.neighbours import with_next
 from chatlake.operators.usersets import extend_sender_keys, sender_keys
 from chatlake.plans import gold as G
 from chatlake.plans import silver as S
+from chatlake.plans.archive import archive_days_before, rows_per_day
 from chatlake.plans.audit import audited_load, publish
 from chatlake.plans.conversations import conversation_sessions, intent_transitions
 from chatlake.plans.erasure import forget_users
@@ -72,6 +73,35 @@ def test_repair_moves_adds_and_drops_rows_on_their_days_only(spark):
 
 # ----------------------------------------------------------------- erasure --
 
+def test_archived_days_still_count_and_never_come_back(spark):
+    old, new = "2024-08-01 10:00:00", "2024-09-02 10:00:00"
+    lh = lakehouse(spark, [silver_row(1, "u1", old), silver_row(1, "u1", old), silver_row(None, "u2", old),
+                           silver_row(2, "u1", new), silver_row(3, "u3", None)])
+    before, silver = stored_daily(spark, lh), silver_rows(spark, lh)
+    assert archive_days_before(spark, lh, dt.date(2024, 9, 1)) == [dt.date(2024, 8, 1)]
+    assert [r[0] for r in silver_rows(spark, lh)] == [2, 3]
+
+    # As if a run had stopped before silver gave the day up.
+    left = spark.createDataFrame([r for r in silver if r[5] == old], SILVER_SCHEMA)
+    append_by_name(lh, lh.silver, S.with_log_date(left))
+    archive_days_before(spark, lh, dt.date(2024, 9, 1))
+    assert archive_days_before(spark, lh, dt.date(2024, 9, 1)) == []
+    assert sorted(map(tuple, lh.read_loaded(spark).select(SILVER_SCHEMA.names).collect()),
+                  key=str) == silver
+
+    G.refresh_gold_days(spark, lh, [dt.date(2024, 8, 1)])
+    assert stored_daily(spark, lh) == before
+    time = "01/08/2024 11:00:00"
+    late = [prediction(i, None, "price", time, time, i) for i in (1, 9)]
+    S.load(spark, lh, spark.createDataFrame([], CHAT_EXPORT_SCHEMA),
+           spark.createDataFrame(late, PREDICT_EXPORT_SCHEMA))
+    assert 1 not in [r[0] for r in silver_rows(spark, lh)]
+    forget_users(spark, lh, spark.createDataFrame([("u1",)], "SENDER_ID string"))
+    assert lh.read_loaded(spark).where("SENDER_ID = 'u1'").isEmpty()
+    days = {str(r.log_date): (r.silver_rows, r.archived_rows) for r in rows_per_day(spark, lh).collect()}
+    assert days["2024-08-01"][1] == 3 and days["None"][1] == 0
+
+
 def test_erased_users_leave_every_table_and_their_keys_stay_free(spark):
     rows = [silver_row(1, "u1", "2024-07-01 10:00:00"), silver_row(2, "u2", "2024-07-01 11:00:00"),
             silver_row(3, "u3", "2024-07-02 11:00:00"), silver_row(4, "u3 ", "2024-07-03 11:00:00"),
