@@ -25,6 +25,8 @@ from chatlake.sources.workspace import materialize
 _BLANKS = " \t\n\x0b\f\r.,"
 # A document with at least this chance of belonging to the protected domain is kept whole.
 _FAIR_CHANCE = 0.1
+# Fitting stores the rates after this many steps, so that no step repeats more of them.
+_STEPS_BETWEEN_STORES = 10
 
 
 def _constant(value: object, kind: str) -> Column:
@@ -139,14 +141,16 @@ def _wanted(chances: Column, targets: list[float]) -> Column:
     return F.when(F.array_max(among) == F.array_max(chances), F.transform(among, lambda x: x / total))
 
 
-def _rate(chances: Column, least: Column, start: float, steps: list[dict]) -> Column:
-    """A document's rate after the given gradient steps, each cut off at ``least``.
-
-    All that a step needs is one number per domain, so rates aren't stored between steps.
-    """
+def _start(least: Column, start: float) -> Column:
+    """A document's state before the first step: its rate, and the rate one step earlier."""
     first = F.greatest(least, F.lit(float(start)))
+    return F.struct(first.alias("rate"), first.alias("before"))
+
+
+def _follow(chances: Column, least: Column, state: Column, steps: list[dict]) -> Column:
+    """A document's state after the given gradient steps, each cut off at ``least``."""
     if not steps:
-        return first
+        return state
 
     def follow(state: Column, step: Column) -> Column:
         rate = state["rate"] + step["momentum"] * (state["rate"] - state["before"])
@@ -155,13 +159,17 @@ def _rate(chances: Column, least: Column, start: float, steps: list[dict]) -> Co
         return F.struct(F.greatest(least, rate).alias("rate"), state["rate"].alias("before"))
 
     return F.aggregate(_constant(steps, "array<struct<pull:array<double>,momentum:double>>"),
-                       F.struct(first.alias("rate"), first.alias("before")), follow,
-                       lambda state: state["rate"])
+                       state, follow)
+
+
+def _rate(chances: Column, least: Column, start: float, steps: list[dict]) -> Column:
+    """A document's rate after all gradient steps."""
+    return _follow(chances, least, _start(least, start), steps)["rate"]
 
 
 def fit_rates(groups: DataFrame, goals: list[float], start: float = 1.0,
               most: int = 100) -> list[dict]:
-    """Gradient steps towards the goals, from ``n_tokens, chances, least``; see ``_rate``.
+    """Gradient steps towards the goals, from ``n_tokens, chances, least``; see ``_follow``.
 
     Minimises the squared misses of ``goals``, the wanted tokens per domain as shares of
     all tokens of ``groups``, over all rates of at least ``least``.  Misses are scaled by
@@ -177,12 +185,18 @@ def fit_rates(groups: DataFrame, goals: list[float], start: float = 1.0,
     overlap = np.array(sums, float).reshape(size, size) / total
     scale = np.linalg.inv(overlap + 1e-9 * np.eye(size))
 
+    def after(steps: list[dict]) -> DataFrame:
+        return stored.withColumn("state", _follow(F.col("chances"), F.col("least"),
+                                                  F.col("state"), steps))
+
     def look(steps: list[dict]) -> np.ndarray:
-        rate = _rate(F.col("chances"), F.col("least"), start, steps)
-        row = groups.withColumn("rate", rate).agg(*[F.sum(n * F.col("rate") * c) for c in chance])
+        row = after(steps).agg(*[F.sum(n * F.col("state.rate") * c) for c in chance])
         return np.array(row.first(), float) / total
 
+    stored = groups.select("n_tokens", "chances", "least",
+                           _start(F.col("least"), start).alias("state"))
     steps: list[dict] = []
+    n_stored = 0
     before = now = look(steps)
     speed = 1.0
     while len(steps) < most and np.any(np.abs(now - goal) > 1e-3 * goal):
@@ -190,7 +204,9 @@ def fit_rates(groups: DataFrame, goals: list[float], start: float = 1.0,
         momentum = (speed - 1) / faster
         pull = scale @ (now + momentum * (now - before) - goal)
         steps.append({"pull": [float(x) for x in pull], "momentum": momentum})
-        before, now = now, look(steps)
+        before, now = now, look(steps[n_stored:])
+        if len(steps) - n_stored == _STEPS_BETWEEN_STORES:
+            stored, n_stored = materialize(after(steps[n_stored:])), len(steps)
         grown = (now - goal) @ scale @ (now - goal) > (before - goal) @ scale @ (before - goal)
         speed = 1.0 if grown else faster
         if np.all(np.abs(now - before) <= 3e-4 * goal):
@@ -234,8 +250,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     # Stored, each text is classified once, and what follows works on plain numbers.
     scored = materialize(scored.withColumns({
         "n_tokens": F.size("_words").cast("long"),
-        "_evidence": classifier.evidence(F.col("_words"))}).drop("_words"))
-    scored = scored.withColumn("_chances", classifier.posteriors(F.col("_evidence"))).drop("_evidence")
+        "_evidence": classifier.evidence(F.col("_words"))}).drop("_words")
+        .withColumn("_chances", classifier.posteriors(F.col("_evidence"))).drop("_evidence"))
     names = F.array(*map(F.lit, classifier.domains))
     rate = _final_rate(scored, classifier.domains, wanted, whole)
     return scored.withColumns({"domains": F.map_from_arrays(names, "_chances"),
@@ -263,8 +279,15 @@ def _final_rate(scored: DataFrame, domains: list[str], wanted: list[float],
     shares = list(goals.values())
     size = max(every, held / shares[at]) / left
     steps = fit_rates(kept, [size * share for share in shares], size)
-    found = _wanted(F.col("_chances"), wanted)
-    rate = F.when(found.isNotNull(), _rate(found, least, size, steps)).otherwise(0.0)
+
+    def follow(doc: Column) -> Column:
+        return F.when(doc["chances"].isNotNull(),
+                      _rate(doc["chances"], doc["least"], size, steps)).otherwise(0.0)
+
+    # An array of one binds the chances.  Else a filter on the rate would work them out in
+    # every step again.
+    doc = F.struct(_wanted(F.col("_chances"), wanted).alias("chances"), least.alias("least"))
+    rate = F.transform(F.array(doc), follow)[0]
     used = kept.withColumn("used", rate * F.col("n_tokens"))
     total, *sums = used.agg(F.sum("used"), *[F.sum(F.col("used") * F.col("chances")[i])
                                              for i in range(len(goals))]).first()

@@ -304,6 +304,13 @@ def test_rates_equal_plain_least_squares(spark, goals):
     assert np.allclose(got, rates @ share, atol=2e-3), (got, rates @ share, len(steps))
 
 
+def test_filters_on_rates_do_not_classify_again(docs):
+    labelled = docs.withColumnRenamed("kind", "domain")
+    mixed = mix_to_targets(docs, labelled, {"clean": 0.9, "noise": 0.1}).where("rate > 0.5")
+    plan = mixed._jdf.queryExecution().optimizedPlan().toString()
+    assert "EXP(" not in plan.upper()
+
+
 def test_mixing_odd_rows(spark, docs):
     labelled = docs.withColumnRenamed("kind", "domain")
     odd = spark.createDataFrame([(t, "x") for t in ODD], "text string, rate string")
