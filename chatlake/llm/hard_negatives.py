@@ -23,14 +23,16 @@ from chatlake.sources.workspace import materialize
 BLOCK_ROWS = 4096
 GROUP_ROWS = 1024
 COLUMNS_PER_STEP = 8
+# Finds of a task that may wait before only the best of them are kept.
+WAITING_ROWS = 1 << 19
 # Larger components could lead to scores that don't fit a long.
 LARGEST_COMPONENT = 1 << 18
 
 _BLOCK = "part long, dims long, ids binary, labels binary, vectors binary"
 
 
-def _blocks(rows: DataFrame, scale: int, size: int) -> tuple[DataFrame, int]:
-    """``rows(id, label, vector)`` in blocks of about ``size``, and the number of parts.
+def _blocks(rows: DataFrame, scale: int, size: int) -> DataFrame:
+    """``rows(id, label, vector)`` in blocks of about ``size``.
 
     Vectors are stored column by column.  A part has one block for each length of
     vector that occurs in it.
@@ -51,7 +53,7 @@ def _blocks(rows: DataFrame, scale: int, size: int) -> tuple[DataFrame, int]:
                     "labels": [labels.to_numpy()[at].tobytes()],
                     "vectors": [np.ascontiguousarray(whole.T).tobytes()]})
 
-    return materialize(rows.repartition(parts).mapInArrow(run, _BLOCK)), parts
+    return materialize(rows.repartition(parts).mapInArrow(run, _BLOCK))
 
 
 def _unpack(row: dict, side: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,20 +123,32 @@ def _first(ids: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:count]
 
 
-def _compare(blocks: DataFrame, parts: int, anchors: DataFrame, groups: int,
-             search: Callable) -> DataFrame:
-    """``group, anchor, goal, id, score`` that ``search`` finds for each anchor in each block.
+def _best_of_each(rows: list[np.ndarray], count: int) -> list[np.ndarray]:
+    """The first ``count`` rows of each anchor and goal, from ``group, anchor, goal, id, score``."""
+    _, anchors, goals, ids, scores = rows
+    order = np.lexsort((ids, -scores, goals, anchors))
+    rows = [column[order] for column in rows]
+    _, anchors, goals, _, _ = rows
+    starts = np.append(True, (np.diff(anchors) != 0) | (np.diff(goals) != 0))[:len(order)]
+    places = np.arange(len(order))
+    keep = places - np.maximum.accumulate(np.where(starts, places, 0)) < count
+    return [column[keep] for column in rows]
 
-    Every pair of an anchor group and a block is a row of its own, so no task
-    has to hold more than one of each at a time.
+
+def _compare(blocks: DataFrame, anchors: DataFrame, count: int, search: Callable) -> DataFrame:
+    """``group, anchor, goal, id, score`` that ``search`` finds for each anchor.
+
+    Tasks read the stored blocks and anchor groups in pairs, so neither is copied for
+    the other, sent through the driver or shuffled.  A task keeps the first ``count``
+    rows of each anchor and goal over all its blocks.
     """
-    left = blocks.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    right = anchors.select(
-        F.col("part").cast("int").alias("group"), "dims",
-        *[F.col(c).alias(f"a_{c}") for c in ("ids", "labels", "vectors")], "goals",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
+    right = anchors.select(F.col("part").alias("group"), "dims", *[
+        F.col(c).alias(f"a_{c}") for c in ("ids", "labels", "vectors")], "goals")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: list[np.ndarray] = [np.zeros(0, np.int64)] * 5
+        out: list[list[np.ndarray]] = []
+        waiting = 0
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
@@ -148,7 +162,6 @@ def _compare(blocks: DataFrame, parts: int, anchors: DataFrame, groups: int,
                 goals: dict[int, list[int]] = {}
                 for goal in row["goals"] or []:
                     goals.setdefault(goal["anchor"], []).append(goal["score"])
-                out: list[list[np.ndarray]] = []
                 for k, anchor in enumerate(a_rows):
                     same = labels == a_labels[k]
                     for goal, rows, scores in search(
@@ -156,15 +169,18 @@ def _compare(blocks: DataFrame, parts: int, anchors: DataFrame, groups: int,
                             lambda rows, needed: scan(anchor, columns, low, high, rows, needed)):
                         out.append([np.full(len(rows), row["group"]),
                                     np.full(len(rows), a_ids[k]), np.full(len(rows), goal),
-                                    ids[rows], scores])
-                if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*out)],
-                        names=["group", "anchor", "goal", "id", "score"])
+                                    ids[rows], scores.astype(np.int64)])
+                        waiting += len(rows)
+                if waiting > max(WAITING_ROWS, len(best[0])):
+                    best = _best_of_each([np.concatenate(c) for c in zip(best, *out)], count)
+                    out, waiting = [], 0
+        best = _best_of_each([np.concatenate(c) for c in zip(best, *out)], count)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best],
+                                         names=["group", "anchor", "goal", "id", "score"])
 
     # Blocks are large: hand the workers few at a time.
     with session_conf(blocks.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "8"):
-        return materialize(left.join(right, ["group", "part", "dims"]).mapInArrow(
+        return materialize(blocks.join(right.hint("shuffle_replicate_nl"), "dims").mapInArrow(
             run, "group long, anchor long, goal long, id long, score long"))
 
 
@@ -197,9 +213,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
                                 F.coalesce(anchors, F.lit(False)).alias("chosen"))).alias("row"))
             .select("id", "row.*"))
     rows = materialize(rows)
-    blocks, parts = _blocks(rows.select("id", "label", "vector"), scale, BLOCK_ROWS)
-    groups, count = _blocks(rows.where("chosen").select("id", "label", "vector"), scale,
-                            GROUP_ROWS)
+    blocks = _blocks(rows.select("id", "label", "vector"), scale, BLOCK_ROWS)
+    groups = _blocks(rows.where("chosen").select("id", "label", "vector"), scale, GROUP_ROWS)
     no_goals = F.lit(None).cast("array<struct<anchor:bigint,score:bigint>>")
 
     def find_positives(same, other, goals, ids, look):
@@ -219,13 +234,14 @@ def mine_hard_negatives(vectors: DataFrame, anchors: Column, positives: int = 5,
 
     first = Window.partitionBy("anchor", "goal").orderBy(F.desc("score"), "id")
     near = materialize(
-        _compare(blocks, parts, groups.withColumn("goals", no_goals), count, find_positives)
+        _compare(blocks, groups.withColumn("goals", no_goals), positives, find_positives)
         .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= positives)
         .select(F.col("group").alias("part"), "anchor", F.col("id").alias("positive"), "score"))
-    # Each group of anchors gets the scores of its own positives.
+    # Each group of anchors gets the scores of its own positives.  Stored, the groups lie in as
+    # few partitions as before; each one is paired with every partition of blocks.
     goals = (near.select("part", "anchor", "score").distinct().groupBy("part")
              .agg(F.collect_list(F.struct("anchor", "score")).alias("goals")))
-    found = (_compare(blocks, parts, groups.join(goals, "part"), count, find_negatives)
+    found = (_compare(blocks, materialize(groups.join(goals, "part")), negatives, find_negatives)
              .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= negatives))
     return (near.select("anchor", "positive", F.col("score").alias("goal"))
             .join(found, ["anchor", "goal"])

@@ -12,6 +12,7 @@ from chatlake.llm import hard_negatives
 from chatlake.llm.hard_negatives import mine_hard_negatives
 from chatlake.llm.license_scan import NOTICES, scan_licenses
 from chatlake.llm.spelling import group_spellings
+from chatlake.sources.workspace import materialize
 
 
 # ---------------------------------------------------------- hard negatives --
@@ -62,6 +63,24 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, scale):
     assert len(found) == len(set(found)) and set(map(tuple, found)) == expected_negatives(rows, 10)
 
 
+def test_vectors_are_compared_without_copies(spark, monkeypatch):
+    """Copies of all blocks for each group of anchors would grow with the square of the table."""
+    plans = []
+
+    def stored(df):
+        if "goal" in df.columns:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString()
+                         + df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(hard_negatives, "materialize", stored)
+    vectors = spark.createDataFrame(made_up_vectors(300, 20)[:300],
+                                    "vec_id long, label int, embedding array<double>")
+    mine_hard_negatives(vectors, F.col("vec_id") % 10 == 0)
+    assert len(plans) == 2
+    assert all("CartesianProduct" in p and "explode" not in p for p in plans)
+
+
 def test_no_vectors_no_negatives(spark):
     empty = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert mine_hard_negatives(empty, F.col("vec_id") % 10 == 0).count() == 0
