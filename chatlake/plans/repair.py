@@ -8,7 +8,7 @@ mends all three and rewrites only the days on which something changes.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +32,40 @@ def corrections(chat_raw: DataFrame, predict_raw: DataFrame) -> DataFrame:
                                          F.coalesce("MATCHED", F.lit(False)).alias("MATCHED")))
 
 
-def _corrected(silver: DataFrame, right: DataFrame) -> DataFrame:
-    """Silver rows with their corrections, and in ``old_date`` the day they had before.
+def _digest(columns: Sequence[str]) -> Column:
+    """A hash that tells rows with different values apart, wherever their NULLs are."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
 
-    Rows without an ID match no correction.  ``changed`` tells which rows differ now.
+
+def _changes(silver: DataFrame, right: DataFrame) -> DataFrame:
+    """``ID, old_date, log_date`` of the silver rows that their correction changes.
+
+    Only digests of both tables meet, so no text is moved.
+    """
+    own = [c for c in PREDICTION_COLUMNS + ["FINAL_INTENT"] if c != "ID" and c not in S.TIME_COLUMNS]
+
+    def digests(prefix: str) -> list[Column]:
+        times = [F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(prefix + c) for c in S.TIME_COLUMNS]
+        return [_digest(own).alias(prefix + "own"), _digest(MESSAGE_COLUMNS).alias(prefix + "message"),
+                *times]
+
+    stored = silver.where("ID IS NOT NULL").select("ID", F.col("log_date").alias("old_date"), *digests("old_"))
+    fixes = right.where("ID IS NOT NULL").select("ID", "MATCHED", F.col("log_date").alias("new_date"),
+                                                 *digests("new_"))
+    changed = (F.col("old_own") != F.col("new_own")) | (
+        F.col("MATCHED") & (F.col("old_message") != F.col("new_message")))
+    for c in S.TIME_COLUMNS:
+        new = F.col(f"new_{c}")
+        changed = changed | (new.isNotNull() & ~new.eqNullSafe(F.col(f"old_{c}")))
+    day = F.when(F.col("new_CREATED_TIME").isNotNull(), F.col("new_date")).otherwise(F.col("old_date"))
+    return stored.join(fixes, "ID").where(changed).select("ID", "old_date", day.alias("log_date"))
+
+
+def _corrected(silver: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Silver rows with their corrections, and ``listed`` for those whose ID ``fixes`` has.
+
+    ``fixes`` has ``ID, fix, listed``.  Rows without an ID match no correction.
     """
-    fixes = right.select("ID", F.struct(*[c for c in right.columns if c != "ID"]).alias("fix"))
     rows = enrich_left_join(silver, fixes, ref="ID")
     known = F.col("fix").isNotNull()
 
@@ -48,16 +76,14 @@ def _corrected(silver: DataFrame, right: DataFrame) -> DataFrame:
         applies = F.col("fix.MATCHED") if name in MESSAGE_COLUMNS else known
         return F.when(applies, new).otherwise(F.col(name)).alias(name)
 
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"new.{c}")) for c in SILVER_COLUMNS])
-    return (rows.withColumn("new", F.struct(*[value(c) for c in SILVER_COLUMNS]))
-            .select("new.*", F.col("log_date").alias("old_date"), (~same).alias("changed"))
+    return (rows.select(*[value(c) for c in SILVER_COLUMNS], "listed")
             .withColumn("log_date", silver_log_date(F.col("CREATED_TIME"))))
 
 
-def _repeated_days(silver: DataFrame) -> DataFrame:
-    """Days that hold a row more than once; rows are compared by a hash of all columns."""
-    return (silver.groupBy("log_date", F.xxhash64(*SILVER_COLUMNS).alias("row"))
-            .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("log_date").distinct())
+def _repeated(silver: DataFrame) -> DataFrame:
+    """``log_date, ID`` of rows that a day holds more than once, compared by their digests."""
+    return (silver.groupBy("log_date", "ID", _digest(SILVER_COLUMNS).alias("row"))
+            .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("log_date", "ID").distinct())
 
 
 def repair_silver(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame,
@@ -72,23 +98,40 @@ def repair_silver(spark: SparkSession, lh: Lakehouse, chat_raw: DataFrame,
     Only the days on which rows change, arrive, leave or repeat are rewritten, all at
     once, and their gold rows are computed anew.  A second repair finds nothing to do.
     Rows without a readable time have a day of their own, None.  Archived days stay as they are.
+
+    What has to be done is found from IDs and digests.  Whole rows are moved only to
+    correct and write the days that change.
     """
     right = materialize(corrections(chat_raw, predict_raw))
     silver = lh.read(spark, lh.silver)
-    missing = materialize(exclude_loaded(right, lh.read_loaded(spark))).select(*SILVER_COLUMNS, "log_date")
-    changed = _corrected(silver, right).where("changed")
-    days = [r[0] for r in changed.select(F.col("old_date").alias("log_date"))
-            .union(changed.select("log_date")).union(missing.select("log_date"))
-            .union(_repeated_days(silver)).distinct().collect()]
+    changes = materialize(_changes(silver, right))
+    repeated = materialize(_repeated(silver))
+    new_ids = exclude_loaded(right.select("ID"), lh.read_loaded(spark))
+    ids = materialize(new_ids.withColumn("missing", F.lit(True)).unionByName(
+        changes.select("ID").distinct().withColumn("missing", F.lit(False)))
+        .withColumnRenamed("ID", "_id"))
+    wanted = materialize(right.join(ids, right["ID"].eqNullSafe(ids["_id"])).drop("_id"))
+    missing = wanted.where("missing").select(*SILVER_COLUMNS, "log_date")
+    days = [r[0] for r in changes.select(F.col("old_date").alias("log_date"))
+            .union(changes.select("log_date")).union(missing.select("log_date"))
+            .union(repeated.select("log_date")).distinct().collect()]
     if not days:
         return []
     dated = [d for d in days if d is not None]
     touched = F.col("log_date").isin(dated)
     if None in days:
         touched = touched | F.col("log_date").isNull()
+    fixes = wanted.where("NOT missing").select(
+        "ID", F.struct(*[c for c in right.columns if c != "ID"]).alias("fix"))
+    others = repeated.where("ID IS NOT NULL").select("ID").distinct().join(fixes, "ID", "left_anti")
+    listed = materialize(fixes.unionByName(others, allowMissingColumns=True)
+                         .withColumn("listed", F.lit(True)))
     # A row that moves has both its old and its new day among the touched ones.
-    rows = _corrected(silver.where(touched), right).select(*SILVER_COLUMNS, "log_date")
-    replace_partitions(lh, lh.silver, rows.unionByName(missing).distinct(), "log_date", days)
+    rows = _corrected(silver.where(touched), listed)
+    # Equal rows share their ID, so only listed IDs and rows without one can have any.
+    alone = F.col("ID").isNotNull() & F.col("listed").isNull()
+    rows = rows.where(alone).drop("listed").unionByName(rows.where(~alone).drop("listed").distinct())
+    replace_partitions(lh, lh.silver, rows.unionByName(missing), "log_date", days)
     G.refresh_gold_days(spark, lh, dated)
     return days
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatlake.operators.neighbours import with_next
 from chatlake.operators.usersets import extend_sender_keys, sender_keys
@@ -12,7 +13,7 @@ from chatlake.plans.archive import archive_days_before, rows_per_day
 from chatlake.plans.audit import audited_load, publish
 from chatlake.plans.conversations import conversation_sessions, intent_transitions
 from chatlake.plans.erasure import forget_users
-from chatlake.plans.repair import repair_silver
+from chatlake.plans.repair import _changes, repair_silver
 from chatlake.sources import catalog
 from chatlake.sources.catalog import Lakehouse, append_by_name, create_table_as, overwrite_table
 from chatlake.sources.exports import CHAT_EXPORT_SCHEMA, PREDICT_EXPORT_SCHEMA, SILVER_SCHEMA
@@ -71,6 +72,26 @@ def test_repair_moves_adds_and_drops_rows_on_their_days_only(spark):
     assert repair_silver(spark, lh, chat, predict) == []
 
 
+def test_changes_are_found_without_moving_texts(spark):
+    time = "2024-07-01 10:00:00"
+    other = "2024-07-02 10:00:00"
+    nulls = (3, 3, "price", 0.9, 0.5, time, time, "nlu-3.3", None, "a", None, "web", "price")
+    moved = (3, 3, "price", 0.9, 0.5, time, time, "nlu-3.3", "a", None, None, "web", "price")
+    silver = S.with_log_date(spark.createDataFrame(
+        [silver_row(1, "u1", time), silver_row(2, "u2", time), nulls, silver_row(4, "u4", time),
+         silver_row(5, "u5", time)], SILVER_SCHEMA))
+    right = S.with_log_date(spark.createDataFrame(
+        [silver_row(1, "u1", time), silver_row(2, "u2", other), moved, silver_row(4, "new", time),
+         silver_row(5, "u5", None)], SILVER_SCHEMA)).withColumn("MATCHED", F.expr("ID <> 4"))
+    found = _changes(silver, right)
+    day, next_day = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+    assert sorted(map(tuple, found.collect())) == [(2, day, next_day), (3, day, day)]
+    plan = found._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moves = [part for part in plan.split("\n\n") if "Exchange\n" in part]
+    assert moves and not any("MESSAGE_TEXT" in part for part in moves)
+
+
 # ----------------------------------------------------------------- erasure --
 
 def test_archived_days_still_count_and_never_come_back(spark):
