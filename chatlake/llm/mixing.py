@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlake.sources.catalog import session_conf
 from chatlake.sources.workspace import materialize
 
 # Full stops and commas end words as blanks do; other signs can tell junk from prose.
@@ -191,7 +192,10 @@ def fit_rates(groups: DataFrame, goals: list[float], start: float = 1.0,
 
     def look(steps: list[dict]) -> np.ndarray:
         row = after(steps).agg(*[F.sum(n * F.col("state.rate") * c) for c in chance])
-        return np.array(row.first(), float) / total
+        # Such a small sum has nothing to adapt to.  Adaptive queries start threads of their own,
+        # which stay for a minute: hundreds of them while many steps follow each other.
+        with session_conf(groups.sparkSession, "spark.sql.adaptive.enabled", "false"):
+            return np.array(row.first(), float) / total
 
     stored = groups.select("n_tokens", "chances", "least",
                            _start(F.col("least"), start).alias("state"))

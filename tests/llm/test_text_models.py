@@ -304,6 +304,23 @@ def test_rates_equal_plain_least_squares(spark, goals):
     assert np.allclose(got, rates @ share, atol=2e-3), (got, rates @ share, len(steps))
 
 
+def test_fitting_rates_leaves_no_threads_behind(spark):
+    """The goals can't be met, as all documents have a least rate, and take many steps."""
+    rows = [(1000, [1 - i / 1000, i / 1000], 1.0) for i in range(40)]
+    rows += [(1, [i / 10, 1 - i / 10], 1.0) for i in range(10)]
+    groups = spark.createDataFrame(rows, "n_tokens long, chances array<double>, least double").cache()
+    fit_rates(groups, [0.95, 0.1], most=2)
+
+    def adaptive_threads() -> int:
+        names = spark._jvm.java.lang.Thread.getAllStackTraces().keySet().toString()
+        return names.count("ResultQueryStageExecution") + names.count("shuffle-exchange")
+
+    before = adaptive_threads()
+    steps = fit_rates(groups, [0.95, 0.1])
+    assert len(steps) > 15
+    assert adaptive_threads() < before + len(steps)
+
+
 def test_filters_on_rates_do_not_classify_again(docs):
     labelled = docs.withColumnRenamed("kind", "domain")
     mixed = mix_to_targets(docs, labelled, {"clean": 0.9, "noise": 0.1}).where("rate > 0.5")
