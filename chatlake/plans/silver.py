@@ -139,9 +139,13 @@ def build_batch(chat_raw: DataFrame, predict_raw: DataFrame, loaded: DataFrame |
     are deduplicated and joined.  ``hold`` can leave the plan in one piece when
     only its columns matter.
     """
-    preds = hold(keep_first(changed_since(prepare_predictions(predict_raw), cutoff)))
+    preds = prepare_predictions(predict_raw)
+    # Reading times is the dearest step: without a cutoff only the new rows' times are read.
+    preds = hold(keep_first(predict_raw if cutoff is None else changed_since(preds, cutoff)))
     if loaded is not None:
         preds = hold(exclude_loaded(preds, loaded))
+    if cutoff is None:
+        preds = prepare_predictions(preds)
     msgs = prepare_messages(chat_raw)
     if chat_scope == "since":
         msgs = created_since(msgs, cutoff)

@@ -62,6 +62,20 @@ def test_user_counts_pre_aggregate_day_sender_pairs(spark, data_root):
     assert "Expand" not in plan
 
 
+def test_a_load_without_cutoff_reads_times_of_new_rows_only(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    held = []
+
+    def hold(rows):
+        held.append(rows.columns)
+        return rows
+
+    batch = S.build_batch(read_chat_export(spark, sf), read_predict_export(spark, sf),
+                          read_silver(spark, sf), None, hold=hold)
+    assert len(held) == 2 and all("created_time" not in columns for columns in held)
+    assert dict(batch.dtypes)["CREATED_TIME"] == "timestamp_ntz"
+
+
 def test_a_load_reads_each_export_once(spark, data_root):
     """Messages are cut to those that new predictions refer to before they are deduplicated."""
     sf = f"{data_root}/sf0.001"
