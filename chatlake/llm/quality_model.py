@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from chatlake.llm import exchange
 from chatlake.llm.hashing import WHITESPACE, combine, distinct, text_buffer, word_ids
+from chatlake.operators.joins import sent_if_few
 from chatlake.sources.catalog import session_conf
 from chatlake.sources.workspace import materialize
 
@@ -35,8 +36,6 @@ _SHARD_BYTES = 32 << 20
 # Entries and bits of the guide: at most 12 MB and 16 MB.
 _FREQUENT = 1_000_000
 _MAP_BITS, _SLICE_BITS = 27, 20
-# Ids that are sent to all texts; more of them are joined by a shuffle.
-_FEW_IDS = 2_000_000
 # White space, signs, and all that makes up words.
 _KINDS = np.where(WHITESPACE, 0, 1).astype(np.uint8)
 _KINDS[[b for b in range(256) if b > 127 or chr(b).isalnum()]] = 2
@@ -365,10 +364,7 @@ def classify(docs: DataFrame, labels: DataFrame, max_rejected: float = 0.01,
     trusted = materialize(trusted)
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     n_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    learned = trusted.where(~held_out)
-    if trusted.count() <= _FEW_IDS:
-        # Ids go to the texts, not the reverse.
-        learned = F.broadcast(learned)
+    learned = sent_if_few(trusted.where(~held_out))
     model = fit(rows.join(learned, "doc_id", "left_semi"), -(-n_bytes // _SHARD_BYTES))
     # Texts can be long: hand the workers few at a time.
     with session_conf(docs.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "1000"):

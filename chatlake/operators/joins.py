@@ -1,4 +1,4 @@
-"""The loader's two joins: attach messages, and drop IDs already loaded."""
+"""The loader's two joins: attach messages, and drop IDs already loaded; joins by few IDs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# IDs that are sent to all rows; more of them are joined by a shuffle.
+FEW_IDS = 2_000_000
+
+
+def sent_if_few(ids: DataFrame, most: int | None = None) -> DataFrame:
+    """``ids`` for a join with long rows: up to ``most`` (``FEW_IDS``) go to the rows.
+
+    Spark decides by bytes and would soon shuffle all texts to meet a few MB of IDs.
+    ``ids`` is counted here and read again by the join, so it should be stored.
+    """
+    return F.broadcast(ids) if ids.count() <= (FEW_IDS if most is None else most) else ids
+
+
 def enrich_left_join(predictions: DataFrame, messages: DataFrame, ref: str = "ID_CHATLOG",
                      message_key: str = "ID",
                      message_columns: Sequence[str] | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from chatlake.llm.mixing import mix_to_targets
 from chatlake.llm.quality_model import classify
 from chatlake.llm.queries import DOMAIN_TARGETS, domain_sample
 from chatlake.llm.simhash import near_duplicates
+from chatlake.operators.joins import sent_if_few
 from chatlake.sources.workspace import materialize
 
 
@@ -34,10 +35,10 @@ def _marked(docs: DataFrame) -> DataFrame:
 def _without(marked: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose mark is not in ``dropped.doc_id``.
 
-    Stored first, a short list of marks is sent to the texts, not the reverse.
+    The marks are sent to the texts, not the reverse, unless there are very many.
     """
     marks = materialize(dropped.select(F.col("doc_id").alias(_ROW)).distinct())
-    return marked.join(marks, _ROW, "left_anti")
+    return marked.join(sent_if_few(marks), _ROW, "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -68,7 +69,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     marked = _marked(docs)
     groups = near_duplicates(marked, shingle=4, max_bits=4, id_column=_ROW)
     kept = _without(marked, groups.where("component_id < doc_id"))
-    repeated = materialize(marked.groupBy(_ROW).count().where("count > 1").select(_ROW))
+    repeated = sent_if_few(
+        materialize(marked.groupBy(_ROW).count().where("count > 1").select(_ROW)))
     return (kept.join(repeated, _ROW, "left_anti")
             .unionByName(kept.join(repeated, _ROW, "left_semi").dropDuplicates([_ROW])).drop(_ROW))
 

@@ -9,6 +9,8 @@ import pytest
 
 import corpus_pipeline as pipeline
 from chatlake.llm.token_counts import SplicingCounter
+from chatlake.operators import joins
+from chatlake.sources.catalog import session_conf
 
 ROOT = os.path.dirname(os.path.abspath(pipeline.__file__))
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_dropped string"
@@ -56,6 +58,22 @@ def test_one_row_of_each_group_stays(spark, folder):
     assert sorted(left) == sorted([a, b])
 
 
+@pytest.mark.parametrize("most", [2_000_000, 1])
+def test_few_decisions_shuffle_no_text(spark, folder, monkeypatch, most):
+    """However large Spark thinks the list of decisions is, texts stay where they are."""
+    monkeypatch.setattr(joins, "FEW_IDS", most)
+    a, b = made_up_text(1), made_up_text(2)
+    docs = spark.createDataFrame([row(1, a), row(1, a), row(2, a), row(3, b), row(4, ""),
+                                  row(5, None)], SCHEMA)
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        good = pipeline.keep_good_quality(spark, docs, folder)
+        assert sorted(r.doc_id for r in good.collect()) == [1, 1, 2, 3]
+        plan = good._jdf.queryExecution().executedPlan().toString()
+        assert ("SortMergeJoin" in plan) == (most == 1)
+        left = pipeline.keep_one_of_each_group(spark, docs, folder)
+        assert sorted(r.text or "" for r in left.collect()) == sorted(["", a, b])
+
+
 def test_columns_keep_their_values(spark, folder):
     line = "a line that many documents share, long enough to count"
     docs = spark.createDataFrame([row(i, f"{line}\nown {i}") for i in range(6)], SCHEMA)
